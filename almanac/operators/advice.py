@@ -51,7 +51,8 @@ class DateRule:
     insight: str
     predicate: Callable[[], Column]
     limit: int | None
-    message: str  # format text with %d for the count and %s for the dates
+    message: str  # format text: the dates label list (%s) then the count (%d); count only if not dated
+    dated: bool = True
 
 
 def _tmax() -> Column:
@@ -107,34 +108,34 @@ DEFAULTS = Thresholds()
 def traffic_rules(t: Thresholds = DEFAULTS) -> list[DateRule]:
     return [
         DateRule("traffic_risk", lambda: _prob() >= t.traffic_probability, 3,
-                 "High traffic risk on %2$s (%1$d rainy days)"),
+                 "High traffic risk on %s (%d days)"),
         DateRule("best_commute", lambda: (_prob() < t.commute_probability) & (_tmax() < t.commute_max), 3,
-                 "Best commute days: %2$s (%1$d in all)"),
+                 "Best commute days: %s (%d days)"),
         DateRule("wet_roads", lambda: _total() > t.wet_total, 3,
-                 "Wet roads, allow extra time: %2$s (%1$d days)"),
+                 "Wet roads, allow extra time: %s (%d days)"),
         DateRule("heat_advisory", lambda: _tmax() > t.heat_max, 0,
-                 "Heat advisory: %1$d days, check tire pressure"),
+                 "Heat advisory: %d days, check tire pressure", dated=False),
     ]
 
 
 def frost_rule(t: Thresholds = DEFAULTS) -> DateRule:
     return DateRule("frost_risk", lambda: _tmin() < t.frost_min, None,
-                    "Frost risk, protect crops: %2$s")
+                    "Frost risk, protect crops: %s (%d days)")
 
 
 def planting_rule(t: Thresholds = DEFAULTS) -> DateRule:
     between = (_tmax() >= t.planting_low) & (_tmax() <= t.planting_high)
     return DateRule("planting_window", lambda: between & (_prob() < t.planting_probability), 4,
-                    "Planting window: %2$s")
+                    "Planting window: %s (%d days)")
 
 
 def avoid_rule(t: Thresholds = DEFAULTS) -> DateRule:
     return DateRule("avoid_outdoor", lambda: outdoor_score(t.outdoor) < t.outdoor.avoid_below, 2,
-                    "Avoid outdoor visits on %2$s, plan indoor activities")
+                    "Avoid outdoor visits: %s (%d days)")
 
 
 def _best_count_rule(t: Thresholds = DEFAULTS) -> DateRule:
-    return DateRule("_best_outdoor", lambda: outdoor_score(t.outdoor) >= t.outdoor.best_min, 0, "")
+    return DateRule("_best_outdoor", lambda: outdoor_score(t.outdoor) >= t.outdoor.best_min, 0, "%d days", dated=False)
 
 
 def rule_matches(df: DataFrame, rules: list[DateRule], keys=(LOCATION,)) -> DataFrame:
@@ -172,7 +173,8 @@ def rule_matches(df: DataFrame, rules: list[DateRule], keys=(LOCATION,)) -> Data
         out = counts.withColumn("_dates", F.lit(None).cast("array<date>"))
     message = F.lit(None).cast("string")
     for r in rules:
-        text = F.format_string(r.message, F.col("amount").cast("long"), F.coalesce(F.col("dates"), F.lit("")))
+        count = F.col("amount").cast("long")
+        text = F.format_string(r.message, F.col("dates"), count) if r.dated else F.format_string(r.message, count)
         message = F.when(F.col("insight") == r.insight, text).otherwise(message)
     return (
         out.withColumn("dates", date_list("_dates"))
@@ -248,7 +250,7 @@ def _rainfall_rows(facts: DataFrame, t: Thresholds, keys) -> DataFrame:
         F.lit(None).cast("string").alias("dates"),
         total.alias("amount"),
         F.when(good, F.format_string("Good rainfall: %.2f inches in total", total))
-        .otherwise(F.format_string("Low rainfall, irrigation recommended: %.2f inches in total", total))
+        .otherwise(F.format_string("Low rainfall, irrigate: %.2f inches in total", total))
         .alias("message"),
     )
 
@@ -303,9 +305,9 @@ def _best_rows(df: DataFrame, t: Thresholds, keys, counts: DataFrame | None = No
     labels = date_list(F.transform("_top", lambda s: s.getField(DATE)))
     rows = F.array(
         F.struct(F.lit(1).alias("position"), F.lit(_BEST_INSIGHTS[0]).alias("insight"), labels.alias("dates"),
-                 F.format_string("Best days downtown: %s (score %d+)", labels, F.lit(int(t.outdoor.best_min))).alias("message")),
+                 F.format_string("Best days downtown: %s (%d days score 80+)", labels, F.col("amount").cast("long")).alias("message")),
         F.struct(F.lit(2).alias("position"), F.lit(_BEST_INSIGHTS[1]).alias("insight"), labels.alias("dates"),
-                 F.format_string("Parks and landmarks: %s, ideal outdoor conditions", labels).alias("message")),
+                 F.format_string("Parks and landmarks: %s", labels).alias("message")),
         F.struct(F.lit(3).alias("position"), F.lit(_BEST_INSIGHTS[2]).alias("insight"),
                  F.lit(None).cast("string").alias("dates"),
                  F.lit("Low weather delays at airports on the best days").alias("message")),
@@ -366,8 +368,7 @@ def tourism_insights(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,))
         F.lit("good_streak").alias("insight"),
         F.lit(None).cast("string").alias("dates"),
         F.col("streak").cast("double").alias("amount"),
-        F.format_string("Longest good-weather streak: %d rows scoring %d+", F.col("streak"),
-                        F.lit(int(t.outdoor.streak_min))).alias("message"),
+        F.format_string("Longest good-weather streak: %d days", F.col("streak")).alias("message"),
     )
     cols = [*keys, "_order", *ADVICE_COLUMNS]
     union = best.select(*cols).unionByName(avoid.select(*cols)).unionByName(streak.select(*cols))

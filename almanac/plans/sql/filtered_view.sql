@@ -1,11 +1,11 @@
 -- Series positions 0..364, then category Hot.
 SELECT * FROM (SELECT location_id, forecast_date, temperature_max, temperature_min, precipitation_probability, precipitation_total, temp_range, weather_category,
   CAST(row_number() OVER (PARTITION BY location_id ORDER BY forecast_date NULLS FIRST,
-    CASE WHEN isnan(temperature_max) THEN NULL ELSE temperature_max END NULLS FIRST, coalesce(isnan(temperature_max), false),
-    CASE WHEN isnan(temperature_min) THEN NULL ELSE temperature_min END NULLS FIRST, coalesce(isnan(temperature_min), false),
-    CASE WHEN isnan(precipitation_probability) THEN NULL ELSE precipitation_probability END NULLS FIRST, coalesce(isnan(precipitation_probability), false),
-    CASE WHEN isnan(precipitation_total) THEN NULL ELSE precipitation_total END NULLS FIRST, coalesce(isnan(precipitation_total), false),
-    CASE WHEN isnan(temp_range) THEN NULL ELSE temp_range END NULLS FIRST, coalesce(isnan(temp_range), false),
+    CASE WHEN (CAST(temperature_max AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE temperature_max END NULLS FIRST, coalesce((CAST(temperature_max AS VARCHAR) IN ('nan', '-nan')), false),
+    CASE WHEN (CAST(temperature_min AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE temperature_min END NULLS FIRST, coalesce((CAST(temperature_min AS VARCHAR) IN ('nan', '-nan')), false),
+    CASE WHEN (CAST(precipitation_probability AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE precipitation_probability END NULLS FIRST, coalesce((CAST(precipitation_probability AS VARCHAR) IN ('nan', '-nan')), false),
+    CASE WHEN (CAST(precipitation_total AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE precipitation_total END NULLS FIRST, coalesce((CAST(precipitation_total AS VARCHAR) IN ('nan', '-nan')), false),
+    CASE WHEN (CAST(temp_range AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE temp_range END NULLS FIRST, coalesce((CAST(temp_range AS VARCHAR) IN ('nan', '-nan')), false),
     weather_category NULLS FIRST) - 1 AS INTEGER) AS position
 FROM weather_data
 ) WHERE position BETWEEN 0 AND 364 AND weather_category = 'Hot'
