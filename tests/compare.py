@@ -47,3 +47,20 @@ def diff(spark_rows: Counter, sql_rows: Counter, limit: int = 5) -> str:
     extra = list((spark_rows - sql_rows).elements())[:limit]
     missing = list((sql_rows - spark_rows).elements())[:limit]
     return f"only in job: {extra}\nonly in SQL: {missing}"
+
+
+def land_in_chunks(spark, tables_dir: str, landing: str, chunks: int = 3) -> str:
+    """Write the payload table into ``landing`` as ``chunks`` files, oldest landing first."""
+    from pyspark.sql import functions as F
+
+    payloads = spark.read.parquet(f"{tables_dir}/forecast_payloads.parquet")
+    bounds = payloads.select(F.percentile_approx(F.unix_micros("fetched_at"), [i / chunks for i in range(1, chunks)]).alias("q")).first()["q"]
+    edges = [None, *bounds, None]
+    for lo, hi in zip(edges, edges[1:]):
+        part = payloads
+        if lo is not None:
+            part = part.where(F.unix_micros("fetched_at") > lo)
+        if hi is not None:
+            part = part.where(F.unix_micros("fetched_at") <= hi)
+        part.coalesce(1).write.mode("append").parquet(landing)
+    return landing
