@@ -38,7 +38,9 @@ def earliest_fetch_rows(
     rank = F.struct(*order)
     first = batch.groupBy(*keys).agg(F.min(rank).alias("_first"))
     joined = batch.join(first, list(keys), "inner")
-    return joined.where(F.struct(*[F.col(c) for c in order]) == F.col("_first")).select(*batch.columns)
+    # ``_first`` is the key's minimum, so "<=" means "equal"; unlike "==" it is not turned into
+    # a third join key, which would re-shuffle the batch on the struct.
+    return joined.where(F.struct(*[F.col(c) for c in order]) <= F.col("_first")).select(*batch.columns)
 
 
 def rows_to_append(
