@@ -322,21 +322,22 @@ def best_outdoor_days(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,))
     return _best_rows(df, t, keys)
 
 
-def traffic_insights(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> DataFrame:
-    """Traffic panel: risk days, best commute days, wet roads, heat advisory (each if any)."""
-    rules = traffic_rules(t)
-    matches = rule_matches(df, rules, keys)
-    order = F.lit(0)
-    for i, r in enumerate(rules, start=1):
-        order = F.when(F.col("insight") == r.insight, F.lit(i)).otherwise(order)
+TRAFFIC_ORDER = ("traffic_risk", "best_commute", "wet_roads", "heat_advisory")
+
+
+def _numbered(rows: DataFrame, order: Column, keys) -> DataFrame:
+    """Number a key's panel rows 1.. in ``order`` (a handful of rows per key)."""
     pos = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-    return matches.select(*keys, pos.cast("int").alias("position"), *ADVICE_COLUMNS)
+    return rows.select(*keys, pos.cast("int").alias("position"), *ADVICE_COLUMNS)
 
 
-def agriculture_insights(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> DataFrame:
-    """Agriculture panel: frost risk (or none), rainfall advice, then the planting window."""
-    facts = _location_facts(df, t, keys)
-    matches = rule_matches(df, [frost_rule(t), planting_rule(t)], keys)
+def _traffic_rows(matches: DataFrame, keys) -> DataFrame:
+    rows = matches.where(F.col("insight").isin(list(TRAFFIC_ORDER)))
+    order = F.array_position(F.array(*[F.lit(x) for x in TRAFFIC_ORDER]), F.col("insight"))
+    return _numbered(rows, order, keys)
+
+
+def _agriculture_rows(matches: DataFrame, facts: DataFrame, t: Thresholds, keys) -> DataFrame:
     frost = facts.select(*keys).join(matches.where(F.col("insight") == "frost_risk"), list(keys), "left")
     none = F.col("insight").isNull()
     frost_rows = frost.select(
@@ -351,14 +352,11 @@ def agriculture_insights(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION
     planting = matches.where(F.col("insight") == "planting_window").select(
         *keys, F.lit(3).alias("position"), *ADVICE_COLUMNS
     )
-    return frost_rows.unionByName(rain_rows).unionByName(planting).withColumn(
-        "position", F.col("position").cast("int")
-    )
+    out = frost_rows.unionByName(rain_rows).unionByName(planting)
+    return out.withColumn("position", F.col("position").cast("int"))
 
 
-def tourism_insights(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> DataFrame:
-    """Tourism panel: best-day tips, days to avoid, then the good-weather streak if above 0."""
-    matches = rule_matches(df, [avoid_rule(t), _best_count_rule(t)], keys)
+def _tourism_rows(df: DataFrame, matches: DataFrame, t: Thresholds, keys) -> DataFrame:
     counts = matches.where(F.col("insight") == "_best_outdoor").select(*keys, "amount")
     best = _best_rows(df, t, keys, counts).withColumn("_order", F.col("position"))
     avoid = matches.where(F.col("insight") == "avoid_outdoor").withColumn("_order", F.lit(4))
@@ -372,16 +370,37 @@ def tourism_insights(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,))
     )
     cols = [*keys, "_order", *ADVICE_COLUMNS]
     union = best.select(*cols).unionByName(avoid.select(*cols)).unionByName(streak.select(*cols))
-    pos = F.row_number().over(Window.partitionBy(*keys).orderBy("_order"))
-    return union.select(*keys, pos.cast("int").alias("position"), *ADVICE_COLUMNS)
+    return _numbered(union, F.col("_order"), keys)
+
+
+def traffic_insights(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> DataFrame:
+    """Traffic panel: risk days, best commute days, wet roads, heat advisory (each if any)."""
+    return _traffic_rows(rule_matches(df, traffic_rules(t), keys), keys)
+
+
+def agriculture_insights(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> DataFrame:
+    """Agriculture panel: frost risk (or none), rainfall advice, then the planting window."""
+    matches = rule_matches(df, [frost_rule(t), planting_rule(t)], keys)
+    return _agriculture_rows(matches, _location_facts(df, t, keys), t, keys)
+
+
+def tourism_insights(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> DataFrame:
+    """Tourism panel: best-day tips, days to avoid, then the good-weather streak if above 0."""
+    matches = rule_matches(df, [avoid_rule(t), _best_count_rule(t)], keys)
+    return _tourism_rows(df, matches, t, keys)
 
 
 def insight_panels(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> DataFrame:
-    """All three panels with an ``audience`` column, positions 1-based within each panel."""
+    """All three panels with an ``audience`` column, positions 1-based within each panel.
+
+    Every date rule of all panels is evaluated in one tagged pass.
+    """
+    rules = [*traffic_rules(t), frost_rule(t), planting_rule(t), avoid_rule(t), _best_count_rule(t)]
+    matches = rule_matches(df, rules, keys)
     parts = [
-        ("traffic", traffic_insights(df, t, keys)),
-        ("agriculture", agriculture_insights(df, t, keys)),
-        ("tourism", tourism_insights(df, t, keys)),
+        ("traffic", _traffic_rows(matches, keys)),
+        ("agriculture", _agriculture_rows(matches, _location_facts(df, t, keys), t, keys)),
+        ("tourism", _tourism_rows(df, matches, t, keys)),
     ]
     out = None
     for audience, panel in parts:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from almanac.operators import payloads as payload_ops
 from almanac.operators import quality
 from almanac.plans.cleaning import clean_batch
-from almanac.schema import CLEAN_COLUMNS, LOCATION, PAYLOAD_SCHEMA
+from almanac.schema import CLEAN_COLUMNS, LOCATION
 from almanac.session import scratch_path
 from almanac.sources import store
-from almanac.sources.tables import read_table, scan_table
+from almanac.sources.tables import read_payloads, read_table, scan_table
 
 log = logging.getLogger(__name__)
 
@@ -101,7 +101,7 @@ def etl_run(
     abort the run; failed checks only warn and never undo the load.  Returns one summary row.
     """
     started = time.monotonic()
-    payloads = spark.read.schema(PAYLOAD_SCHEMA).parquet(payloads_path)
+    payloads = read_payloads(spark, payloads_path)
     parsed = payload_ops.parse_payloads(payloads, strict).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = parsed.agg(

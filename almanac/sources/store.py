@@ -86,11 +86,13 @@ def incremental_load(
     batch: DataFrame,
     path: str,
     order=("fetched_at", "batch_id"),
+    recount: bool = True,
 ) -> LoadResult:
     """Append the batch rows whose (location, date) the store lacks, earliest fetch only.
 
     ``batch`` carries the clean columns plus the ``order`` columns.  Writes nothing when no
     row is new, so running the same batch again appends nothing.  A missing store is created.
+    ``recount`` recounts the stored rows afterwards (``total``; -1 when skipped).
     """
     bounds = batch.agg(F.min(DATE).alias("lo"), F.max(DATE).alias("hi")).first()
     if store_exists(spark, path):
@@ -104,7 +106,9 @@ def incremental_load(
         write_rows(appended, path)
     else:
         log.info("no new rows for %s; nothing written", path)
-    total = scan_table(spark, path, keys_only=True).count() if store_exists(spark, path) else 0
+    total = -1
+    if recount:
+        total = scan_table(spark, path, keys_only=True).count() if store_exists(spark, path) else 0
     return LoadResult(appended, inserted, total)
 
 

@@ -34,6 +34,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch read as fewer splits than the cluster has cores before per-row heavy work.
+
+    Parsing JSON bodies costs far more than reading them; a landing file written as one row
+    group is a single split, which would leave one core parsing.  Such an input is small, so it
+    is spread and checkpointed into the shared folder: filters on parsed fields then run on the
+    spread copy instead of being pushed below the shuffle into the single reading task.  Large
+    inputs already have many splits and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores).checkpoint(eager=True)
+    return df
+
+
+def read_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Landed payloads with the declared schema, spread for parsing."""
+    return spread(spark.read.schema(TABLE_SCHEMAS["forecast_payloads"]).parquet(path))
+
+
 def scan_table(spark: SparkSession, path: str, keys_only: bool = False) -> DataFrame:
     """The stored table at ``path`` in its eight clean columns (or only location and date).
 
@@ -77,4 +97,4 @@ def scan_with_fallback(spark: SparkSession, primary: str, backup: str) -> DataFr
     return df.withColumn("source", F.lit("backup"))
 
 
-__all__ = ["backup_as_clean", "read_table", "scan_table", "scan_with_fallback", "table_path"]
+__all__ = ["backup_as_clean", "read_payloads", "read_table", "spread", "scan_table", "scan_with_fallback", "table_path"]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from almanac.operators.payloads import clean_payload_days
 from almanac.schema import PAYLOAD_SCHEMA
 from almanac.sources import store
-from almanac.sources.tables import scan_table
+from almanac.sources.tables import scan_table, spread
 
 ORDER = ("fetched_at", "payload_id")
 
@@ -33,8 +33,8 @@ def payload_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
 
 def _load_batch(spark: SparkSession, store_path: str):
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = clean_payload_days(batch, carry=ORDER)
-        store.incremental_load(batch.sparkSession, rows, store_path, order=ORDER)
+        rows = clean_payload_days(spread(batch), carry=ORDER)
+        store.incremental_load(batch.sparkSession, rows, store_path, order=ORDER, recount=False)
 
     return apply
 
