@@ -13,6 +13,7 @@ payload is applied once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.operators.payloads import clean_payload_days
@@ -33,8 +34,12 @@ def payload_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
 
 def _load_batch(spark: SparkSession, store_path: str):
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = clean_payload_days(spread(batch), carry=ORDER)
-        store.incremental_load(batch.sparkSession, rows, store_path, order=ORDER, recount=False)
+        # The cleaned micro-batch is used for its date range and for the load: parse it once.
+        rows = clean_payload_days(spread(batch), carry=ORDER).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            store.incremental_load(batch.sparkSession, rows, store_path, order=ORDER, recount=False)
+        finally:
+            rows.unpersist()
 
     return apply
 
