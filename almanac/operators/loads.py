@@ -13,10 +13,11 @@ split by adaptive skew-join handling instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanac.schema import DATE, LOCATION
+from almanac.functions.numeric import nan_to_null
+from almanac.schema import DATE, LOCATION, PROB, TMAX, TMIN, TOTAL
 
 LOAD_KEYS = (LOCATION, DATE)
 
@@ -50,4 +51,36 @@ def rows_to_append(
     return earliest_fetch_rows(new_rows(batch, existing, keys), order, keys)
 
 
-__all__ = ["LOAD_KEYS", "earliest_fetch_rows", "new_rows", "rows_to_append", "stored_keys"]
+def forecast_revisions(batch: DataFrame, existing: DataFrame, keys=LOAD_KEYS) -> DataFrame:
+    """Per stored (location, date) that fetches also carry: how far fetched values stray from it.
+
+    ``fetches`` counts the distinct fetches carrying the key; ``max_change_*`` is the largest
+    absolute difference between any fetched and any stored value of a measure (NaN and NULL
+    ignored).  Each side is reduced to its least and greatest value per key first, since
+    max |a - b| = max(max(a) - min(b), max(b) - min(a)): no row is paired with another.
+    """
+    measures = {"max": TMAX, "min": TMIN, "probability": PROB, "total": TOTAL}
+
+    def bounds(df: DataFrame, side: str) -> list[Column]:
+        out = []
+        for name, col in measures.items():
+            v = nan_to_null(F.col(col))
+            out += [F.min(v).alias(f"{side}_lo_{name}"), F.max(v).alias(f"{side}_hi_{name}")]
+        return out
+
+    fetched = batch.groupBy(*keys).agg(
+        F.count_distinct(F.col("batch_id"), F.col("fetched_at")).alias("fetches"), *bounds(batch, "f")
+    )
+    stored = existing.groupBy(*keys).agg(F.count(F.lit(1)).alias("stored_rows"), *bounds(existing, "s"))
+    joined = fetched.join(stored, list(keys), "inner")
+    changes = [
+        F.greatest(
+            F.col(f"f_hi_{n}") - F.col(f"s_lo_{n}"), F.col(f"s_hi_{n}") - F.col(f"f_lo_{n}")
+        ).alias(f"max_change_{n}")
+        for n in measures
+    ]
+    return joined.select(*keys, "fetches", "stored_rows", *changes)
+
+
+__all__ = [
+    "forecast_revisions","LOAD_KEYS", "earliest_fetch_rows", "new_rows", "rows_to_append", "stored_keys"]

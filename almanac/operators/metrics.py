@@ -111,6 +111,35 @@ def kpi_summary(df: DataFrame, keys=(LOCATION,)) -> DataFrame:
     )
 
 
+def monthly_climate_summary(df: DataFrame, keys=(LOCATION,)) -> DataFrame:
+    """Per key and calendar month: stored days, KPI cards and days per category.
+
+    One partial aggregate over (key, month); months compare a long history at a glance.
+    """
+    month = F.trunc(F.col(DATE), "month").alias("month")
+    agg = df.groupBy(*keys, month).agg(
+        F.count(F.lit(1)).alias("days"),
+        *extreme_aggs(),
+        *_mean_parts("precip", TOTAL),
+        *_mean_parts("range", RANGE),
+        *day_count_aggs(),
+        F.count_if(F.col(CATEGORY) == "Freezing").alias("freezing_days"),
+    )
+    return agg.select(
+        *keys,
+        "month",
+        "days",
+        "peak_temp",
+        "lowest_temp",
+        _mean_value("precip", 2).alias("avg_precip"),
+        _mean_value("range", 1).alias("avg_temp_range"),
+        "hot_days",
+        "rainy_days",
+        "mild_days",
+        "freezing_days",
+    )
+
+
 def category_mix(df: DataFrame, keys=(LOCATION,)) -> DataFrame:
     """Per key and stored category: days, share of the key's days and rank (most days first)."""
     counts = df.groupBy(*keys, CATEGORY).agg(F.count(F.lit(1)).alias("days"))
@@ -172,5 +201,6 @@ __all__ = [
     "kpi_extremes",
     "kpi_means",
     "kpi_summary",
+    "monthly_climate_summary",
     "span_label",
 ]

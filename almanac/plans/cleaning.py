@@ -62,3 +62,8 @@ def new_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned raw rows whose location and date the stored table lacks (before any load)."""
     batch = cleaning.clean_weather(raw(spark, tables), keep=("batch_id",))
     return loads.new_rows(batch, read_table(spark, tables, "weather_data"))
+
+
+def forecast_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the fetched values of already stored location-dates stray from the stored ones."""
+    return loads.forecast_revisions(clean_batch(spark, tables), read_table(spark, tables, "weather_data"))

@@ -49,6 +49,10 @@ def kpi_summary(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.kpi_summary(weather(spark, tables))
 
 
+def monthly_climate_summary(spark: SparkSession, tables: str) -> DataFrame:
+    return metrics.monthly_climate_summary(weather(spark, tables))
+
+
 def category_mix(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.category_mix(weather(spark, tables))
 
