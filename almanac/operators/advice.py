@@ -184,6 +184,12 @@ def rule_matches(df: DataFrame, rules: list[DateRule], keys=(LOCATION,)) -> Data
     )
 
 
+def first_n_dates(df: DataFrame, predicate: Column, n: int | None, keys=(LOCATION,)) -> DataFrame:
+    """Per key with a matching row: the first ``n`` matching dates (None: all) and the match count."""
+    rule = DateRule("match", lambda: predicate, n, "%s (%d days)")
+    return rule_matches(df, [rule], keys).select(*keys, "dates", "amount")
+
+
 def _single_rule(df: DataFrame, rule: DateRule, keys) -> DataFrame:
     return rule_matches(df, [rule], keys)
 
@@ -417,6 +423,7 @@ __all__ = [
     "avoid_outdoor_days",
     "best_commute_days",
     "best_outdoor_days",
+    "first_n_dates",
     "frost_risk",
     "heat_advisory",
     "insight_panels",

@@ -57,6 +57,17 @@ def parse_iso_date(c: Column) -> Column:
     return F.when(bad, F.raise_error(F.concat(F.lit("not an ISO date: "), c))).otherwise(parsed)
 
 
+def rename_columns(raw: DataFrame, mapping: dict[str, str] = PROVIDER_NAMES) -> DataFrame:
+    """Provider field names to table column names (names absent from ``raw`` are skipped)."""
+    return raw.withColumnsRenamed({k: v for k, v in mapping.items() if k in raw.columns})
+
+
+def fill_constant(df: DataFrame, values: dict[str, float] | None = None) -> DataFrame:
+    """Fill missing values with constants; by default precipitation total and probability with 0."""
+    values = {TOTAL: 0.0, PROB: 0.0} if values is None else values
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items()})
+
+
 def _typed_measure(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
     if isinstance(dtype, T.NumericType):
@@ -150,6 +161,16 @@ def weather_category(rules: CategoryRules = DEFAULT_CATEGORIES) -> Column:
     )
 
 
+def add_temp_range(df: DataFrame) -> DataFrame:
+    """Append ``temp_range`` (max - min, rounded to two places)."""
+    return df.withColumn(RANGE, temp_range())
+
+
+def add_weather_category(df: DataFrame, rules: CategoryRules = DEFAULT_CATEGORIES) -> DataFrame:
+    """Append ``weather_category`` from probability and maximum."""
+    return df.withColumn(CATEGORY, weather_category(rules))
+
+
 def add_derived(df: DataFrame, rules: CategoryRules = DEFAULT_CATEGORIES) -> DataFrame:
     """Append ``temp_range`` and ``weather_category`` computed from the (rounded) measures."""
     return df.withColumn(RANGE, temp_range()).withColumn(CATEGORY, weather_category(rules))
@@ -211,6 +232,10 @@ __all__ = [
     "CategoryRules",
     "DEFAULT_CATEGORIES",
     "add_derived",
+    "add_temp_range",
+    "add_weather_category",
+    "fill_constant",
+    "rename_columns",
     "clean_weather",
     "coerce_measures",
     "fetch_imputation_report",

@@ -149,3 +149,12 @@ def test_duplicate_rows_identity(spark):
     out = quality.duplicate_date_rows(clean_frame(spark, rows)).collect()
     flags = {(r.forecast_date.day, r.copies, r.identical) for r in out}
     assert flags == {(1, 2, True), (2, 2, False)} and len(out) == 4
+
+
+def test_first_n_dates_helper(spark):
+    from almanac.operators.advice import first_n_dates
+
+    df = advice_frame(spark)
+    row = one(first_n_dates(df, F.col("temperature_max") > 80, 2))
+    assert row.dates == "Mar 02, Mar 03" and row.amount == 4.0
+    assert one(first_n_dates(df, F.col("temperature_max") > 80, None)).dates == "Mar 02, Mar 03, Mar 05, Mar 06"
