@@ -12,6 +12,28 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# Settings the jobs are designed around on a large cluster.  Adaptive execution sizes shuffle
+# partitions from measured map output, turns small measured join sides into broadcasts, splits
+# skewed join partitions (a hot location or a large group of copies) and balances rebalanced
+# writes.  Start with enough shuffle partitions for the largest stage (about its shuffle bytes /
+# 128 MB); adaptive execution coalesces the rest.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_cluster_settings(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Apply ``CLUSTER_SETTINGS`` (plus ``overrides``) to a running session's SQL settings."""
+    for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+        spark.conf.set(key, value)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared work folder (``spark.checkpoint.dir``); raises when unset."""
