@@ -54,6 +54,23 @@ def replay_daily_loads(spark: SparkSession, tables: str, store_path: str) -> Dat
     return result.appended.select(*CLEAN_COLUMNS, "batch_id")
 
 
+def replay_by_landing_day(spark: SparkSession, batch: DataFrame, store_path: str) -> list[int]:
+    """Replay a cleaned batch one landing day at a time, oldest first; returns rows per day.
+
+    Each day's append is committed before the next day is judged, as daily re-runs would do;
+    use it to resume a replay part-way.  The final table equals one set-based load of the whole
+    batch, because a date's first carrier always lands on the earliest day that carries it.
+    The day list is one row per landing day, collected to drive the loop.
+    """
+    day = F.to_date("fetched_at")
+    days = [r[0] for r in batch.select(day.alias("d")).distinct().orderBy("d").collect()]
+    inserted = []
+    for d in days:
+        result = store.incremental_load(spark, batch.where(day == F.lit(d)), store_path, recount=False)
+        inserted.append(result.inserted)
+    return inserted
+
+
 def load_audit(spark: SparkSession, tables: str, store_path: str) -> DataFrame:
     """Per location in the batch: rows found, inserted, skipped, stored before and after."""
     batch = clean_batch(spark, tables)
@@ -143,6 +160,7 @@ def copy_stored_table(spark: SparkSession, tables: str, store_path: str) -> Data
 
 __all__ = [
     "copy_stored_table",
+    "replay_by_landing_day",
     "etl_run",
     "incremental_load",
     "initial_load",

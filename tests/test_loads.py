@@ -56,3 +56,19 @@ def test_initial_load_refuses_an_existing_table(spark):
     store.initial_load(spark, batch(spark, 1, 2, dt.datetime(2024, 1, 2)).select(*CLEAN_COLUMNS), path)
     with pytest.raises(FileExistsError):
         store.initial_load(spark, batch(spark, 1, 2, dt.datetime(2024, 1, 2)).select(*CLEAN_COLUMNS), path)
+
+
+def test_replay_by_landing_day_equals_one_load(spark, tables_root):
+    from almanac.plans import loading
+    from almanac.plans.cleaning import clean_batch
+    from tests.compare import rows_of_spark
+
+    tables = f"{tables_root}/sf0.001"
+    at_once, by_day = scratch_path(spark, "store"), scratch_path(spark, "store")
+    loading.copy_stored_table(spark, tables, at_once)
+    loading.copy_stored_table(spark, tables, by_day)
+    batch = clean_batch(spark, tables)
+    store.incremental_load(spark, batch, at_once)
+    per_day = loading.replay_by_landing_day(spark, batch, by_day)
+    assert len(per_day) > 1
+    assert rows_of_spark(scan_table(spark, by_day)) == rows_of_spark(scan_table(spark, at_once))
