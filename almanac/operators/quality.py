@@ -165,20 +165,30 @@ def validation_report(df: DataFrame, rules: QualityRules = DEFAULT_RULES, keys=(
         if c in cols:
             null_cells = null_cells + F.when(_missing(c, df), 1).otherwise(0)
     no_value = F.lit(None).cast("long")
-    main = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum(null_cells).cast("long").alias("_nulls"),
-        (F.count_if(temperature_bad(rules)) if {TMAX, TMIN} <= cols else no_value).alias("_temp"),
-        (F.count_if(precipitation_bad(rules)) if {PROB, TOTAL} <= cols else no_value).alias("_prec"),
-    )
+    temp = F.count_if(temperature_bad(rules)) if {TMAX, TMIN} <= cols else no_value
+    prec = F.count_if(precipitation_bad(rules)) if {PROB, TOTAL} <= cols else no_value
     if DATE in cols:
-        repeated = F.col("_copies") > 1
-        dups = _date_counts(df, keys).groupBy(*keys).agg(
-            F.coalesce(F.sum(F.when(repeated, F.col("_copies"))), F.lit(0)).cast("long").alias("_dups")
+        # Two levels: per (key, date), then per key; the date level also yields the repeats.
+        per_date = df.groupBy(*keys, DATE).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum(null_cells).alias("_nulls"),
+            temp.alias("_temp"),
+            prec.alias("_prec"),
+        )
+        joined = per_date.groupBy(*keys).agg(
+            F.sum("_n").cast("long").alias("_rows"),
+            F.sum("_nulls").cast("long").alias("_nulls"),
+            F.sum("_temp").cast("long").alias("_temp"),
+            F.sum("_prec").cast("long").alias("_prec"),
+            F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("long").alias("_dups"),
         )
-        joined = main.join(dups, list(keys), "left")
     else:
-        joined = main.withColumn("_dups", no_value)
+        joined = df.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.sum(null_cells).cast("long").alias("_nulls"),
+            temp.alias("_temp"),
+            prec.alias("_prec"),
+        ).withColumn("_dups", no_value)
 
     exact = rules.row_count_mode == "exact"
     rows_pass = (F.col("_rows") == rules.expected_rows) if exact else (F.col("_rows") >= rules.expected_rows)
