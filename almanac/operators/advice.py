@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.dates import date_list
 from almanac.functions.numeric import clamp, hundredths, nan_to_null
+from almanac.operators.keyed import join_on_keys
 from almanac.operators.series import distinct_runs, first_n, order_columns
 from almanac.schema import CLEAN_COLUMNS, DATE, LOCATION, PROB, TMAX, TMIN, TOTAL
 
@@ -230,7 +231,7 @@ def frost_risk(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> Dat
     """Every key: all frost dates (min below 32), or one ``no_frost`` row with amount 0."""
     facts = _location_facts(df, t, keys).select(*keys)
     found = _single_rule(df, frost_rule(t), keys)
-    joined = facts.join(found, list(keys), "left")
+    joined = join_on_keys(facts, found, keys, "left")
     none = F.col("insight").isNull()
     return joined.select(
         *keys,
@@ -285,7 +286,8 @@ def longest_streak(df: DataFrame, rules: OutdoorRules = OutdoorRules(), keys=(LO
     Works on distinct rows with copy counts: copies are adjacent in the order, so a run's
     length is the sum of its rows' copies.  A NULL score breaks a run.
     """
-    runs = distinct_runs(df.select(*CLEAN_COLUMNS), keys, list(CLEAN_COLUMNS))
+    columns = [*keys, *[c for c in CLEAN_COLUMNS if c in df.columns and c not in keys]]
+    runs = distinct_runs(df.select(*columns), keys, columns)
     score = outdoor_score(rules)
     good = F.coalesce(score >= rules.streak_min, F.lit(False))
     w = Window.partitionBy(*keys).orderBy(*order_columns()).rowsBetween(Window.unboundedPreceding, 0)
@@ -307,7 +309,7 @@ def _best_rows(df: DataFrame, t: Thresholds, keys, counts: DataFrame | None = No
     days = top.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("rank", DATE))).alias("_top"))
     if counts is None:
         counts = _single_rule(df, _best_count_rule(t), keys).select(*keys, "amount")
-    joined = days.join(counts, list(keys), "inner")
+    joined = join_on_keys(days, counts, keys, "inner")
     labels = date_list(F.transform("_top", lambda s: s.getField(DATE)))
     rows = F.array(
         F.struct(F.lit(1).alias("position"), F.lit(_BEST_INSIGHTS[0]).alias("insight"), labels.alias("dates"),
@@ -344,7 +346,7 @@ def _traffic_rows(matches: DataFrame, keys) -> DataFrame:
 
 
 def _agriculture_rows(matches: DataFrame, facts: DataFrame, t: Thresholds, keys) -> DataFrame:
-    frost = facts.select(*keys).join(matches.where(F.col("insight") == "frost_risk"), list(keys), "left")
+    frost = join_on_keys(facts.select(*keys), matches.where(F.col("insight") == "frost_risk"), keys, "left")
     none = F.col("insight").isNull()
     frost_rows = frost.select(
         *keys,

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almanac.functions.numeric import nan_to_null, parse_measure, rnd
+from almanac.operators.keyed import join_on_keys
 from almanac.schema import (
     CATEGORY,
     CLEAN_COLUMNS,
@@ -132,7 +133,7 @@ def impute_measures_approx(
         F.percentile_approx(TMAX, 0.5, accuracy).alias("median_max"),
         F.percentile_approx(TMIN, 0.5, accuracy).alias("median_min"),
     )
-    joined = coerced.join(medians, list(keys), "left")
+    joined = join_on_keys(coerced, medians, keys, "left")
     filled = _fill(joined, F.col("median_max"), F.col("median_min"))
     others = [F.col(c) for c in coerced.columns if c not in MEASURES]
     return joined.select(*others, *filled)

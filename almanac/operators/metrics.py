@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.dates import date_label
 from almanac.functions.numeric import hundredths, nan_to_null, rnd, round_ratio_half_even
+from almanac.operators.keyed import join_on_keys
 from almanac.operators.series import order_struct, range_marks
 from almanac.schema import CATEGORY, DATE, LOCATION, RANGE, TMAX, TMIN, TOTAL
 
@@ -189,7 +190,7 @@ def dashboard_overview(df: DataFrame, as_of, keys=(LOCATION,)) -> DataFrame:
         span_label().alias("span_label"),
         F.when(F.col("_hits") > 0, F.col("_picked")).otherwise(F.lit("Mild")).alias("today_category"),
     )
-    return cards.join(marks, list(keys), "left")
+    return join_on_keys(cards, marks, keys, "left")
 
 
 __all__ = [
