@@ -13,7 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.numeric import nan_to_null
-from almanac.schema import CLEAN_COLUMNS, DATE, DOUBLE_COLUMNS, LOCATION, PROB, REQUIRED_COLUMNS, TMAX, TMIN, TOTAL
+from almanac.schema import (
+    CATEGORY,
+    CLEAN_COLUMNS,
+    DATE,
+    DOUBLE_COLUMNS,
+    LOCATION,
+    PROB,
+    REQUIRED_COLUMNS,
+    TMAX,
+    TMIN,
+    TOTAL,
+)
 
 
 @dataclass(frozen=True)
@@ -76,6 +87,64 @@ def location_coverage(locations: DataFrame, df: DataFrame, expected: int = 28) -
     return joined.select(LOCATION, "active", observed.alias("observed"), (observed >= expected).alias("passed"))
 
 
+def location_data_freshness(
+    locations: DataFrame, stored: DataFrame, payloads: DataFrame, as_of, max_age_days: int = 2
+) -> DataFrame:
+    """Per registered place: its latest stored date and landed fetch, and whether it went stale.
+
+    ``stale`` flags an active place whose last landed response (any status) is missing or older
+    than ``max_age_days`` before ``as_of``; ``last_ok`` is the last landing with status 200.
+    """
+    last_stored = stored.groupBy(LOCATION).agg(F.max(DATE).alias("last_stored_date"))
+    landed = payloads.groupBy(LOCATION).agg(
+        F.max("fetched_at").alias("last_landed"),
+        F.max(F.when(F.col("status") == 200, F.col("fetched_at"))).alias("last_ok"),
+    )
+    joined = (
+        locations.select(LOCATION, "active")
+        .join(last_stored, LOCATION, "left")
+        .join(landed, LOCATION, "left")
+    )
+    age = F.datediff(F.lit(as_of).cast("date"), F.to_date("last_landed"))
+    stale = F.col("active") & (F.col("last_landed").isNull() | (age > max_age_days))
+    return joined.select(
+        LOCATION, "active", "last_stored_date", "last_landed", "last_ok",
+        age.alias("days_since_landing"), F.coalesce(stale, F.lit(False)).alias("stale"),
+    )
+
+
+def backup_drift(stored: DataFrame, backup: DataFrame, keys=(LOCATION, DATE)) -> DataFrame:
+    """Per (location, date) in both the stored table and its backup: how far the copies differ.
+
+    ``max_change_*`` is the largest absolute difference between a stored and a backup value of a
+    measure, from per-key least and greatest values (no rows are paired); ``category_differs``
+    says the two copies do not agree on one category.
+    """
+    measures = {"max": TMAX, "min": TMIN, "probability": PROB, "total": TOTAL}
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        aggs = [F.count(F.lit(1)).alias(f"{tag}_rows")]
+        for name, col in measures.items():
+            v = nan_to_null(F.col(col))
+            aggs += [F.min(v).alias(f"{tag}_lo_{name}"), F.max(v).alias(f"{tag}_hi_{name}")]
+        aggs += [F.min(CATEGORY).alias(f"{tag}_lo_cat"), F.max(CATEGORY).alias(f"{tag}_hi_cat")]
+        return df.groupBy(*keys).agg(*aggs)
+
+    joined = side(stored, "s").join(side(backup, "b"), list(keys), "inner")
+    changes = [
+        F.greatest(F.col(f"s_hi_{n}") - F.col(f"b_lo_{n}"), F.col(f"b_hi_{n}") - F.col(f"s_lo_{n}")).alias(f"max_change_{n}")
+        for n in measures
+    ]
+    same_cat = (
+        (F.col("s_lo_cat") == F.col("s_hi_cat"))
+        & (F.col("b_lo_cat") == F.col("b_hi_cat"))
+        & (F.col("s_lo_cat") == F.col("b_lo_cat"))
+    )
+    return joined.select(
+        *keys, "s_rows", "b_rows", *changes, (~F.coalesce(same_cat, F.lit(False))).alias("category_differs")
+    ).withColumnsRenamed({"s_rows": "stored_rows", "b_rows": "backup_rows"})
+
+
 def check_nulls(df: DataFrame, keys=(LOCATION,), columns=CLEAN_COLUMNS) -> DataFrame:
     """Per key and column: missing (NULL or NaN) cells; passes when all are 0."""
     agg = df.groupBy(*keys).agg(*[F.count_if(_missing(c, df)).alias(f"_m{i}") for i, c in enumerate(columns)])
@@ -233,6 +302,8 @@ def validation_report(df: DataFrame, rules: QualityRules = DEFAULT_RULES, keys=(
 
 __all__ = [
     "CHECK_NAMES",
+    "backup_drift",
+    "location_data_freshness",
     "DEFAULT_RULES",
     "QualityRules",
     "check_duplicates",

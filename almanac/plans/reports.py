@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almanac.operators import advice, charts, metrics, quality, series
 from almanac.session import scratch_path
-from almanac.sources.tables import read_table, scan_table, scan_with_fallback as _fallback, table_path
+from almanac.sources.tables import (
+    backup_as_clean,
+    read_table,
+    scan_table,
+    scan_with_fallback as _fallback,
+    table_path,
+)
 
 # The dashboard's "today" for the stored history, and the default chart view.
 AS_OF = dt.date(2026, 11, 20)
+# The last daily fetch run of the landed payloads, for freshness checks.
+LAST_RUN = dt.date(2026, 12, 31)
 VIEW_START, VIEW_END, VIEW_CATEGORY = 0, 364, "Hot"
 
 
@@ -184,6 +192,20 @@ def location_coverage(spark: SparkSession, tables: str, expected: int = 28) -> D
     return quality.location_coverage(read_table(spark, tables, "locations"), weather(spark, tables), expected)
 
 
+def location_data_freshness(spark: SparkSession, tables: str, as_of=LAST_RUN, max_age_days: int = 2) -> DataFrame:
+    """Per registered place: latest stored date, latest landing, and whether fetches went stale."""
+    return quality.location_data_freshness(
+        read_table(spark, tables, "locations"), weather(spark, tables),
+        read_table(spark, tables, "forecast_payloads"), as_of, max_age_days,
+    )
+
+
+def backup_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Per location-date in both the stored table and its backup: how far the copies differ."""
+    backup = backup_as_clean(read_table(spark, tables, "weather_backup"))
+    return quality.backup_drift(weather(spark, tables), backup)
+
+
 def check_nulls(spark: SparkSession, tables: str) -> DataFrame:
     return quality.check_nulls(weather(spark, tables))
 
