@@ -105,7 +105,9 @@ def location_data_freshness(
         .join(last_stored, LOCATION, "left")
         .join(landed, LOCATION, "left")
     )
-    age = F.datediff(F.lit(as_of).cast("date"), F.to_date("last_landed"))
+    # The landing instant's UTC calendar day, whatever the session time zone.
+    landed_day = F.date_from_unix_date(F.floor(F.unix_seconds("last_landed") / 86400).cast("int"))
+    age = F.datediff(F.lit(as_of).cast("date"), landed_day)
     stale = F.col("active") & (F.col("last_landed").isNull() | (age > max_age_days))
     return joined.select(
         LOCATION, "active", "last_stored_date", "last_landed", "last_ok",
