@@ -43,8 +43,8 @@ def clamp(c: Column | str, lo: float, hi: float) -> Column:
 
 
 def hundredths(c: Column | str) -> Column:
-    """A two-decimal value as an exact count of hundredths (NULL and NaN give NULL)."""
-    return F.rint(nan_to_null(c) * F.lit(100.0)).cast("long")
+    """A two-decimal value as an exact count of hundredths (NULL, NaN and infinities give NULL)."""
+    return F.rint(nan_to_null(c) * F.lit(100.0)).try_cast("long")
 
 
 def round_ratio_half_even(num: Column | str, den: Column | str) -> Column:
