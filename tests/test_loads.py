@@ -72,3 +72,18 @@ def test_replay_by_landing_day_equals_one_load(spark, tables_root):
     per_day = loading.replay_by_landing_day(spark, batch, by_day)
     assert len(per_day) > 1
     assert rows_of_spark(scan_table(spark, by_day)) == rows_of_spark(scan_table(spark, at_once))
+
+
+def test_etl_run_twice_inserts_nothing_the_second_time(spark, tables_root):
+    from almanac.plans import loading
+
+    tables = f"{tables_root}/sf0.001"
+    store_path = scratch_path(spark, "store")
+    loading.copy_stored_table(spark, tables, store_path)
+    args = (f"{tables}/forecast_payloads.parquet", store_path, scratch_path(spark, "report"), scratch_path(spark, "rejected"))
+    first = loading.etl_run(spark, *args).first()
+    second = loading.etl_run(spark, *args).first()
+    assert first.payloads == second.payloads and first.rejected == second.rejected > 0
+    assert first.inserted > 0 and second.inserted == 0
+    assert second.skipped == second.raw_rows and second.total_rows == first.total_rows
+    assert 0 <= first.checks_failed <= 6 and first.all_passed == (first.checks_failed == 0)
