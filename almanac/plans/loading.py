@@ -126,9 +126,12 @@ def etl_run(
             F.count_if(F.col("reason").isNotNull()).alias("rejected"),
             F.coalesce(F.sum("days"), F.lit(0)).alias("raw_rows"),
         ).first()
-        parsed.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS).write.mode("append").parquet(
-            rejected_path
-        )
+        rejected = parsed.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
+        if store.store_exists(spark, rejected_path):
+            # Record each rejected payload once, however often the run is repeated.
+            seen = spark.read.parquet(rejected_path).select("payload_id")
+            rejected = rejected.join(seen, "payload_id", "left_anti").checkpoint(eager=True)
+        rejected.write.mode("append").parquet(rejected_path)
         batch = payload_ops.clean_payload_days(parsed, carry=("payload_id", "fetched_at"))
         result = store.incremental_load(spark, batch, store_path, order=("fetched_at", "payload_id"))
     finally:

@@ -87,3 +87,5 @@ def test_etl_run_twice_inserts_nothing_the_second_time(spark, tables_root):
     assert first.inserted > 0 and second.inserted == 0
     assert second.skipped == second.raw_rows and second.total_rows == first.total_rows
     assert 0 <= first.checks_failed <= 6 and first.all_passed == (first.checks_failed == 0)
+    recorded = spark.read.parquet(args[3])
+    assert recorded.count() == recorded.select("payload_id").distinct().count() == first.rejected
