@@ -64,7 +64,14 @@ def _window(keys) -> Window:
 
 def distinct_runs(df: DataFrame, keys=(LOCATION,), columns=CLEAN_COLUMNS) -> DataFrame:
     """Distinct rows with ``copies``, their first position ``start`` and the key's row count ``n``."""
-    grouped = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Grouping normalises -0.0 to 0.0; keep the sign of zeros so rows come back unchanged.
+    doubles = [c for c in columns if c in DOUBLE_COLUMNS]
+    negative_zero = {c: f"_negz_{c}" for c in doubles}
+    flags = [((F.col(c) == 0) & F.col(c).cast("string").startswith("-")).alias(f) for c, f in negative_zero.items()]
+    grouped = df.groupBy(*columns, *flags).agg(F.count(F.lit(1)).alias("copies"))
+    grouped = grouped.withColumns(
+        {c: F.when(F.col(f), F.lit(-0.0)).otherwise(F.col(c)) for c, f in negative_zero.items()}
+    ).drop(*negative_zero.values())
     w = _window(keys)
     before = F.sum("copies").over(w.rowsBetween(Window.unboundedPreceding, -1))
     return grouped.withColumn("start", F.coalesce(before, F.lit(0)).cast("long")).withColumn(
