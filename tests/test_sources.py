@@ -30,3 +30,15 @@ def test_backup_is_read_when_primary_fails(spark, tables_root):
 def test_keys_only_scan(spark, tables_root):
     df = scan_table(spark, table_path(f"{tables_root}/sf0.001", "weather_data"), keys_only=True)
     assert df.columns == ["location_id", "forecast_date"]
+
+
+def test_spread_leaves_well_split_inputs_alone(spark):
+    from almanac.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(many) is many
+    few = spark.range(0, 1000, numPartitions=1)
+    spread_few = spread(few)
+    assert spread_few.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread_few.collect()) == list(range(1000))
