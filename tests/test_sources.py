@@ -42,3 +42,16 @@ def test_spread_leaves_well_split_inputs_alone(spark):
     spread_few = spread(few)
     assert spread_few.rdd.getNumPartitions() == cores
     assert sorted(r.id for r in spread_few.collect()) == list(range(1000))
+
+
+def test_backup_is_read_when_primary_is_corrupt(spark, tables_root):
+    import os
+    import tempfile
+
+    # A made-up corrupt primary store: a folder holding a file that is not Parquet.
+    folder = tempfile.mkdtemp(prefix="almanac-corrupt-")
+    with open(os.path.join(folder, "part-00000.parquet"), "w") as fh:
+        fh.write("not parquet")
+    tables = f"{tables_root}/sf0.001"
+    df = scan_with_fallback(spark, folder, table_path(tables, "weather_backup"))
+    assert {r.source for r in df.select("source").distinct().collect()} == {"backup"}
