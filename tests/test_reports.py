@@ -158,3 +158,16 @@ def test_first_n_dates_helper(spark):
     row = one(first_n_dates(df, F.col("temperature_max") > 80, 2))
     assert row.dates == "Mar 02, Mar 03" and row.amount == 4.0
     assert one(first_n_dates(df, F.col("temperature_max") > 80, None)).dates == "Mar 02, Mar 03, Mar 05, Mar 06"
+
+
+def test_row_count_modes_and_coverage(spark):
+    import datetime as dt
+
+    days = [(dt.date(2024, 1, 1) + dt.timedelta(days=i), 60.0, 40.0, 10.0, 0.0, 20.0, "Mild") for i in range(29)]
+    stored = clean_frame(spark, days, location=1).unionByName(clean_frame(spark, days[:28], location=2))
+    counts = {r.location_id: (r.observed, r.passed_exact, r.passed_at_least) for r in quality.check_row_count(stored).collect()}
+    assert counts == {1: (29, False, True), 2: (28, True, True)}
+    # Made-up registry: place 3 has no stored rows, place 2 is inactive.
+    places = spark.createDataFrame([(1, True), (2, False), (3, True)], "location_id long, active boolean")
+    cover = {r.location_id: (r.active, r.observed, r.passed) for r in quality.location_coverage(places, stored).collect()}
+    assert cover == {1: (True, 29, True), 2: (False, 28, True), 3: (True, 0, False)}
