@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.operators import advice, charts, metrics, quality, series
+from almanac.schema import CLEAN_COLUMNS
 from almanac.session import scratch_path
 from almanac.sources.tables import (
     backup_as_clean,
@@ -24,7 +25,8 @@ VIEW_START, VIEW_END, VIEW_CATEGORY = 0, 364, "Hot"
 
 
 def weather(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "weather_data")
+    """The stored table in its clean columns (a store written here adds a month partition column)."""
+    return read_table(spark, tables, "weather_data").select(*CLEAN_COLUMNS)
 
 
 def scan_weather_table(spark: SparkSession, tables: str, keys_only: bool = False) -> DataFrame:
