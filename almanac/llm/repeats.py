@@ -3,8 +3,9 @@
 Substrings are sorted into buckets of equal prefixes, as in suffix-array construction by bucket
 refinement.  A bucket's identifier at twice the depth is the pair of identifiers at a position and
 at the offset behind it, so each refinement reuses the last one.  Only buckets with company are
-refined further: first those of selected short prefixes, then stretches of positions at full depth,
-and single positions only where stretches with a common prefix differ.
+refined further: first those of selected short prefixes, then stretches of positions at full depth.
+Where stretches with a common prefix differ, groups of neighbouring positions are compared by the
+string that all of them contain, and single positions only where that string occurs again.
 """
 
 from __future__ import annotations
@@ -18,20 +19,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.llm.hashing import BYTE_IDS, double, pair
+from almanac.llm.storage import stored
 
 
-def bucket_ids(data: np.ndarray, prefix: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket identifiers of all positions at depth ``prefix`` (a power of two) and ``length``."""
-    ids, depth = BYTE_IDS[data], 1
-    while 2 * depth <= length:
-        if depth == prefix:
-            short = ids
+def bucket_ids(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
+    """Bucket identifiers of all positions at each of the given depths.
+
+    Each doubling reuses the last; two overlapping strings of the nearest power of two make up any
+    other depth.
+    """
+    ids, depth, found = BYTE_IDS[data], 1, {}
+    while True:
+        for length in lengths:
+            if depth <= length < 2 * depth:
+                found[length] = ids if length == depth else pair(ids[: data.size - length + 1], ids[length - depth :])
+        if len(found) == len(set(lengths)):
+            return [found[length] for length in lengths]
         ids = double(ids, depth)
         depth *= 2
-    short = ids if depth == prefix else short
-    if depth < length:  # two overlapping prefixes cover the rest
-        ids = pair(ids[: data.size - length + 1], ids[length - depth :])
-    return short, ids
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -61,8 +66,8 @@ class Stretches:
         self.first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
         self.last = np.append(self.first[1:], chosen.size) - 1
         at = chosen[self.first]
-        self.prefix = short[at]
-        span = ((at - self.first).astype(np.uint64) << np.uint64(32)) | (at - self.last).astype(np.uint64)
+        self.prefix, self.ahead = short[at], at - self.first
+        span = (self.ahead.astype(np.uint64) << np.uint64(32)) | (at - self.last).astype(np.uint64)
         self.whole = pair(pair(self.full[self.first], self.full[self.last]), span)
 
 
@@ -74,14 +79,14 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def _all_stretches(texts: DataFrame, length: int, prefix: int) -> DataFrame:
-    names = ["doc", "first", "last", "prefix", "whole"]
+    names = ["doc", "first", "last", "ahead", "prefix", "whole"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in names]
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = Stretches(text.as_py(), length, prefix)
-                columns = (np.full(found.first.size, doc), found.first, found.last, found.prefix.view(np.int64), found.whole.view(np.int64))
+                columns = (np.full(found.first.size, doc), found.first, found.last, found.ahead, found.prefix.view(np.int64), found.whole.view(np.int64))
                 for part, column in zip(parts, columns, strict=True):
                     part.append(column)
             yield pa.record_batch([pa.array(np.concatenate(p)) for p in parts], names)
@@ -89,45 +94,59 @@ def _all_stretches(texts: DataFrame, length: int, prefix: int) -> DataFrame:
     return texts.where(F.length("text") >= length).select("doc", "text").mapInArrow(cut, ", ".join(f"{n} long" for n in names))
 
 
-def _single_positions(texts: DataFrame, stretches: DataFrame, length: int, prefix: int) -> DataFrame:
-    """doc, position, lone and full-depth bucket of every position in the given stretches."""
-    wanted = stretches.groupBy("doc").agg(F.collect_list(F.struct("first", "last", "lone")).alias("runs"))
-    names = ["doc", "at", "lone", "bucket"]
+def _groups(texts: DataFrame, stretches: DataFrame, length: int, prefix: int, group: int) -> DataFrame:
+    """Neighbouring positions of the given stretches, up to ``group`` in a row.
+
+    Groups are counted from the selected prefix, so positions with equal strings fall into groups
+    with an equal core: the string that every full group's strings contain.  Returns doc, at (the
+    first position), lone, core, and buckets (the full-depth bucket of each position).
+    """
+    wanted = stretches.groupBy("doc").agg(F.collect_list(F.struct("first", "last", "ahead", "lone")).alias("runs"))
+    core = length - group + 1
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, runs in zip(*(batch.column(i) for i in range(3)), strict=True):
-                full = bucket_ids(np.frombuffer(text.as_py(), dtype=np.uint8), prefix, length)[1]
-                runs = runs.values if hasattr(runs, "values") else runs
-                first, last, lone = (runs.field(i).to_numpy(zero_copy_only=False) for i in range(3))
-                at = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last, strict=True)])
-                columns = (np.full(at.size, doc.as_py()), at, np.repeat(lone, last - first + 1), full[at].view(np.int64))
-                yield pa.record_batch([pa.array(c) for c in columns], names)
-
-    return texts.select("doc", "text").join(wanted, "doc").mapInArrow(spell, "doc long, at long, lone boolean, bucket long")
-
-
-def repeated_positions(texts: DataFrame, length: int = 400, prefix: int = 64) -> DataFrame:
+                inner, full = bucket_ids(np.frombuffer(text.as_py(), dtype=np.uint8), core, length)
+                first, last, ahead, lone = (runs.values.field(i).to_numpy(zero_copy_only=False) for i in range(4))
+                sizes = last - first + 1
+                run, starts = np.repeat(np.arange(first.size), sizes), np.cumsum(sizes) - sizes
+                at = np.arange(run.size) - starts[run] + first[run]
+                number = (first[run] + ahead[run] - at) // group  # of the group, ahead of the prefix
+                begin = np.flatnonzero(np.append(True, (number[1:] != number[:-1]) | (run[1:] != run[:-1])))
+                run, number = run[begin], number[begin]
+                shared = pair(inner[first[run] + ahead[run] - number * group], number.astype(np.uint64))
+                buckets = pa.ListArray.from_arrays(pa.array(np.append(begin, at.size), pa.int32()), pa.array(full[at].view(np.int64)))
+                columns = (np.full(run.size, doc.as_py()), at[begin], lone[run], shared.view(np.int64))
+                yield pa.record_batch([*map(pa.array, columns), buckets], ["doc", "at", "lone", "core", "buckets"])
+
+    schema = "doc long, at long, lone boolean, core long, buckets array<long>"
+    return texts.select("doc", "text").join(wanted, "doc").mapInArrow(spell, schema)
+
+
+def repeated_positions(texts: DataFrame, length: int, prefix: int, group: int = 32) -> DataFrame:
     """Runs (doc, first, last) of positions whose next ``length`` bytes also start elsewhere.
 
     ``texts`` has doc and text (binary).  Buckets are 64-bit identifiers of their strings.
     """
-    stretches = _all_stretches(texts, length, prefix).checkpoint()
+    stretches = stored(_all_stretches(texts, length, prefix), "stretches")
     shared = (
         stretches.groupBy("prefix")
         .agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("mixed")).where("n > 1")
     )
-    close = stretches.join(shared.select("prefix", "mixed"), "prefix").checkpoint()
+    close = stored(stretches.join(shared.select("prefix", "mixed"), "prefix").drop("prefix"), "stretches")
     kinds = close.groupBy("whole").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "first")).alias("one")
     )
     sorted_out = close.join(kinds, "whole").withColumn("lone", F.col("n") == 1)
     same = sorted_out.where("NOT lone").select("doc", "first", "last")
-    open_ones = sorted_out.where("mixed AND one.doc = doc AND one.first = first").select("doc", "first", "last", "lone")
-    singles = _single_positions(texts, open_ones, length, prefix).checkpoint()
+    open_ones = sorted_out.where("mixed AND one.doc = doc AND one.first = first").select("doc", "first", "last", "ahead", "lone")
+    groups = stored(_groups(texts, open_ones, length, prefix, min(group, length - prefix + 1)), "positions")
+    cores = groups.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    singles = groups.join(cores, "core", "left_semi").select("doc", "at", "lone", F.posexplode("buckets").alias("i", "bucket"))
     again = singles.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     found = singles.where("lone").join(again, "bucket", "left_semi")
-    return same.unionByName(found.select("doc", F.col("at").alias("first"), F.col("at").alias("last")))
+    return same.unionByName(found.select("doc", (F.col("at") + F.col("i")).alias("first"), (F.col("at") + F.col("i")).alias("last")))
 
 
 def removed_runs(text: bytes, first: np.ndarray, last: np.ndarray, length: int) -> tuple[int, int, str]:
