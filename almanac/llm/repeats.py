@@ -167,7 +167,8 @@ def remove_repeats(documents: DataFrame, length: int = 400, prefix: int = 64) ->
     repeated rows repeat each other's text.  ``prefix`` is a power of two below ``length``.
     """
     texts = _texts(documents)
-    runs = repeated_positions(texts, length, prefix).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    found = repeated_positions(texts, length, prefix).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    runs = stored(found, "repeated")
     kinds = [pa.int64()] * 3 + [pa.string()]
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
 
