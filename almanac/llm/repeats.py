@@ -89,64 +89,83 @@ def _all_stretches(texts: DataFrame, length: int, prefix: int) -> DataFrame:
                 columns = (np.full(found.first.size, doc), found.first, found.last, found.ahead, found.prefix.view(np.int64), found.whole.view(np.int64))
                 for part, column in zip(parts, columns, strict=True):
                     part.append(column)
-            yield pa.record_batch([pa.array(np.concatenate(p)) for p in parts], names)
+            kinds = [pa.int64()] + [pa.int32()] * 3 + [pa.int64()] * 2
+            yield pa.record_batch([pa.array(np.concatenate(p)).cast(k) for p, k in zip(parts, kinds, strict=True)], names)
 
-    return texts.where(F.length("text") >= length).select("doc", "text").mapInArrow(cut, ", ".join(f"{n} long" for n in names))
+    schema = "doc long, first int, last int, ahead int, prefix long, whole long"
+    return texts.where(F.length("text") >= length).select("doc", "text").mapInArrow(cut, schema)
 
 
-def _groups(texts: DataFrame, stretches: DataFrame, length: int, prefix: int, group: int) -> DataFrame:
+def _groups(texts: DataFrame, stretches: DataFrame, length: int, group: int) -> DataFrame:
     """Neighbouring positions of the given stretches, up to ``group`` in a row.
 
     Groups are counted from the selected prefix, so positions with equal strings fall into groups
-    with an equal core: the string that every full group's strings contain.  Returns doc, at (the
-    first position), lone, core, and buckets (the full-depth bucket of each position).
+    with an equal core: the string that all strings of a full group contain.  left and right are
+    the bytes that the group's strings have before and after the core.
     """
     wanted = stretches.groupBy("doc").agg(F.collect_list(F.struct("first", "last", "ahead", "lone")).alias("runs"))
-    core = length - group + 1
+    size, names = length - group + 1, ["doc", "first", "last", "lone", "core", "left", "right"]
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, runs in zip(*(batch.column(i) for i in range(3)), strict=True):
-                inner, full = bucket_ids(np.frombuffer(text.as_py(), dtype=np.uint8), core, length)
-                first, last, ahead, lone = (runs.values.field(i).to_numpy(zero_copy_only=False) for i in range(4))
-                sizes = last - first + 1
-                run, starts = np.repeat(np.arange(first.size), sizes), np.cumsum(sizes) - sizes
-                at = np.arange(run.size) - starts[run] + first[run]
-                number = (first[run] + ahead[run] - at) // group  # of the group, ahead of the prefix
-                begin = np.flatnonzero(np.append(True, (number[1:] != number[:-1]) | (run[1:] != run[:-1])))
-                run, number = run[begin], number[begin]
-                shared = pair(inner[first[run] + ahead[run] - number * group], number.astype(np.uint64))
-                buckets = pa.ListArray.from_arrays(pa.array(np.append(begin, at.size), pa.int32()), pa.array(full[at].view(np.int64)))
-                columns = (np.full(run.size, doc.as_py()), at[begin], lone[run], shared.view(np.int64))
-                yield pa.record_batch([*map(pa.array, columns), buckets], ["doc", "at", "lone", "core", "buckets"])
-
-    schema = "doc long, at long, lone boolean, core long, buckets array<long>"
-    return texts.select("doc", "text").join(wanted, "doc").mapInArrow(spell, schema)
+                text = text.as_py()
+                (inner,) = bucket_ids(np.frombuffer(text, dtype=np.uint8), size)
+                begin, end, ahead, lone = (runs.values.field(i).to_numpy(zero_copy_only=False) for i in range(4))
+                at = begin.astype(np.int64) + ahead  # of the selected prefix
+                least, most = (at - end) // group, (at - begin) // group
+                run = np.repeat(np.arange(at.size), most - least + 1)
+                number = np.arange(run.size) - np.repeat(np.cumsum(most - least + 1) - most - 1, most - least + 1)
+                core = at[run] - number * group
+                first, last = np.maximum(core - group + 1, begin[run]), np.minimum(core, end[run])
+                spans = [x.tolist() for x in (first, core, core + size, last + length)]
+                left = [text[i:j] for i, j in zip(spans[0], spans[1], strict=True)]
+                right = [text[i:j] for i, j in zip(spans[2], spans[3], strict=True)]
+                ids = pair(inner[core], number.astype(np.uint64)).view(np.int64)
+                columns = [np.full(run.size, doc.as_py()), first.astype(np.int32), last.astype(np.int32), lone[run], ids]
+                yield pa.record_batch([*map(pa.array, columns), pa.array(left, pa.binary()), pa.array(right, pa.binary())], names)
+
+    schema = "doc long, first int, last int, lone boolean, core long, left binary, right binary"
+    found = texts.select("doc", "text").join(wanted, "doc").mapInArrow(spell, schema)
+    return found.withColumn("whole", F.xxhash64("core", "left", "right"))
+
+
+def _refine(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Sort out ranges of positions that share a bucket ``key`` with others.
+
+    Returns the ranges (doc, first, last) that occur again as a whole, and one of each kind of
+    range in the buckets that hold several kinds, for closer comparison.  Those with lone set are
+    the only one of their kind; the others are compared for the sake of these.
+    """
+    shared = (
+        rows.groupBy(key).agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("mixed"))
+        .where("n > 1").select(key, "mixed")
+    )
+    close = stored(rows.join(shared, key), "ranges")
+    kinds = close.groupBy("whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "first")).alias("one"))
+    sorted_out = close.join(kinds, "whole")
+    same = sorted_out.where("lone AND copies > 1").select("doc", "first", "last")
+    others = sorted_out.where("mixed AND one.doc = doc AND one.first = first")
+    return same, others.withColumn("lone", F.expr("lone AND copies = 1")).drop("whole", "mixed", "copies", "one")
 
 
 def repeated_positions(texts: DataFrame, length: int, prefix: int, group: int = 32) -> DataFrame:
-    """Runs (doc, first, last) of positions whose next ``length`` bytes also start elsewhere.
+    """Ranges (doc, first, last) of positions whose next ``length`` bytes also start elsewhere.
 
     ``texts`` has doc and text (binary).  Buckets are 64-bit identifiers of their strings.
     """
-    stretches = stored(_all_stretches(texts, length, prefix), "stretches")
-    shared = (
-        stretches.groupBy("prefix")
-        .agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("mixed")).where("n > 1")
-    )
-    close = stored(stretches.join(shared.select("prefix", "mixed"), "prefix").drop("prefix"), "stretches")
-    kinds = close.groupBy("whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc", "first")).alias("one")
+    group = min(group, length - prefix + 1)
+    stretches = stored(_all_stretches(texts, length, prefix), "stretches").withColumn("lone", F.lit(True))
+    same, others = _refine(stretches, "prefix")
+    same_groups, others = _refine(stored(_groups(texts, others, length, group), "groups"), "core")
+    width = F.expr(f"i + {group - 1} - length(left)")  # of the part of right in the string at first + i
+    singles = others.withColumn("i", F.explode(F.expr("sequence(0, last - first)"))).select(
+        "doc", (F.col("first") + F.col("i")).alias("first"), "lone",
+        F.xxhash64("core", F.expr("substring(left, i + 1)"), F.substring("right", F.lit(1), width)).alias("bucket"),
     )
-    sorted_out = close.join(kinds, "whole").withColumn("lone", F.col("n") == 1)
-    same = sorted_out.where("NOT lone").select("doc", "first", "last")
-    open_ones = sorted_out.where("mixed AND one.doc = doc AND one.first = first").select("doc", "first", "last", "ahead", "lone")
-    groups = stored(_groups(texts, open_ones, length, prefix, min(group, length - prefix + 1)), "positions")
-    cores = groups.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    singles = groups.join(cores, "core", "left_semi").select("doc", "at", "lone", F.posexplode("buckets").alias("i", "bucket"))
     again = singles.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    found = singles.where("lone").join(again, "bucket", "left_semi")
-    return same.unionByName(found.select("doc", (F.col("at") + F.col("i")).alias("first"), (F.col("at") + F.col("i")).alias("last")))
+    found = singles.where("lone").join(again, "bucket", "left_semi").select("doc", "first", F.col("first").alias("last"))
+    return same.unionByName(same_groups).unionByName(found)
 
 
 def removed_runs(text: bytes, first: np.ndarray, last: np.ndarray, length: int) -> tuple[int, int, str]:
