@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from almanac.llm.components import connected_components
 from almanac.llm.hashing import word_spans
 
-SEGMENTS, SEGMENT_BITS = 16, 4
-_EVERY_2ND, _PAIRS = 0x5555555555555555, 0x3333333333333333
+_FIRST = np.uint64(0x5555555555555555)
 
 
 def fingerprint(text: bytes | None, words_per_shingle: int = 3, seed: int = 42) -> int:
@@ -60,23 +59,28 @@ def _signed(x: int) -> Column:
     return F.lit(x - (1 << 64) if x >> 63 else x).cast("long")
 
 
-def segment_counts(code: Column) -> Column:
-    """Set bits of each 4-bit segment, packed into a number with one hexadecimal digit for each."""
-    odd, even = F.lit(_EVERY_2ND), F.shiftrightunsigned(code, 1)
-    twos = code.bitwiseXOR(even).bitwiseAND(odd).bitwiseOR(
-        F.shiftleft(code.bitwiseAND(even).bitwiseAND(odd), 1)
-    )
-    return twos.bitwiseAND(F.lit(_PAIRS)) + F.shiftrightunsigned(twos, 2).bitwiseAND(F.lit(_PAIRS))
+def segment_counts(codes: np.ndarray) -> np.ndarray:
+    """Set bits of each 2-bit segment (0, 1 or 2), in the place of the segment."""
+    odd, even = codes & _FIRST, (codes >> np.uint64(1)) & _FIRST
+    return (odd ^ even) | ((odd & even) << np.uint64(1))
+
+
+def grid_points(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The embedding of each code and all grid points at Manhattan distance 1, with their codes."""
+    flips = np.append(np.uint64(0), np.uint64(1) << np.arange(64, dtype=np.uint64))
+    points = segment_counts(codes[:, None] ^ flips)
+    wanted = np.ones(points.shape, dtype=bool)
+    wanted[:, 2::2] = points[:, 2::2] != points[:, 1::2]  # both bits of a segment may lead to one point
+    return np.repeat(codes, wanted.sum(axis=1)), points[wanted]
 
 
-def _cells(counts: Column) -> Column:
-    """The grid point of an embedding and all points at Manhattan distance 1."""
-    around = [counts]
-    for i in range(SEGMENTS):
-        digit = F.shiftrightunsigned(counts, SEGMENT_BITS * i).bitwiseAND(F.lit(15))
-        step = F.lit(1 << SEGMENT_BITS * i)
-        around += [F.when(digit < SEGMENT_BITS, counts + step), F.when(digit > 0, counts - step)]
-    return F.explode(F.array_compact(F.array(*around)))
+def _on_grid(codes: DataFrame) -> DataFrame:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = grid_points(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))
+            yield pa.record_batch([pa.array(x.view(np.int64)) for x in pairs], ["code", "cell"])
+
+    return codes.select("code").mapInArrow(place, "code long, cell long")
 
 
 def near_links(codes: DataFrame, max_bits: int = 2) -> DataFrame:
@@ -90,7 +94,7 @@ def near_links(codes: DataFrame, max_bits: int = 2) -> DataFrame:
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
-    grid = codes.select("code", _cells(segment_counts(F.col("code"))).alias("cell"))
+    grid = _on_grid(codes)
     shared = grid.groupBy("cell").agg(F.min("code").alias("lo"), F.max("code").alias("hi")).where("lo < hi")
     close = grid.join(shared.select("cell"), "cell", "left_semi").select("code").distinct()
     flips = [F.col("code")] + [F.col("code").bitwiseXOR(_signed(1 << i)) for i in range(64)]
