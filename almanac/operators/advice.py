@@ -109,30 +109,30 @@ DEFAULTS = Thresholds()
 def traffic_rules(t: Thresholds = DEFAULTS) -> list[DateRule]:
     return [
         DateRule("traffic_risk", lambda: _prob() >= t.traffic_probability, 3,
-                 "High traffic risk on %s (%d days)"),
+                 "Rain likely on the roads: %s; %d in all"),
         DateRule("best_commute", lambda: (_prob() < t.commute_probability) & (_tmax() < t.commute_max), 3,
-                 "Best commute days: %s (%d days)"),
+                 "Dry and not too hot for driving to work: %s; %d in all"),
         DateRule("wet_roads", lambda: _total() > t.wet_total, 3,
-                 "Wet roads, allow extra time: %s (%d days)"),
+                 "Measurable rain, longer braking distance: %s; %d in all"),
         DateRule("heat_advisory", lambda: _tmax() > t.heat_max, 0,
-                 "Heat advisory: %d days, check tire pressure", dated=False),
+                 "%d hot afternoons ahead for cars and drivers", dated=False),
     ]
 
 
 def frost_rule(t: Thresholds = DEFAULTS) -> DateRule:
     return DateRule("frost_risk", lambda: _tmin() < t.frost_min, None,
-                    "Frost risk, protect crops: %s (%d days)")
+                    "Nights below freezing: %s; %d in all")
 
 
 def planting_rule(t: Thresholds = DEFAULTS) -> DateRule:
     between = (_tmax() >= t.planting_low) & (_tmax() <= t.planting_high)
     return DateRule("planting_window", lambda: between & (_prob() < t.planting_probability), 4,
-                    "Planting window: %s (%d days)")
+                    "Mild and mostly dry, fit for sowing: %s; %d in all")
 
 
 def avoid_rule(t: Thresholds = DEFAULTS) -> DateRule:
     return DateRule("avoid_outdoor", lambda: outdoor_score(t.outdoor) < t.outdoor.avoid_below, 2,
-                    "Avoid outdoor visits: %s (%d days)")
+                    "Low outdoor score, plan something indoors: %s; %d in all")
 
 
 def _best_count_rule(t: Thresholds = DEFAULTS) -> DateRule:
@@ -238,7 +238,7 @@ def frost_risk(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> Dat
         F.when(none, "no_frost").otherwise(F.col("insight")).alias("insight"),
         "dates",
         F.when(none, 0.0).otherwise(F.col("amount")).alias("amount"),
-        F.when(none, F.lit("No frost risk detected")).otherwise(F.col("message")).alias("message"),
+        F.when(none, F.lit("All nights stay at or above freezing")).otherwise(F.col("message")).alias("message"),
     )
 
 
@@ -256,8 +256,8 @@ def _rainfall_rows(facts: DataFrame, t: Thresholds, keys) -> DataFrame:
         F.when(good, "good_rainfall").otherwise("irrigate").alias("insight"),
         F.lit(None).cast("string").alias("dates"),
         total.alias("amount"),
-        F.when(good, F.format_string("Good rainfall: %.2f inches in total", total))
-        .otherwise(F.format_string("Low rainfall, irrigate: %.2f inches in total", total))
+        F.when(good, F.format_string("Rain supplies %.2f inches over the period", total))
+        .otherwise(F.format_string("Only %.2f inches of rain over the period; fields need water", total))
         .alias("message"),
     )
 
@@ -313,12 +313,12 @@ def _best_rows(df: DataFrame, t: Thresholds, keys, counts: DataFrame | None = No
     labels = date_list(F.transform("_top", lambda s: s.getField(DATE)))
     rows = F.array(
         F.struct(F.lit(1).alias("position"), F.lit(_BEST_INSIGHTS[0]).alias("insight"), labels.alias("dates"),
-                 F.format_string("Best days downtown: %s (%d days score 80+)", labels, F.col("amount").cast("long")).alias("message")),
+                 F.format_string("City walks suit %s; %d days reach the top scores", labels, F.col("amount").cast("long")).alias("message")),
         F.struct(F.lit(2).alias("position"), F.lit(_BEST_INSIGHTS[1]).alias("insight"), labels.alias("dates"),
-                 F.format_string("Parks and landmarks: %s", labels).alias("message")),
+                 F.format_string("Open-air sights suit %s", labels).alias("message")),
         F.struct(F.lit(3).alias("position"), F.lit(_BEST_INSIGHTS[2]).alias("insight"),
                  F.lit(None).cast("string").alias("dates"),
-                 F.lit("Low weather delays at airports on the best days").alias("message")),
+                 F.lit("Flights should run to schedule on the top-scoring days").alias("message")),
     )
     return joined.select(*keys, "amount", F.inline(rows)).select(
         *keys, "position", "insight", "dates", "amount", "message"
@@ -354,7 +354,7 @@ def _agriculture_rows(matches: DataFrame, facts: DataFrame, t: Thresholds, keys)
         F.when(none, "no_frost").otherwise(F.col("insight")).alias("insight"),
         "dates",
         F.when(none, 0.0).otherwise(F.col("amount")).alias("amount"),
-        F.when(none, F.lit("No frost risk detected")).otherwise(F.col("message")).alias("message"),
+        F.when(none, F.lit("All nights stay at or above freezing")).otherwise(F.col("message")).alias("message"),
     )
     rain_rows = _rainfall_rows(facts, t, keys).select(*keys, F.lit(2).alias("position"), *ADVICE_COLUMNS)
     planting = matches.where(F.col("insight") == "planting_window").select(
@@ -374,7 +374,7 @@ def _tourism_rows(df: DataFrame, matches: DataFrame, t: Thresholds, keys) -> Dat
         F.lit("good_streak").alias("insight"),
         F.lit(None).cast("string").alias("dates"),
         F.col("streak").cast("double").alias("amount"),
-        F.format_string("Longest good-weather streak: %d days", F.col("streak")).alias("message"),
+        F.format_string("%d pleasant days in a row at most", F.col("streak")).alias("message"),
     )
     cols = [*keys, "_order", *ADVICE_COLUMNS]
     union = best.select(*cols).unionByName(avoid.select(*cols)).unionByName(streak.select(*cols))

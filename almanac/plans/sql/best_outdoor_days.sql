@@ -14,8 +14,8 @@ d AS (SELECT location_id, array_to_string(list_transform(list(forecast_date ORDE
       FROM r WHERE rank <= 3 GROUP BY location_id),
 c AS (SELECT location_id, count(*) AS n FROM s WHERE score >= 80 GROUP BY location_id)
 SELECT location_id, 1 AS position, 'sightseeing_downtown' AS insight, dates, CAST(n AS DOUBLE) AS amount,
-  printf('Best days downtown: %s (%d days score 80+)', dates, n) AS message FROM d JOIN c USING (location_id)
+  printf('City walks suit %s; %d days reach the top scores', dates, n) AS message FROM d JOIN c USING (location_id)
 UNION ALL
-SELECT location_id, 2, 'sightseeing_park', dates, CAST(n AS DOUBLE), printf('Parks and landmarks: %s', dates) FROM d JOIN c USING (location_id)
+SELECT location_id, 2, 'sightseeing_park', dates, CAST(n AS DOUBLE), printf('Open-air sights suit %s', dates) FROM d JOIN c USING (location_id)
 UNION ALL
-SELECT location_id, 3, 'airport_delays', CAST(NULL AS VARCHAR), CAST(n AS DOUBLE), 'Low weather delays at airports on the best days' FROM d JOIN c USING (location_id)
+SELECT location_id, 3, 'airport_delays', CAST(NULL AS VARCHAR), CAST(n AS DOUBLE), 'Flights should run to schedule on the top-scoring days' FROM d JOIN c USING (location_id)
