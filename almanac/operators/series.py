@@ -25,10 +25,8 @@ from almanac.functions.dates import date_label
 from almanac.functions.numeric import nan_to_null
 from almanac.schema import CATEGORY, CLEAN_COLUMNS, DATE, DOUBLE_COLUMNS, LOCATION
 
-# Copies of one distinct row re-expanded by a single task; larger groups are split.
-EXPAND_CHUNK = 1 << 16
-# Largest bounded slice served by a per-partition group limit (Spark's default threshold).
-GROUP_LIMIT_MAX = 1000
+# Positions made from one array when copies of a row are expanded again.
+EXPAND_CHUNK = 1 << 12
 
 
 def _c(name: str) -> Column:
@@ -80,28 +78,15 @@ def distinct_runs(df: DataFrame, keys=(LOCATION,), columns=CLEAN_COLUMNS) -> Dat
 
 
 def _expand(runs: DataFrame, lo: Column, hi: Column, columns) -> DataFrame:
-    """One row per position lo..hi of each distinct row; big ranges are split across tasks."""
+    """One row per position lo..hi of each distinct row.
+
+    Positions are made in chunks, so that no row ever holds a long array.
+    """
     spans = runs.select(*columns, lo.alias("_lo"), hi.alias("_hi")).where(F.col("_lo") <= F.col("_hi"))
-    size = F.col("_hi") - F.col("_lo") + 1
-    small = spans.where(size <= EXPAND_CHUNK).select(
-        *columns, F.explode(F.sequence("_lo", "_hi")).alias("position")
-    )
-    big = (
-        spans.where(size > EXPAND_CHUNK)
-        .select(
-            *columns,
-            "_hi",
-            F.explode(F.sequence(F.col("_lo"), F.col("_hi"), F.lit(EXPAND_CHUNK).cast("long"))).alias("_from"),
-        )
-        .repartition("_from")
-        .select(
-            *columns,
-            F.explode(
-                F.sequence(F.col("_from"), F.least(F.col("_hi"), F.col("_from") + EXPAND_CHUNK - 1))
-            ).alias("position"),
-        )
-    )
-    out = small.unionByName(big)
+    chunk = F.lit(EXPAND_CHUNK).cast("long")
+    chunks = spans.select(*columns, "_hi", F.explode(F.sequence("_lo", "_hi", chunk)).alias("_from"))
+    last = F.least(F.col("_hi"), F.col("_from") + EXPAND_CHUNK - 1)
+    out = chunks.select(*columns, F.explode(F.sequence("_from", last)).alias("position"))
     return out.withColumn("position", F.col("position").cast("int"))
 
 
@@ -117,7 +102,7 @@ def slice_by_position(
 ) -> DataFrame:
     """Rows whose zero-based series position lies in start..end (both included; end=None: last)."""
     columns = list(df.columns)
-    if end is not None and end + 1 <= GROUP_LIMIT_MAX:
+    if end is not None:
         rn = F.row_number().over(_window(keys))
         limited = df.withColumn("_rn", rn).where(F.col("_rn") <= end + 1)
         return limited.where(F.col("_rn") >= start + 1).select(
@@ -126,8 +111,7 @@ def slice_by_position(
     runs = distinct_runs(df, keys, columns)
     lo = F.greatest(F.col("start"), F.lit(start))
     last = F.col("start") + F.col("copies") - 1
-    hi = last if end is None else F.least(last, F.lit(end))
-    return _expand(runs, lo, hi, columns)
+    return _expand(runs, lo, last, columns)
 
 
 def filter_category(df: DataFrame, category: str = "All") -> DataFrame:
