@@ -1,5 +1,6 @@
 """Command line: run the daily job, the streams or one report on a Spark cluster.
 
+    python -m almanac fetch --locations T --landing L --batch N
     python -m almanac etl --payloads P --store S --report R --rejected Q
     python -m almanac stream --landing L --store S --checkpoint C
     python -m almanac quarantine --landing L --quarantine Q --checkpoint C
@@ -18,7 +19,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from almanac.plans import cleaning, loading, payloads, reports
+from almanac.schema import TABLE_SCHEMAS
 from almanac.session import apply_cluster_settings
+from almanac.sources.fetch import land_forecasts
 from almanac.streaming import incremental, quarantine
 
 REPORT_MODULES = (reports, cleaning, payloads)
@@ -37,6 +40,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--cluster-settings", action="store_true", help="apply the recommended settings")
     sub = parser.add_subparsers(dest="command", required=True)
 
+    get = sub.add_parser("fetch", help="fetch a forecast for every active place into the landing folder")
+    get.add_argument("--locations", required=True)
+    get.add_argument("--landing", required=True)
+    get.add_argument("--batch", required=True, type=int, help="number of this fetch run")
+
     etl = sub.add_parser("etl", help="validate, clean and load landed payloads, then check the table")
     etl.add_argument("--payloads", required=True)
     etl.add_argument("--store", required=True)
@@ -66,7 +74,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.cluster_settings:
         apply_cluster_settings(spark)
 
-    if args.command == "etl":
+    if args.command == "fetch":
+        locations = spark.read.schema(TABLE_SCHEMAS["locations"]).parquet(args.locations)
+        land_forecasts(locations, args.batch, args.landing)
+    elif args.command == "etl":
         summary = loading.etl_run(spark, args.payloads, args.store, args.report, args.rejected, args.strict)
         summary.show(truncate=False)
     elif args.command == "stream":

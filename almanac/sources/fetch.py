@@ -67,9 +67,14 @@ def fetch_forecasts(
     batch_id: int,
     request: Request = Request(),
     transport: Transport = http_transport,
-    parallelism: int = 8,
+    places_per_task: int = 100,
 ) -> DataFrame:
-    """One payload row per location row: the response status and body, or the error."""
+    """One payload row per location row: the response status and body, or the error.
+
+    Each task calls the service for about ``places_per_task`` places, so a repeated task repeats
+    no more calls than that.
+    """
+    tasks = max(1, -(-locations.count() // places_per_task))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -84,7 +89,7 @@ def fetch_forecasts(
     schema = f"{LOCATION} long, status int, body string, error string, fetched_at timestamp"
     fetched = (
         locations.select(LOCATION, "latitude", "longitude")
-        .repartition(max(1, parallelism))
+        .repartition(tasks)
         .mapInPandas(fetch, schema)
     )
     payload_id = F.xxhash64(F.col(LOCATION), F.lit(batch_id), F.col("fetched_at"))
@@ -99,4 +104,12 @@ def fetch_forecasts(
     ).select(*[f.name for f in PAYLOAD_SCHEMA.fields])
 
 
-__all__ = ["FORECAST_URL", "Request", "fetch_forecasts", "http_transport", "request_url"]
+def land_forecasts(
+    locations: DataFrame, batch_id: int, landing: str, request: Request = Request(), transport: Transport = http_transport
+) -> None:
+    """Fetch every active place once and add the payload rows to the landing folder."""
+    active = locations.where(F.coalesce("active", F.lit(True)))
+    fetch_forecasts(active, batch_id, request, transport).write.mode("append").parquet(landing)
+
+
+__all__ = ["land_forecasts", "FORECAST_URL", "Request", "fetch_forecasts", "http_transport", "request_url"]

@@ -22,7 +22,7 @@ def fake_transport(url: str, timeout: float):
 def test_one_payload_per_location(spark):
     locations = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.0, 5.0), (3, 41.9, -87.6)],
                                       "location_id long, latitude double, longitude double")
-    landed = fetch_forecasts(locations, batch_id=7, transport=fake_transport, parallelism=2)
+    landed = fetch_forecasts(locations, batch_id=7, transport=fake_transport, places_per_task=2)
     assert [(f.name, f.dataType) for f in landed.schema] == [(f.name, f.dataType) for f in PAYLOAD_SCHEMA]
     checked = {r.location_id: r.reason for r in check_payloads(landed).collect()}
     assert checked == {1: "no_response", 2: "http_error", 3: None}
@@ -33,3 +33,16 @@ def test_request_asks_for_four_daily_variables():
     for part in ("temperature_unit=fahrenheit", "precipitation_unit=inch", "past_days=14", "forecast_days=14",
                  "timezone=auto", "precipitation_probability_max"):
         assert part in url
+
+
+def test_landing_adds_each_active_place_once(spark):
+    from almanac.session import scratch_path
+    from almanac.sources.fetch import land_forecasts
+
+    locations = spark.createDataFrame([(1, 41.9, -87.6, True), (2, 41.9, -87.6, False), (3, 41.9, -87.6, None)],
+                                      "location_id long, latitude double, longitude double, active boolean")
+    landing = scratch_path(spark, "landing")
+    for run in (1, 2):
+        land_forecasts(locations, run, landing, transport=fake_transport)
+    landed = spark.read.parquet(landing).select("location_id", "batch_id").collect()
+    assert sorted(map(tuple, landed)) == [(1, 1), (1, 2), (3, 1), (3, 2)]
