@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almanac.operators import cleaning, loads, metrics
+from almanac.operators.cleaning import parse_iso_date
+from almanac.schema import DATE, LOCATION
 from almanac.sources.tables import read_table
 
 FETCH_CARRY = ("batch_id", "fetched_at")
@@ -39,6 +42,20 @@ def clean_batch(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.clean_weather(raw(spark, tables), keep=FETCH_CARRY)
 
 
+def batch_to_load(spark: SparkSession, tables: str, existing: DataFrame) -> DataFrame:
+    """The cleaned fetches from which a load takes rows, given the stored keys ``existing``.
+
+    Which fetch is first with an unseen date follows from the raw keys alone, so only those
+    fetches are cleaned, each whole, as its medians need all of its days.
+    """
+    fetch = F.struct("fetched_at", "batch_id").alias("_fetch")
+    readings = raw(spark, tables)
+    keys = readings.select(LOCATION, parse_iso_date(F.col("time")).alias(DATE), "fetched_at", "batch_id")
+    chosen = loads.rows_to_append(keys, existing).select(LOCATION, fetch).distinct()
+    wanted = readings.select("*", fetch).join(chosen, [LOCATION, "_fetch"], "left_semi").select(*readings.columns)
+    return cleaning.clean_weather(wanted, keep=FETCH_CARRY)
+
+
 def remaining_nulls(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.remaining_nulls(clean_weather(spark, tables))
 

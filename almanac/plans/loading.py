@@ -5,8 +5,10 @@ Each job takes the landed tables' folder and the path of the stored table it wri
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import time
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +16,11 @@ from pyspark.sql import functions as F
 
 from almanac.operators import payloads as payload_ops
 from almanac.operators import quality
-from almanac.plans.cleaning import clean_batch
+from almanac.plans.cleaning import batch_to_load, clean_batch, raw
 from almanac.schema import CLEAN_COLUMNS, LOCATION
 from almanac.session import scratch_path
 from almanac.sources import store
-from almanac.sources.tables import read_payloads, read_table, scan_table
+from almanac.sources.tables import read_payloads, scan_table, stored_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -36,49 +38,51 @@ def initial_load(spark: SparkSession, tables: str, store_path: str | None = None
     return store.initial_load(spark, clean_batch(spark, tables).select(*CLEAN_COLUMNS), store_path)
 
 
+def _load(spark: SparkSession, tables: str, store_path: str) -> store.LoadResult:
+    return store.incremental_load(spark, batch_to_load(spark, tables, store.stored_keys(spark, store_path)), store_path)
+
+
 def incremental_load(spark: SparkSession, tables: str, store_path: str) -> DataFrame:
     """Append the cleaned raw readings' unseen location-dates; returns the appended rows."""
-    result = store.incremental_load(spark, clean_batch(spark, tables), store_path)
-    return result.appended.select(*CLEAN_COLUMNS)
+    return _load(spark, tables, store_path).appended.select(*CLEAN_COLUMNS)
 
 
-def replay_daily_loads(spark: SparkSession, tables: str, store_path: str) -> DataFrame:
-    """Apply every landed raw fetch in landing order; one row per appended row with its batch.
+def replay_by_landing_day(spark: SparkSession, batch: DataFrame, store_path: str) -> list[store.LoadResult]:
+    """Load a cleaned batch one landing day at a time, oldest first, as daily re-runs would.
 
-    Applying fetches one by one, each appending its unseen dates before the next is judged,
-    inserts for every (location, date) the rows of the first fetch carrying it.  Fetches of
-    different places never interact, so that is exactly the earliest-fetch rule applied to all
-    fetches at once, which is how this job runs it: one load instead of one job per fetch.
+    Each day's rows are committed before the next day is judged.  The list of days, one entry for
+    each, drives the loop.
     """
-    result = store.incremental_load(spark, clean_batch(spark, tables), store_path)
-    return result.appended.select(*CLEAN_COLUMNS, "batch_id")
+    day = F.to_date("fetched_at").alias("day")
+    days = [r.day for r in batch.select(day).distinct().orderBy("day").collect()]
+    results = []
+    for first in days:
+        landed = F.col("fetched_at")  # compared as it is stored, so that files without the day are skipped
+        within = landed.isNull() if first is None else (landed >= F.lit(first)) & (landed < F.lit(first + dt.timedelta(1)))
+        results.append(store.incremental_load(spark, batch.where(within), store_path, recount=False))
+    return results
 
 
-def replay_by_landing_day(spark: SparkSession, batch: DataFrame, store_path: str) -> list[int]:
-    """Replay a cleaned batch one landing day at a time, oldest first; returns rows per day.
+def replay_daily_loads(spark: SparkSession, tables: str, store_path: str) -> DataFrame:
+    """Apply every landed raw fetch day by day; one row per appended row with its batch.
 
-    Each day's append is committed before the next day is judged, as daily re-runs would do;
-    use it to resume a replay part-way.  The final table equals one set-based load of the whole
-    batch, because a date's first carrier always lands on the earliest day that carries it.
-    The day list is one row per landing day, collected to drive the loop.
+    Within a day the earliest fetch of each location and date wins, which is what applying the
+    day's fetches one after another gives.
     """
-    day = F.to_date("fetched_at")
-    days = [r[0] for r in batch.select(day.alias("d")).distinct().orderBy("d").collect()]
-    inserted = []
-    for d in days:
-        result = store.incremental_load(spark, batch.where(day == F.lit(d)), store_path, recount=False)
-        inserted.append(result.inserted)
-    return inserted
+    results = replay_by_landing_day(spark, clean_batch(spark, tables), store_path)
+    appended = [r.appended.select(*CLEAN_COLUMNS, "batch_id") for r in results if r.inserted]
+    if not appended:
+        return clean_batch(spark, tables).select(*CLEAN_COLUMNS, "batch_id").limit(0)
+    return reduce(DataFrame.unionByName, appended)
 
 
 def load_audit(spark: SparkSession, tables: str, store_path: str) -> DataFrame:
     """Per location in the batch: rows found, inserted, skipped, stored before and after."""
-    batch = clean_batch(spark, tables)
     before = scan_table(spark, store_path, keys_only=True).groupBy(LOCATION).agg(
         F.count(F.lit(1)).alias("existing")
     ).checkpoint(eager=True)
-    result = store.incremental_load(spark, batch, store_path)
-    found = batch.groupBy(LOCATION).agg(F.count(F.lit(1)).alias("found"))
+    result = _load(spark, tables, store_path)
+    found = raw(spark, tables).groupBy(LOCATION).agg(F.count(F.lit(1)).alias("found"))
     inserted = result.appended.groupBy(LOCATION).agg(F.count(F.lit(1)).alias("inserted"))
     joined = found.join(inserted, LOCATION, "left").join(before, LOCATION, "left")
     ins = F.coalesce(F.col("inserted"), F.lit(0)).cast("long")
@@ -95,8 +99,8 @@ def load_audit(spark: SparkSession, tables: str, store_path: str) -> DataFrame:
 
 def load_and_validate(spark: SparkSession, tables: str, store_path: str, report_path: str) -> DataFrame:
     """Load the raw fetches (first fetch wins), then write and return the six checks."""
-    store.incremental_load(spark, clean_batch(spark, tables), store_path)
-    report = quality.validation_report(scan_table(spark, store_path))
+    _load(spark, tables, store_path)
+    report = quality.validation_report(stored_table(spark, store_path))
     report.write.mode("overwrite").parquet(report_path)
     return spark.read.parquet(report_path).select(
         LOCATION, "check_no", "check", "passed", "observed", "detail"
@@ -129,14 +133,14 @@ def etl_run(
         rejected = parsed.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
         if store.store_exists(spark, rejected_path):
             # Record each rejected payload once, however often the run is repeated.
-            seen = spark.read.parquet(rejected_path).select("payload_id")
+            seen = spark.read.schema("payload_id long").parquet(rejected_path)
             rejected = rejected.join(seen, "payload_id", "left_anti").checkpoint(eager=True)
         rejected.write.mode("append").parquet(rejected_path)
         batch = payload_ops.clean_payload_days(parsed, carry=("payload_id", "fetched_at"))
         result = store.incremental_load(spark, batch, store_path, order=("fetched_at", "payload_id"))
     finally:
         parsed.unpersist()
-    report = quality.validation_report(scan_table(spark, store_path))
+    report = quality.validation_report(stored_table(spark, store_path))
     report.write.mode("overwrite").parquet(report_path)
     failed = spark.read.parquet(report_path).where(~F.col("passed")).select("check_no").distinct().count()
     if failed:
@@ -158,7 +162,7 @@ def etl_run(
 
 def copy_stored_table(spark: SparkSession, tables: str, store_path: str) -> DataFrame:
     """Create a store at ``store_path`` holding the landed stored table's rows."""
-    return store.initial_load(spark, read_table(spark, tables, "weather_data"), store_path)
+    return store.initial_load(spark, stored_table(spark, table_path(tables, "weather_data")), store_path)
 
 
 __all__ = [

@@ -14,6 +14,7 @@ from almanac.sources.tables import (
     read_table,
     scan_table,
     scan_with_fallback as _fallback,
+    stored_table,
     table_path,
 )
 
@@ -243,7 +244,7 @@ def check_schema(spark: SparkSession, tables: str) -> DataFrame:
 def validation_report(spark: SparkSession, tables: str, report_path: str | None = None) -> DataFrame:
     """All six checks per location, written to ``report_path`` (default: a new folder under
     the shared work folder) and read back."""
-    report = quality.validation_report(weather(spark, tables))
+    report = quality.validation_report(stored_table(spark, table_path(tables, "weather_data")))
     report_path = report_path or scratch_path(spark, "validation_report")
     report.write.mode("overwrite").parquet(report_path)
     return spark.read.parquet(report_path)

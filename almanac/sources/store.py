@@ -15,12 +15,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators.loads import LOAD_KEYS, rows_to_append
 from almanac.schema import CLEAN_COLUMNS, DATE, LOCATION
-from almanac.sources.tables import scan_table
+from almanac.sources.tables import scan_table, stored_table
 
 log = logging.getLogger(__name__)
 
@@ -28,16 +29,29 @@ MONTH = "forecast_month"
 
 
 def store_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a readable table exists at ``path``."""
+    """Whether there is a table at ``path``, empty or not.
+
+    Only a missing path counts as absent: taking an unreadable table for an absent one would make
+    a load append everything again.
+    """
     try:
-        spark.read.parquet(path).schema
+        spark.read.schema(f"{LOCATION} long").parquet(path)
         return True
-    except Exception:  # a missing or empty folder is "absent"
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
+def stored_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Location and date of every stored row; none while the store is absent."""
+    if store_exists(spark, path):
+        return scan_table(spark, path, keys_only=True)
+    return spark.createDataFrame([], f"{LOCATION} long, {DATE} date")
+
+
 def _with_month(df: DataFrame) -> DataFrame:
-    return df.select(*CLEAN_COLUMNS).withColumn(MONTH, F.date_format(DATE, "yyyy-MM"))
+    return df.select(*[c for c in CLEAN_COLUMNS if c in df.columns]).withColumn(MONTH, F.date_format(DATE, "yyyy-MM"))
 
 
 def write_rows(df: DataFrame, path: str, mode: str = "append") -> None:
@@ -59,7 +73,7 @@ def initial_load(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     if store_exists(spark, path):
         raise FileExistsError(f"a table already exists at {path}; use incremental_load")
     write_rows(batch, path, mode="errorifexists")
-    return scan_table(spark, path)
+    return stored_table(spark, path)
 
 
 def _month_filter(existing: DataFrame, first, last) -> DataFrame:
@@ -95,21 +109,24 @@ def incremental_load(
     ``recount`` recounts the stored rows afterwards (``total``; -1 when skipped).
     """
     bounds = batch.agg(F.min(DATE).alias("lo"), F.max(DATE).alias("hi")).first()
-    if store_exists(spark, path):
-        existing = _month_filter(spark.read.parquet(path), bounds["lo"], bounds["hi"])
+    exists, columns = store_exists(spark, path), list(CLEAN_COLUMNS)
+    if exists:
+        columns = stored_table(spark, path).columns  # an older table keeps its columns
+        stored = spark.read.schema(f"{LOCATION} long, {DATE} date").parquet(path)
+        existing = _month_filter(stored, bounds["lo"], bounds["hi"])
     else:
         existing = spark.createDataFrame([], f"{LOCATION} long, {DATE} date")
     fresh = rows_to_append(batch, existing.select(*LOAD_KEYS), order)
     appended = fresh.checkpoint(eager=True)
     inserted = appended.count()
-    if inserted:
-        write_rows(appended, path)
+    if inserted or not exists:
+        write_rows(appended.select(*columns), path)
     else:
         log.info("no new rows for %s; nothing written", path)
     total = -1
     if recount:
-        total = scan_table(spark, path, keys_only=True).count() if store_exists(spark, path) else 0
+        total = scan_table(spark, path, keys_only=True).count()
     return LoadResult(appended, inserted, total)
 
 
-__all__ = ["LoadResult", "MONTH", "incremental_load", "initial_load", "store_exists", "write_rows"]
+__all__ = ["LoadResult", "MONTH", "incremental_load", "initial_load", "store_exists", "stored_keys", "write_rows"]

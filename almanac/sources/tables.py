@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,36 +35,37 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch read as fewer splits than the cluster has cores before per-row heavy work.
+def read_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Landed payloads with the declared schema.
 
-    Parsing JSON bodies costs far more than reading them; a landing file written as one row
-    group is a single split, which would leave one core parsing.  Such an input is small, so it
-    is spread and checkpointed into the shared folder: filters on parsed fields then run on the
-    spread copy instead of being pushed below the shuffle into the single reading task.  Large
-    inputs already have many splits and pass unchanged.
+    Bodies are parsed where they are read; ``spark.sql.files.maxPartitionBytes`` and the row
+    groups of the landed files set how many tasks share that work.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores).checkpoint(eager=True)
-    return df
+    return spark.read.schema(TABLE_SCHEMAS["forecast_payloads"]).parquet(path)
 
 
-def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """Landed payloads with the declared schema, spread for parsing."""
-    return spread(spark.read.schema(TABLE_SCHEMAS["forecast_payloads"]).parquet(path))
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table at ``path`` with those of the clean columns that it really has.
 
+    Works for a flat Parquet table and for the month-partitioned store this library writes, also
+    while that is still empty.  A column stored with another type than declared is an error.
+    """
+    declared = TABLE_SCHEMAS["weather_data"]
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(declared).parquet(path)  # created, but no row was ever loaded
+    changed = [f.name for f in declared if f.name in df.columns and df.schema[f.name].dataType != f.dataType]
+    if changed:
+        raise TypeError(f"columns of {path} are stored with other types than declared: {', '.join(changed)}")
+    return df.select(*[c for c in CLEAN_COLUMNS if c in df.columns])
 
-def scan_table(spark: SparkSession, path: str, keys_only: bool = False) -> DataFrame:
-    """The stored table at ``path`` in its eight clean columns (or only location and date).
 
-    Works for a flat Parquet table and for the month-partitioned store this library writes;
-    the partition column is dropped.
-    """
-    df = spark.read.parquet(path)
-    if keys_only:
-        return df.select(LOCATION, DATE)
-    return df.select(*CLEAN_COLUMNS)
+def scan_table(spark: SparkSession, path: str, keys_only: bool = False) -> DataFrame:
+    """The stored table at ``path`` in its eight clean columns (or only location and date)."""
+    return stored_table(spark, path).select(*((LOCATION, DATE) if keys_only else CLEAN_COLUMNS))
 
 
 def backup_as_clean(backup: DataFrame) -> DataFrame:
@@ -83,13 +85,12 @@ def backup_as_clean(backup: DataFrame) -> DataFrame:
 def scan_with_fallback(spark: SparkSession, primary: str, backup: str) -> DataFrame:
     """Read the primary store; if that read fails in any way, the backup copy instead.
 
-    The primary counts as readable when its schema resolves to the clean columns and its
-    first row can be fetched.  A ``source`` column says which store was used; rows are never
+    The primary counts as readable when one pass over all of its columns and files succeeds.  A ``source`` column says which store was used; rows are never
     mixed from both.
     """
     try:
         df = scan_table(spark, primary)
-        df.limit(1).collect()
+        df.agg(F.bit_xor(F.xxhash64(*CLEAN_COLUMNS))).collect()
         return df.withColumn("source", F.lit("primary"))
     except Exception as err:  # any failure of the primary read selects the backup
         log.warning("primary store %s unreadable (%s); reading backup %s", primary, type(err).__name__, backup)
@@ -97,4 +98,4 @@ def scan_with_fallback(spark: SparkSession, primary: str, backup: str) -> DataFr
     return df.withColumn("source", F.lit("backup"))
 
 
-__all__ = ["backup_as_clean", "read_payloads", "read_table", "spread", "scan_table", "scan_with_fallback", "table_path"]
+__all__ = ["backup_as_clean", "read_payloads", "read_table", "scan_table", "scan_with_fallback", "stored_table", "table_path"]

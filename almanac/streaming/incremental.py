@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from almanac.operators.payloads import clean_payload_days
 from almanac.schema import PAYLOAD_SCHEMA
 from almanac.sources import store
-from almanac.sources.tables import scan_table, spread
+from almanac.sources.tables import scan_table
 
 ORDER = ("fetched_at", "payload_id")
 
@@ -35,7 +35,7 @@ def payload_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
 def _load_batch(spark: SparkSession, store_path: str):
     def apply(batch: DataFrame, epoch_id: int) -> None:
         # The cleaned micro-batch is used for its date range and for the load: parse it once.
-        rows = clean_payload_days(spread(batch), carry=ORDER).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = clean_payload_days(batch, carry=ORDER).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             store.incremental_load(batch.sparkSession, rows, store_path, order=ORDER, recount=False)
         finally:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from almanac.session import scratch_path
 from almanac.sources import store
-from almanac.sources.tables import scan_table
+from almanac.sources.tables import scan_table, stored_table
 from almanac.operators import quality
 from almanac.schema import CLEAN_COLUMNS
 
@@ -69,7 +69,7 @@ def test_replay_by_landing_day_equals_one_load(spark, tables_root):
     loading.copy_stored_table(spark, tables, by_day)
     batch = clean_batch(spark, tables)
     store.incremental_load(spark, batch, at_once)
-    per_day = loading.replay_by_landing_day(spark, batch, by_day)
+    per_day = [r.inserted for r in loading.replay_by_landing_day(spark, batch, by_day)]
     assert len(per_day) > 1
     assert rows_of_spark(scan_table(spark, by_day)) == rows_of_spark(scan_table(spark, at_once))
 
@@ -89,3 +89,34 @@ def test_etl_run_twice_inserts_nothing_the_second_time(spark, tables_root):
     assert 0 <= first.checks_failed <= 6 and first.all_passed == (first.checks_failed == 0)
     recorded = spark.read.parquet(args[3])
     assert recorded.count() == recorded.select("payload_id").distinct().count() == first.rejected
+
+
+def test_an_unreadable_store_ends_the_load(spark):
+    from pathlib import Path
+
+    path = scratch_path(spark, "test-store").removeprefix("file:")
+    rows = batch(spark, 1, 28, dt.datetime(2024, 1, 28, 6))
+    assert store.incremental_load(spark, rows, path).inserted == 28
+    damaged = Path(path) / "forecast_month=2024-01" / "part-damaged.parquet"
+    damaged.write_bytes(b"PAR1 made-up damage PAR1")
+    with pytest.raises(Exception, match="part-damaged"):
+        store.incremental_load(spark, rows, path)
+    damaged.unlink()
+    assert scan_table(spark, path).count() == 28
+
+
+def test_a_load_without_rows_creates_an_empty_table(spark):
+    path = scratch_path(spark, "test-store")
+    rows = batch(spark, 1, 3, dt.datetime(2024, 1, 28, 6))
+    empty = store.incremental_load(spark, rows.limit(0), path)
+    assert (empty.inserted, empty.total) == (0, 0)
+    assert store.incremental_load(spark, rows, path).total == 3
+
+
+def test_an_older_table_keeps_its_columns(spark):
+    path = scratch_path(spark, "test-store")
+    rows = batch(spark, 1, 28, dt.datetime(2024, 1, 28, 6))
+    store.initial_load(spark, rows.drop("temp_range", "fetched_at", "batch_id"), path)
+    store.incremental_load(spark, batch(spark, 29, 30, dt.datetime(2024, 1, 29, 6)), path)
+    report = quality.validation_report(stored_table(spark, path)).collect()
+    assert {(r.check_no, r.observed) for r in report if r.check == "schema"} == {(6, 1)}

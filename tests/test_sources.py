@@ -32,18 +32,6 @@ def test_keys_only_scan(spark, tables_root):
     assert df.columns == ["location_id", "forecast_date"]
 
 
-def test_spread_leaves_well_split_inputs_alone(spark):
-    from almanac.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(many) is many
-    few = spark.range(0, 1000, numPartitions=1)
-    spread_few = spread(few)
-    assert spread_few.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread_few.collect()) == list(range(1000))
-
-
 def test_backup_is_read_when_primary_is_corrupt(spark, tables_root):
     import os
     import tempfile
@@ -55,3 +43,24 @@ def test_backup_is_read_when_primary_is_corrupt(spark, tables_root):
     tables = f"{tables_root}/sf0.001"
     df = scan_with_fallback(spark, folder, table_path(tables, "weather_backup"))
     assert {r.source for r in df.select("source").distinct().collect()} == {"backup"}
+
+
+def test_backup_is_read_when_one_of_many_files_is_corrupt(spark, tables_root):
+    from pathlib import Path
+
+    tables = f"{tables_root}/sf0.001"
+    folder = scratch_path(spark, "partly-corrupt").removeprefix("file:")
+    scan_table(spark, table_path(tables, "weather_data")).repartition(4).write.parquet(folder)
+    (Path(folder) / "part-99999.parquet").write_bytes(b"PAR1 made-up damage PAR1")
+    df = scan_with_fallback(spark, folder, table_path(tables, "weather_backup"))
+    assert {r.source for r in df.select("source").distinct().collect()} == {"backup"}
+
+
+def test_a_changed_type_fails_the_scan(spark, tables_root):
+    import pytest
+
+    folder = scratch_path(spark, "other-types")
+    table = scan_table(spark, table_path(f"{tables_root}/sf0.001", "weather_data"))
+    table.withColumn("temperature_max", table.temperature_max.cast("string")).write.parquet(folder)
+    with pytest.raises(TypeError, match="temperature_max"):
+        scan_table(spark, folder)
