@@ -40,9 +40,10 @@ def beam_search(
     nodes = np.full((len(queries), width), -1)
     scores = np.full((len(queries), width), -np.inf, dtype=np.float32)
     fresh = np.ones((len(queries), width), dtype=bool)
-    start = entries[:, :width]
-    nodes[:, : start.shape[1]] = start
-    scores[:, : start.shape[1]] = np.einsum("qd,qkd->qk", queries, points[start])
+    start = np.sort(entries[:, :width], axis=1)
+    again = np.column_stack([np.zeros(len(start), dtype=bool), start[:, 1:] == start[:, :-1]])
+    nodes[:, : start.shape[1]] = np.where(again, -1, start)
+    scores[:, : start.shape[1]] = np.where(again, -np.inf, np.einsum("qd,qkd->qk", queries, points[start]))
     while True:
         waiting = np.where(fresh & (nodes >= 0), scores, -np.inf)
         active = np.flatnonzero(waiting.max(axis=1) > -np.inf)
@@ -103,13 +104,16 @@ class Graph:
             graph._add_layer(size, width)
         return graph
 
-    def entries(self, queries: np.ndarray, depth: int) -> np.ndarray:
-        """Start nodes for a search in layer ``depth``: compare with the whole top, then walk down."""
-        top = len(self.layers[-1])
-        nodes = _best(queries @ self.points[:top].T, 8)
+    def entries(self, queries: np.ndarray, depth: int, linked: int) -> np.ndarray:
+        """Start nodes for a search in layer ``depth``, of which the first ``linked`` have links.
+
+        All queries are compared with the whole top layer and walk down from there.
+        """
+        nodes = top = _best(queries @ self.points[: len(self.layers[-1])].T, 8)
         for links in reversed(self.layers[depth + 1 : -1]):
             nodes = beam_search(self.points, links, queries, nodes, 16)[0][:, :8]
-        return np.where(nodes < 0, nodes[:, :1], nodes)
+            nodes = np.where(nodes < 0, top, nodes)
+        return np.where(nodes < linked, nodes, top)
 
     def _add_layer(self, size: int, width: int) -> None:
         points, first = self.points, min(size, TOP)
@@ -124,7 +128,7 @@ class Graph:
         while done < size:
             new = np.arange(done, min(size, 2 * done, done + BLOCK))
             batch = points[new]
-            nodes, scores = beam_search(points, links[:done], batch, self.entries(batch, -1), width)
+            nodes, scores = beam_search(points, links[:done], batch, self.entries(batch, -1, done), width)
             among = batch @ batch.T
             np.fill_diagonal(among, -np.inf)
             mates = _best(among, 8)
@@ -163,7 +167,7 @@ class Graph:
         queries = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
         if len(self.layers) == 1:
             return _best(queries @ self.points.T, width)
-        return beam_search(self.points, self.layers[0], queries, self.entries(queries, 0), width)[0]
+        return beam_search(self.points, self.layers[0], queries, self.entries(queries, 0, len(self.points)), width)[0]
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -229,7 +233,7 @@ def _search_shard(row: dict, queries: np.ndarray, k: int, width: int) -> Iterato
 
 
 def nearest_neighbours(
-    queries: DataFrame, index: DataFrame, k: int = 20, width: int = 128, block_rows: int = 2048
+    queries: DataFrame, index: DataFrame, k: int = 20, width: int = 256, block_rows: int = 2048
 ) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the k nearest indexed vectors of each query.
 

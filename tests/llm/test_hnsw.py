@@ -16,11 +16,11 @@ def clustered(n, size, seed=0):
 
 @pytest.mark.parametrize("scale", [False, True])
 def test_recall_of_one_graph(scale):
-    vectors = clustered(6000, 32)
+    vectors = clustered(10_000, 32)
     if scale:  # vectors of very different lengths
         vectors *= np.random.default_rng(1).uniform(0.2, 3, (len(vectors), 1))
     graph, queries = Graph.build(vectors), vectors[::20]
-    assert len(graph.layers) > 1
+    assert len(graph.layers) == 3
     want = np.argsort(-(queries @ vectors.T), axis=1)[:, :20]
     got = graph.search(queries, 128)[:, :20]
     assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(got, want, strict=True)]) >= 0.95
