@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ class WordwiseEncoder:
     encoded between such spaces and the ids of recent words are reused.
     """
 
-    def __init__(self, encoding: tiktoken.Encoding, remembered: int = 200_000) -> None:
+    def __init__(self, encoding: tiktoken.Encoding, remembered: int = 500_000) -> None:
         self.encode, self.split, self.remembered = encoding.encode_ordinary, re.compile(r"(?= \w)").split, remembered
         self.known: dict[str, bytes] = {}
 
@@ -62,6 +63,12 @@ class WordwiseEncoder:
         return b"".join(out)
 
 
+@lru_cache(maxsize=1)
+def _encoder(ranks_path: str) -> WordwiseEncoder:
+    """One encoder for each Python worker, so that its tasks share the words it knows."""
+    return WordwiseEncoder(load_encoding(ranks_path))
+
+
 class HarmonicPacker:
     """Assigns pieces of capacity / 2^k tokens to sequences that hold exactly 2^k of them."""
 
@@ -132,7 +139,7 @@ def pack_documents(
         return pa.record_batch([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], names)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordwiseEncoder(load_encoding(ranks_path))
+        encode = _encoder(ranks_path)
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 40)
         end = np.array([end_of_document], dtype="<u4").tobytes()
         for batch in batches:
