@@ -18,13 +18,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from almanac.plans import cleaning, loading, payloads, reports
+from almanac.plans import cleaning, history, loading, payloads, reports
 from almanac.schema import TABLE_SCHEMAS
 from almanac.session import apply_cluster_settings
 from almanac.sources.fetch import land_forecasts
 from almanac.streaming import incremental, quarantine
 
-REPORT_MODULES = (reports, cleaning, payloads)
+REPORT_MODULES = (reports, cleaning, payloads, history)
 
 
 def _report_job(name: str):

@@ -45,3 +45,8 @@ def weekday(d: Column | str) -> Column:
 def epoch_ms(d: Column | str) -> Column:
     """Midnight UTC of a date in milliseconds since 1970-01-01."""
     return F.unix_date(_col(d)).cast("long") * F.lit(MILLIS_PER_DAY)
+
+
+def utc_date(instant: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(instant)) / 86_400).cast("int"))

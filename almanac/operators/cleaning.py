@@ -7,8 +7,8 @@ measures are rounded, and only then are the range and category derived from roun
 A fetch is the set of raw rows of one response (``FETCH_KEYS``).  Its medians come from an
 aggregate, not a window: ``median`` keeps a value -> count map per group and merges partial
 maps after the shuffle, so a fetch landed many times collapses to its distinct values before
-any task sees it.  The fetch-level result is joined back on the fetch keys, a join that
-adaptive execution broadcasts when the measured side is small and splits when a key is hot.
+any task sees it.  Rows that lack a temperature are joined to that result on the fetch keys, a join
+that adaptive execution broadcasts when the measured side is small and splits when a key is hot.
 """
 
 from __future__ import annotations
@@ -112,13 +112,14 @@ def _fill(df: DataFrame, median_max: Column, median_min: Column) -> list[Column]
 def impute_measures(coerced: DataFrame, fetch_keys=FETCH_KEYS) -> DataFrame:
     """Missing precipitation becomes 0; a missing temperature its fetch's exact median.
 
-    Present values are unchanged and nothing is rounded.  One row per input row.
+    Present values are unchanged and nothing is rounded.  One row per input row.  Only rows that
+    lack a temperature are joined to their fetch's medians.
     """
-    medians = fetch_medians(coerced, fetch_keys)
-    joined = coerced.join(medians, list(fetch_keys), "left")
-    filled = _fill(joined, F.col("median_max"), F.col("median_min"))
     others = [F.col(c) for c in coerced.columns if c not in MEASURES]
-    return joined.select(*others, *filled)
+    lacking = F.col(TMAX).isNull() | F.col(TMIN).isNull()
+    complete = coerced.where(~lacking).select(*others, *_fill(coerced, F.col(TMAX), F.col(TMIN)))
+    joined = coerced.where(lacking).join(fetch_medians(coerced, fetch_keys), list(fetch_keys), "left")
+    return complete.unionByName(joined.select(*others, *_fill(joined, F.col("median_max"), F.col("median_min"))))
 
 
 def impute_measures_approx(

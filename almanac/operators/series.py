@@ -130,7 +130,13 @@ def filtered_view(
 
 def range_marks(df: DataFrame, keys=(LOCATION,)) -> DataFrame:
     """Per key: row count and the dates at positions 0, n div 2 and n - 1, with their labels."""
-    runs = distinct_runs(df, keys, list(df.columns))
+    dates = df.groupBy(*keys, DATE).agg(F.count(F.lit(1)).alias("copies"))
+    in_order = Window.partitionBy(*keys).orderBy(F.col(DATE).asc_nulls_first())
+    before = F.sum("copies").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = dates.withColumns({
+        "start": F.coalesce(before, F.lit(0)).cast("long"),
+        "n": F.sum("copies").over(Window.partitionBy(*keys)).cast("long"),
+    })
 
     def at(pos: Column) -> Column:
         hit = (F.col("start") <= pos) & (pos < F.col("start") + F.col("copies"))

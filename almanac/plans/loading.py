@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -123,7 +124,7 @@ def etl_run(
     """
     started = time.monotonic()
     payloads = read_payloads(spark, payloads_path)
-    parsed = payload_ops.parse_payloads(payloads, strict).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = payload_ops.parse_payloads(payloads, strict).drop("body", "error").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = parsed.agg(
             F.count(F.lit(1)).alias("payloads"),
@@ -160,6 +161,34 @@ def etl_run(
     return spark.createDataFrame([row], RUN_SUMMARY_SCHEMA)
 
 
+def daily_run(
+    spark: SparkSession,
+    places: DataFrame,
+    fetch: Callable[[DataFrame], DataFrame],
+    landing: str,
+    store_path: str,
+    report_path: str,
+) -> DataFrame:
+    """Fetch a forecast for every active place, land and load the answers, validate, report by place.
+
+    ``fetch`` turns places into payload rows, one for each place, as ``sources.fetch.fetch_forecasts``
+    does.  It is run once: all answers, failures included, are written to the new folder ``landing``
+    before any is parsed.  Returns each requested place's status, rejection reason, days and
+    appended rows.
+    """
+    fetch(places.where("active")).write.parquet(landing)
+    parsed = payload_ops.parse_payloads(read_payloads(spark, landing)).drop("body")
+    batch = payload_ops.clean_payload_days(parsed, carry=("fetched_at", "payload_id"))
+    result = store.incremental_load(spark, batch, store_path, order=("fetched_at", "payload_id"), recount=False)
+    quality.validation_report(stored_table(spark, store_path)).write.mode("overwrite").parquet(report_path)
+    inserted = result.appended.groupBy(LOCATION).agg(F.count(F.lit(1)).alias("inserted"))
+    return parsed.join(inserted, LOCATION, "left").select(
+        LOCATION, "status", "reason",
+        F.coalesce("days", F.lit(0)).cast("long").alias("raw_rows"),
+        F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),
+    )
+
+
 def copy_stored_table(spark: SparkSession, tables: str, store_path: str) -> DataFrame:
     """Create a store at ``store_path`` holding the landed stored table's rows."""
     return store.initial_load(spark, stored_table(spark, table_path(tables, "weather_data")), store_path)
@@ -167,6 +196,7 @@ def copy_stored_table(spark: SparkSession, tables: str, store_path: str) -> Data
 
 __all__ = [
     "copy_stored_table",
+    "daily_run",
     "replay_by_landing_day",
     "etl_run",
     "incremental_load",
