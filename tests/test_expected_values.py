@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from almanac.operators import charts, cleaning, quality
+from almanac.operators import charts, cleaning, quality, series
 from tests.rows import CLEANING_INPUT, clean_frame, raw_frame
 
 D = dt.date
@@ -17,7 +17,7 @@ ROWS = [
 
 def test_swing_calendar(spark):
     df = clean_frame(spark, ROWS)
-    swings = sorted(tuple(r) for r in charts.swing_calendar(df).select("forecast_date", "temp_range").collect())
+    swings = sorted(tuple(r) for r in charts.swing_calendar(series.ordered_series(df)).select("forecast_date", "temp_range").collect())
     assert swings == [(D(2024, 1, 1), 20.0), (D(2024, 1, 2), 30.0), (D(2024, 1, 3), 60.0)]
 
 
