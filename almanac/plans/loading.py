@@ -5,7 +5,6 @@ Each job takes the landed tables' folder and the path of the stored table it wri
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 import time
 from collections.abc import Callable
@@ -51,29 +50,35 @@ def incremental_load(spark: SparkSession, tables: str, store_path: str) -> DataF
 def replay_by_landing_day(spark: SparkSession, batch: DataFrame, store_path: str) -> list[store.LoadResult]:
     """Load a cleaned batch one landing day at a time, oldest first, as daily re-runs would.
 
-    Each day's rows are committed before the next day is judged.  The list of days, one entry for
-    each, drives the loop.
+    Each day's rows are committed before the next day is judged.  The batch is written once,
+    partitioned by landing day, so that each load reads its own day only.  The list of days, one
+    entry for each, drives the loop.
     """
-    day = F.to_date("fetched_at").alias("day")
-    days = [r.day for r in batch.select(day).distinct().orderBy("day").collect()]
-    results = []
-    for first in days:
-        landed = F.col("fetched_at")  # compared as it is stored, so that files without the day are skipped
-        within = landed.isNull() if first is None else (landed >= F.lit(first)) & (landed < F.lit(first + dt.timedelta(1)))
-        results.append(store.incremental_load(spark, batch.where(within), store_path, recount=False))
-    return results
+    staged = scratch_path(spark, "by_landing_day")
+    by_day = batch.withColumn("landing_day", F.to_date("fetched_at")).hint("rebalance", "landing_day")
+    by_day.write.partitionBy("landing_day").parquet(staged)
+    landed = spark.read.schema(by_day.schema).parquet(staged)
+    days = [r.landing_day for r in landed.select("landing_day").distinct().orderBy("landing_day").collect()]
+    return [
+        store.incremental_load(
+            spark, landed.where(F.col("landing_day").eqNullSafe(F.lit(day))).drop("landing_day"), store_path, recount=False
+        )
+        for day in days
+    ]
 
 
 def replay_daily_loads(spark: SparkSession, tables: str, store_path: str) -> DataFrame:
     """Apply every landed raw fetch day by day; one row per appended row with its batch.
 
     Within a day the earliest fetch of each location and date wins, which is what applying the
-    day's fetches one after another gives.
+    day's fetches one after another gives.  Fetches that are first with no unseen date can add
+    nothing on any day, so they are neither cleaned nor replayed.
     """
-    results = replay_by_landing_day(spark, clean_batch(spark, tables), store_path)
+    batch = batch_to_load(spark, tables, store.stored_keys(spark, store_path))
+    results = replay_by_landing_day(spark, batch, store_path)
     appended = [r.appended.select(*CLEAN_COLUMNS, "batch_id") for r in results if r.inserted]
     if not appended:
-        return clean_batch(spark, tables).select(*CLEAN_COLUMNS, "batch_id").limit(0)
+        return batch.select(*CLEAN_COLUMNS, "batch_id").limit(0)
     return reduce(DataFrame.unionByName, appended)
 
 

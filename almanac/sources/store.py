@@ -5,9 +5,9 @@ never rewritten.  Writes go through a rebalance so adaptive execution sizes file
 splits a hot month across tasks, and an append first reads only the stored months the batch
 touches (partition pruning) plus row groups in its date range (Parquet statistics).
 
-The rows to append are checkpointed into the shared checkpoint folder before the write: the
-plan reads the table it appends to, and the cut keeps a retried or re-evaluated plan from
-seeing its own output.
+The rows to append are written to the load's journal folder before the store is touched.  The
+append then reads only the journal, so a retried task never sees the load's own output, and a
+load that broke off while its files were being committed can be finished from there.
 """
 
 from __future__ import annotations
@@ -20,27 +20,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators.loads import LOAD_KEYS, rows_to_append
-from almanac.schema import CLEAN_COLUMNS, DATE, LOCATION
-from almanac.sources.tables import scan_table, stored_table
+from almanac.schema import CLEAN_COLUMNS, DATE, LOCATION, TABLE_SCHEMAS
+from almanac.session import scratch_path
+from almanac.sources.tables import open_table, scan_table, stored_table
 
 log = logging.getLogger(__name__)
 
 MONTH = "forecast_month"
 
 
-def store_exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a table at ``path``, empty or not.
+def _opened(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, empty or not; None when there is none.
 
     Only a missing path counts as absent: taking an unreadable table for an absent one would make
     a load append everything again.
     """
     try:
-        spark.read.schema(f"{LOCATION} long").parquet(path)
-        return True
+        return open_table(spark, path)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return False
+        return None
+
+
+def store_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table at ``path``, empty or not; an unreadable one raises."""
+    return _opened(spark, path) is not None
 
 
 def stored_keys(spark: SparkSession, path: str) -> DataFrame:
@@ -76,7 +81,9 @@ def initial_load(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     return stored_table(spark, path)
 
 
-def _month_filter(existing: DataFrame, first, last) -> DataFrame:
+def _within(existing: DataFrame, dated: DataFrame) -> DataFrame:
+    """The stored rows in the date range of ``dated``; other months are not read."""
+    first, last = dated.agg(F.min(DATE), F.max(DATE)).first()
     if first is None:
         return existing.limit(0)
     months = F.col(MONTH).between(first.strftime("%Y-%m"), last.strftime("%Y-%m"))
@@ -101,26 +108,35 @@ def incremental_load(
     path: str,
     order=("fetched_at", "batch_id"),
     recount: bool = True,
+    journal: str | None = None,
 ) -> LoadResult:
     """Append the batch rows whose (location, date) the store lacks, earliest fetch only.
 
     ``batch`` carries the clean columns plus the ``order`` columns.  Writes nothing when no
     row is new, so running the same batch again appends nothing.  A missing store is created.
     ``recount`` recounts the stored rows afterwards (``total``; -1 when skipped).
+
+    ``journal`` names the load (default: a new folder under the shared work folder).  Running a
+    load again under the same journal appends exactly those of its rows that the store still
+    lacks, every copy of a repeated date included.
     """
-    bounds = batch.agg(F.min(DATE).alias("lo"), F.max(DATE).alias("hi")).first()
-    exists, columns = store_exists(spark, path), list(CLEAN_COLUMNS)
-    if exists:
-        columns = stored_table(spark, path).columns  # an older table keeps its columns
-        stored = spark.read.schema(f"{LOCATION} long, {DATE} date").parquet(path)
-        existing = _month_filter(stored, bounds["lo"], bounds["hi"])
-    else:
-        existing = spark.createDataFrame([], f"{LOCATION} long, {DATE} date")
-    fresh = rows_to_append(batch, existing.select(*LOAD_KEYS), order)
-    appended = fresh.checkpoint(eager=True)
+    stored = _opened(spark, path)
+    exists = stored is not None
+    if not exists:
+        stored = spark.createDataFrame([], TABLE_SCHEMAS["weather_data"])
+    columns = [c for c in CLEAN_COLUMNS if c in stored.columns]  # an older table keeps its columns
+    resumed = journal is not None and _is_planned(spark, journal)
+    folder = journal or scratch_path(spark, "load")
+    if not resumed:
+        fresh = rows_to_append(batch, _within(stored, batch).select(*LOAD_KEYS), order)
+        fresh.write.mode("overwrite").parquet(f"{folder}/rows")
+        if journal:
+            spark.range(1).write.mode("overwrite").parquet(f"{folder}/planned")
+    appended = spark.read.schema(batch.schema).parquet(f"{folder}/rows")
     inserted = appended.count()
     if inserted or not exists:
-        write_rows(appended.select(*columns), path)
+        rows = appended.select(*columns)
+        write_rows(rows.exceptAll(_within(stored, rows).select(*columns)) if resumed else rows, path)
     else:
         log.info("no new rows for %s; nothing written", path)
     total = -1
@@ -129,4 +145,10 @@ def incremental_load(
     return LoadResult(appended, inserted, total)
 
 
+def _is_planned(spark: SparkSession, journal: str) -> bool:
+    """Whether the journal's rows are complete: its one-row mark is written after them."""
+    mark = _opened(spark, f"{journal}/planned")
+    return mark is not None and not mark.isEmpty()
+
+
 __all__ = ["LoadResult", "MONTH", "incremental_load", "initial_load", "store_exists", "stored_keys", "write_rows"]

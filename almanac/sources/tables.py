@@ -44,11 +44,10 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS["forecast_payloads"]).parquet(path)
 
 
-def stored_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table at ``path`` with those of the clean columns that it really has.
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table at ``path`` with every column it really has, its partition column included.
 
-    Works for a flat Parquet table and for the month-partitioned store this library writes, also
-    while that is still empty.  A column stored with another type than declared is an error.
+    A column stored with another type than declared is an error.
     """
     declared = TABLE_SCHEMAS["weather_data"]
     try:
@@ -60,6 +59,16 @@ def stored_table(spark: SparkSession, path: str) -> DataFrame:
     changed = [f.name for f in declared if f.name in df.columns and df.schema[f.name].dataType != f.dataType]
     if changed:
         raise TypeError(f"columns of {path} are stored with other types than declared: {', '.join(changed)}")
+    return df
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table at ``path`` with those of the clean columns that it really has.
+
+    Works for a flat Parquet table and for the month-partitioned store this library writes, also
+    while that is still empty.
+    """
+    df = open_table(spark, path)
     return df.select(*[c for c in CLEAN_COLUMNS if c in df.columns])
 
 
@@ -85,8 +94,8 @@ def backup_as_clean(backup: DataFrame) -> DataFrame:
 def scan_with_fallback(spark: SparkSession, primary: str, backup: str) -> DataFrame:
     """Read the primary store; if that read fails in any way, the backup copy instead.
 
-    The primary counts as readable when one pass over all of its columns and files succeeds.  A ``source`` column says which store was used; rows are never
-    mixed from both.
+    The primary counts as readable when one pass over all of its columns and files succeeds.  A
+    ``source`` column says which store was used; rows are never mixed from both.
     """
     try:
         df = scan_table(spark, primary)
@@ -98,4 +107,13 @@ def scan_with_fallback(spark: SparkSession, primary: str, backup: str) -> DataFr
     return df.withColumn("source", F.lit("backup"))
 
 
-__all__ = ["backup_as_clean", "read_payloads", "read_table", "scan_table", "scan_with_fallback", "stored_table", "table_path"]
+__all__ = [
+    "backup_as_clean",
+    "open_table",
+    "read_payloads",
+    "read_table",
+    "scan_table",
+    "scan_with_fallback",
+    "stored_table",
+    "table_path",
+]

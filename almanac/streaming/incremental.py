@@ -6,9 +6,9 @@ inserted however old it is.  Each micro-batch keeps, per (location, date), the r
 earliest payload (by landing time, then payload id) and appends those whose key is not stored.
 Files land in landing-time order, so micro-batches see fetches in the order they compete.
 
-Restarts: the source offsets live in the checkpoint, and a micro-batch re-run after a failure
-between its write and its commit finds its rows already stored and appends nothing, so every
-payload is applied once.
+Restarts: the source offsets live in the checkpoint, and so does a journal of the rows that each
+micro-batch appends.  A micro-batch that is run again after a failure appends what the store still
+lacks of its journal, so every payload is applied once, wherever the first attempt stopped.
 """
 
 from __future__ import annotations
@@ -32,12 +32,13 @@ def payload_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
-def _load_batch(spark: SparkSession, store_path: str):
+def _load_batch(store_path: str, checkpoint: str):
     def apply(batch: DataFrame, epoch_id: int) -> None:
         # The cleaned micro-batch is used for its date range and for the load: parse it once.
         rows = clean_payload_days(batch, carry=ORDER).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            store.incremental_load(batch.sparkSession, rows, store_path, order=ORDER, recount=False)
+            store.incremental_load(batch.sparkSession, rows, store_path, order=ORDER, recount=False,
+                                   journal=f"{checkpoint}/loads/{epoch_id}")
         finally:
             rows.unpersist()
 
@@ -58,7 +59,7 @@ def stream_incremental_load(
     """
     writer = (
         payload_stream(spark, landing, max_files_per_trigger)
-        .writeStream.foreachBatch(_load_batch(spark, store_path))
+        .writeStream.foreachBatch(_load_batch(store_path, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -120,3 +120,17 @@ def test_an_older_table_keeps_its_columns(spark):
     store.incremental_load(spark, batch(spark, 29, 30, dt.datetime(2024, 1, 29, 6)), path)
     report = quality.validation_report(stored_table(spark, path)).collect()
     assert {(r.check_no, r.observed) for r in report if r.check == "schema"} == {(6, 1)}
+
+
+def test_a_broken_off_load_is_finished_from_its_journal(spark):
+    journal, t0 = scratch_path(spark, "journal"), dt.datetime(2024, 1, 28, 6)
+    twice = batch(spark, 2, 4, t0).unionByName(batch(spark, 3, 4, t0))  # dates 3 and 4 are repeated
+    planned = store.incremental_load(spark, twice, scratch_path(spark, "other-store"), journal=journal)
+    assert planned.inserted == 5
+    # As after a crash between the files of one commit: one copy of date 3 got in.
+    partly = scratch_path(spark, "test-store")
+    store.write_rows(batch(spark, 3, 3, t0), partly)
+    store.incremental_load(spark, twice, partly, journal=journal)
+    store.incremental_load(spark, twice, partly, journal=journal)
+    days = sorted(r.forecast_date.day for r in scan_table(spark, partly).collect())
+    assert days == [2, 3, 3, 4, 4]
