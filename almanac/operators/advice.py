@@ -4,10 +4,10 @@ Each rule yields ``(key, insight, dates, amount, message)``: ``dates`` lists the
 matching days as 'MMM dd' labels in series order (a date stored twice appears twice),
 ``amount`` counts every matching row.  A NULL or NaN value never satisfies a comparison.
 
-All date rules of a panel are evaluated in one pass: every row is tagged with the rules it
-matches, one partial aggregate counts the tags, and a per-partition group limit keeps only the
-first N rows of each (key, rule) before the shuffle.  Only the frost rule, which lists every
-matching day, gathers an unbounded list, and that list is the requested output.
+A single date rule counts its matches in a partial aggregate, and a per-partition group limit
+keeps only the first N of them before the shuffle.  The panels evaluate all their rules in one
+pass: matches are counted per calendar day, so that copies of a date collapse before the shuffle,
+then each key's days come together in one row from which every panel row is made.
 """
 
 from __future__ import annotations
@@ -135,8 +135,9 @@ def avoid_rule(t: Thresholds = DEFAULTS) -> DateRule:
                     "Low outdoor score, plan something indoors: %s; %d in all")
 
 
-def _best_count_rule(t: Thresholds = DEFAULTS) -> DateRule:
-    return DateRule("_best_outdoor", lambda: outdoor_score(t.outdoor) >= t.outdoor.best_min, 0, "%d days", dated=False)
+def _message(rule: DateRule, dates: Column, amount: Column) -> Column:
+    count = amount.cast("long")
+    return F.format_string(rule.message, dates, count) if rule.dated else F.format_string(rule.message, count)
 
 
 def rule_matches(df: DataFrame, rules: list[DateRule], keys=(LOCATION,)) -> DataFrame:
@@ -174,8 +175,7 @@ def rule_matches(df: DataFrame, rules: list[DateRule], keys=(LOCATION,)) -> Data
         out = counts.withColumn("_dates", F.lit(None).cast("array<date>"))
     message = F.lit(None).cast("string")
     for r in rules:
-        count = F.col("amount").cast("long")
-        text = F.format_string(r.message, F.col("dates"), count) if r.dated else F.format_string(r.message, count)
+        text = _message(r, F.col("dates"), F.col("amount"))
         message = F.when(F.col("insight") == r.insight, text).otherwise(message)
     return (
         out.withColumn("dates", date_list("_dates"))
@@ -219,47 +219,87 @@ def avoid_outdoor_days(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)
     return _single_rule(df, avoid_rule(t), keys)
 
 
-def _location_facts(df: DataFrame, t: Thresholds, keys) -> DataFrame:
-    """Per key: frost count and the exact rainfall total in hundredths."""
-    return df.groupBy(*keys).agg(
-        F.count_if(frost_rule(t).predicate()).alias("_frost"),
-        F.coalesce(F.sum(hundredths(TOTAL)), F.lit(0)).alias("_rain"),
-    )
+def _repeated(days: Column, n: int | None = None) -> Column:
+    """The dates of the first ``n`` rows (None: all) behind sorted day entries with row counts."""
+    copies = lambda day: day["copies"].cast("int")
+    if n is None:
+        return F.flatten(F.transform(F.sort_array(days), lambda day: F.array_repeat(day[DATE], copies(day))))
+    firsts = F.slice(F.sort_array(days), 1, n)
+    few = F.transform(firsts, lambda day: F.array_repeat(day[DATE], F.least(copies(day), F.lit(n))))
+    return F.slice(F.flatten(few), 1, n)
 
 
-def frost_risk(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> DataFrame:
-    """Every key: all frost dates (min below 32), or one ``no_frost`` row with amount 0."""
-    facts = _location_facts(df, t, keys).select(*keys)
-    found = _single_rule(df, frost_rule(t), keys)
-    joined = join_on_keys(facts, found, keys, "left")
-    none = F.col("insight").isNull()
-    return joined.select(
-        *keys,
-        F.when(none, "no_frost").otherwise(F.col("insight")).alias("insight"),
-        "dates",
-        F.when(none, 0.0).otherwise(F.col("amount")).alias("amount"),
-        F.when(none, F.lit("All nights stay at or above freezing")).otherwise(F.col("message")).alias("message"),
+def _key_facts(df: DataFrame, rules: list[DateRule], t: Thresholds, keys, best: bool = False) -> DataFrame:
+    """One row per key: ``_rain`` in exact hundredths, and per rule its match count and dates.
+
+    With ``best`` also the best outdoor days: ``_best_count`` and, best first, ``_best_dates``.
+    A key brings at most one row for each calendar day (and score, with ``best``) to the second
+    aggregate, however many copies of a date are stored.
+    """
+    days = [*keys, DATE]
+    if best:
+        df, days = df.withColumn("_score", outdoor_score(t.outdoor)), [*days, "_score"]
+    per_day = df.groupBy(*days).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(hundredths(TOTAL)).alias("_rain"),
+        *[F.count_if(r.predicate()).alias(r.insight) for r in rules],
+    )
+    facts = [F.coalesce(F.sum("_rain"), F.lit(0)).alias("_rain")]
+    lists = {}
+    for r in rules:
+        facts.append(F.sum(r.insight).alias(f"{r.insight}_count"))
+        if r.dated:
+            entry = F.struct(DATE, F.col(r.insight).alias("copies"))
+            facts.append(F.collect_list(F.when(F.col(r.insight) > 0, entry)).alias(f"{r.insight}_dates"))
+            lists[f"{r.insight}_dates"] = date_list(_repeated(F.col(f"{r.insight}_dates"), r.limit))
+    if best:
+        good = F.col("_score") >= t.outdoor.best_min
+        entry = F.struct((-F.col("_score")).alias("order"), DATE, F.col("_rows").alias("copies"))
+        facts.append(F.sum(F.when(good, F.col("_rows"))).alias("_best_count"))
+        facts.append(F.collect_list(F.when(good, entry)).alias("_best_dates"))
+        lists["_best_dates"] = date_list(_repeated(F.col("_best_dates"), t.outdoor.best_k))
+    return per_day.groupBy(*keys).agg(*facts).withColumns(lists)
+
+
+def _panel_row(insight, dates: Column | None, amount: Column, message: Column) -> Column:
+    return F.struct(
+        (F.lit(insight) if isinstance(insight, str) else insight).alias("insight"),
+        (F.lit(None) if dates is None else dates).cast("string").alias("dates"),
+        amount.cast("double").alias("amount"),
+        message.alias("message"),
     )
 
 
-def rainfall_advice(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> DataFrame:
-    """Every key: rounded rainfall total and ``good_rainfall`` (> 1.0) or ``irrigate``."""
-    facts = _location_facts(df, t, keys)
-    return _rainfall_rows(facts, t, keys)
+def _rule_row(rule: DateRule) -> Column:
+    """The rule's row, NULL for a key without a match."""
+    count = F.col(f"{rule.insight}_count")
+    dates = F.col(f"{rule.insight}_dates") if rule.dated else None
+    return F.when(count > 0, _panel_row(rule.insight, dates, count, _message(rule, dates, count)))
+
 
+def _frost_row(t: Thresholds) -> Column:
+    none = _panel_row("no_frost", None, F.lit(0), F.lit("All nights stay at or above freezing"))
+    return F.coalesce(_rule_row(frost_rule(t)), none)
 
-def _rainfall_rows(facts: DataFrame, t: Thresholds, keys) -> DataFrame:
+
+def _rain_row(t: Thresholds) -> Column:
     total = F.col("_rain").cast("double") / F.lit(100.0) + F.lit(0.0)
     good = total > t.good_rainfall
-    return facts.select(
-        *keys,
-        F.when(good, "good_rainfall").otherwise("irrigate").alias("insight"),
-        F.lit(None).cast("string").alias("dates"),
-        total.alias("amount"),
-        F.when(good, F.format_string("Rain supplies %.2f inches over the period", total))
-        .otherwise(F.format_string("Only %.2f inches of rain over the period; fields need water", total))
-        .alias("message"),
+    message = F.when(good, F.format_string("Rain supplies %.2f inches over the period", total)).otherwise(
+        F.format_string("Only %.2f inches of rain over the period; fields need water", total)
     )
+    return _panel_row(F.when(good, "good_rainfall").otherwise("irrigate"), None, total, message)
+
+
+def frost_risk(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> DataFrame:
+    """Every key: all frost dates (min below 32), or one ``no_frost`` row with amount 0."""
+    return _key_facts(df, [frost_rule(t)], t, keys).select(*keys, F.inline(F.array(_frost_row(t))))
+
+
+def rainfall_advice(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> DataFrame:
+    """Every key: rounded rainfall total and ``good_rainfall`` (> 1.0) or ``irrigate``."""
+    rain = df.groupBy(*keys).agg(F.coalesce(F.sum(hundredths(TOTAL)), F.lit(0)).alias("_rain"))
+    return rain.select(*keys, F.inline(F.array(_rain_row(t))))
 
 
 def no_irrigation_days(df: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
@@ -300,121 +340,79 @@ def longest_streak(df: DataFrame, rules: OutdoorRules = OutdoorRules(), keys=(LO
     return per_run.groupBy(*keys).agg(F.coalesce(F.max("_len"), F.lit(0)).cast("int").alias("streak"))
 
 
-_BEST_INSIGHTS = ("sightseeing_downtown", "sightseeing_park", "airport_delays")
-
-
-def _best_rows(df: DataFrame, t: Thresholds, keys, counts: DataFrame | None = None) -> DataFrame:
-    """Three tourism rows per key with best days: two tips with the dates, one without."""
-    top = top_outdoor_days(df, t.outdoor, keys)
-    days = top.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("rank", DATE))).alias("_top"))
-    if counts is None:
-        counts = _single_rule(df, _best_count_rule(t), keys).select(*keys, "amount")
-    joined = join_on_keys(days, counts, keys, "inner")
-    labels = date_list(F.transform("_top", lambda s: s.getField(DATE)))
-    rows = F.array(
-        F.struct(F.lit(1).alias("position"), F.lit(_BEST_INSIGHTS[0]).alias("insight"), labels.alias("dates"),
-                 F.format_string("City walks suit %s; %d days reach the top scores", labels, F.col("amount").cast("long")).alias("message")),
-        F.struct(F.lit(2).alias("position"), F.lit(_BEST_INSIGHTS[1]).alias("insight"), labels.alias("dates"),
-                 F.format_string("Open-air sights suit %s", labels).alias("message")),
-        F.struct(F.lit(3).alias("position"), F.lit(_BEST_INSIGHTS[2]).alias("insight"),
-                 F.lit(None).cast("string").alias("dates"),
-                 F.lit("Flights should run to schedule on the top-scoring days").alias("message")),
-    )
-    return joined.select(*keys, "amount", F.inline(rows)).select(
-        *keys, "position", "insight", "dates", "amount", "message"
+def _best_rows() -> list[Column]:
+    """Three rows for a key with best days: two tips with the dates, one without."""
+    count, dates = F.col("_best_count"), F.col("_best_dates")
+    rows = [
+        _panel_row("sightseeing_downtown", dates, count,
+                   F.format_string("City walks suit %s; %d days reach the top scores", dates, count)),
+        _panel_row("sightseeing_park", dates, count, F.format_string("Open-air sights suit %s", dates)),
+        _panel_row("airport_delays", None, count,
+                   F.lit("Flights should run to schedule on the top-scoring days")),
+    ]
+    return [F.when(count > 0, row) for row in rows]
+
+
+def _panel(audience: str, rows: list[Column]) -> Column:
+    """A key's panel as an array: the rows that apply, numbered from 1."""
+    return F.transform(
+        F.filter(F.array(*rows), lambda row: row.isNotNull()),
+        lambda row, i: F.struct(
+            F.lit(audience).alias("audience"), (i + 1).alias("position"), *[row[c].alias(c) for c in ADVICE_COLUMNS]
+        ),
     )
 
 
-def best_outdoor_days(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> DataFrame:
-    """Per key with days scoring at least 80: sightseeing and airport tips from the top 3."""
-    return _best_rows(df, t, keys)
+def _traffic_panel(t: Thresholds) -> Column:
+    return _panel("traffic", [_rule_row(r) for r in traffic_rules(t)])
 
 
-TRAFFIC_ORDER = ("traffic_risk", "best_commute", "wet_roads", "heat_advisory")
+def _agriculture_panel(t: Thresholds) -> Column:
+    return _panel("agriculture", [_frost_row(t), _rain_row(t), _rule_row(planting_rule(t))])
 
 
-def _numbered(rows: DataFrame, order: Column, keys) -> DataFrame:
-    """Number a key's panel rows 1.. in ``order`` (a handful of rows per key)."""
-    pos = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-    return rows.select(*keys, pos.cast("int").alias("position"), *ADVICE_COLUMNS)
+def _tourism_panel(t: Thresholds) -> Column:
+    streak = F.col("streak")
+    pleasant = _panel_row("good_streak", None, streak, F.format_string("%d pleasant days in a row at most", streak))
+    return _panel("tourism", [*_best_rows(), _rule_row(avoid_rule(t)), F.when(streak > 0, pleasant)])
 
 
-def _traffic_rows(matches: DataFrame, keys) -> DataFrame:
-    rows = matches.where(F.col("insight").isin(list(TRAFFIC_ORDER)))
-    order = F.array_position(F.array(*[F.lit(x) for x in TRAFFIC_ORDER]), F.col("insight"))
-    return _numbered(rows, order, keys)
+def _with_streak(facts: DataFrame, df: DataFrame, t: Thresholds, keys) -> DataFrame:
+    return join_on_keys(facts, longest_streak(df, t.outdoor, keys), keys, "left")
 
 
-def _agriculture_rows(matches: DataFrame, facts: DataFrame, t: Thresholds, keys) -> DataFrame:
-    frost = join_on_keys(facts.select(*keys), matches.where(F.col("insight") == "frost_risk"), keys, "left")
-    none = F.col("insight").isNull()
-    frost_rows = frost.select(
-        *keys,
-        F.lit(1).alias("position"),
-        F.when(none, "no_frost").otherwise(F.col("insight")).alias("insight"),
-        "dates",
-        F.when(none, 0.0).otherwise(F.col("amount")).alias("amount"),
-        F.when(none, F.lit("All nights stay at or above freezing")).otherwise(F.col("message")).alias("message"),
-    )
-    rain_rows = _rainfall_rows(facts, t, keys).select(*keys, F.lit(2).alias("position"), *ADVICE_COLUMNS)
-    planting = matches.where(F.col("insight") == "planting_window").select(
-        *keys, F.lit(3).alias("position"), *ADVICE_COLUMNS
-    )
-    out = frost_rows.unionByName(rain_rows).unionByName(planting)
-    return out.withColumn("position", F.col("position").cast("int"))
-
-
-def _tourism_rows(df: DataFrame, matches: DataFrame, t: Thresholds, keys) -> DataFrame:
-    counts = matches.where(F.col("insight") == "_best_outdoor").select(*keys, "amount")
-    best = _best_rows(df, t, keys, counts).withColumn("_order", F.col("position"))
-    avoid = matches.where(F.col("insight") == "avoid_outdoor").withColumn("_order", F.lit(4))
-    streak = longest_streak(df, t.outdoor, keys).where(F.col("streak") > 0).select(
-        *keys,
-        F.lit(5).alias("_order"),
-        F.lit("good_streak").alias("insight"),
-        F.lit(None).cast("string").alias("dates"),
-        F.col("streak").cast("double").alias("amount"),
-        F.format_string("%d pleasant days in a row at most", F.col("streak")).alias("message"),
-    )
-    cols = [*keys, "_order", *ADVICE_COLUMNS]
-    union = best.select(*cols).unionByName(avoid.select(*cols)).unionByName(streak.select(*cols))
-    return _numbered(union, F.col("_order"), keys)
+def best_outdoor_days(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> DataFrame:
+    """Per key with days scoring at least 80: sightseeing and airport tips from the top 3."""
+    facts = _key_facts(df, [], t, keys, best=True)
+    return facts.select(*keys, F.inline(_panel("tourism", _best_rows()))).drop("audience")
 
 
 def traffic_insights(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> DataFrame:
     """Traffic panel: risk days, best commute days, wet roads, heat advisory (each if any)."""
-    return _traffic_rows(rule_matches(df, traffic_rules(t), keys), keys)
+    facts = _key_facts(df, traffic_rules(t), t, keys)
+    return facts.select(*keys, F.inline(_traffic_panel(t))).drop("audience")
 
 
 def agriculture_insights(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> DataFrame:
     """Agriculture panel: frost risk (or none), rainfall advice, then the planting window."""
-    matches = rule_matches(df, [frost_rule(t), planting_rule(t)], keys)
-    return _agriculture_rows(matches, _location_facts(df, t, keys), t, keys)
+    facts = _key_facts(df, [frost_rule(t), planting_rule(t)], t, keys)
+    return facts.select(*keys, F.inline(_agriculture_panel(t))).drop("audience")
 
 
 def tourism_insights(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> DataFrame:
     """Tourism panel: best-day tips, days to avoid, then the good-weather streak if above 0."""
-    matches = rule_matches(df, [avoid_rule(t), _best_count_rule(t)], keys)
-    return _tourism_rows(df, matches, t, keys)
+    facts = _with_streak(_key_facts(df, [avoid_rule(t)], t, keys, best=True), df, t, keys)
+    return facts.select(*keys, F.inline(_tourism_panel(t))).drop("audience")
 
 
 def insight_panels(df: DataFrame, t: Thresholds = DEFAULTS, keys=(LOCATION,)) -> DataFrame:
     """All three panels with an ``audience`` column, positions 1-based within each panel.
 
-    Every date rule of all panels is evaluated in one tagged pass.
+    The table is read twice: once for all rules, once for the streak, which needs the rows in order.
     """
-    rules = [*traffic_rules(t), frost_rule(t), planting_rule(t), avoid_rule(t), _best_count_rule(t)]
-    matches = rule_matches(df, rules, keys)
-    parts = [
-        ("traffic", _traffic_rows(matches, keys)),
-        ("agriculture", _agriculture_rows(matches, _location_facts(df, t, keys), t, keys)),
-        ("tourism", _tourism_rows(df, matches, t, keys)),
-    ]
-    out = None
-    for audience, panel in parts:
-        panel = panel.select(*keys, F.lit(audience).alias("audience"), "position", *ADVICE_COLUMNS)
-        out = panel if out is None else out.unionByName(panel)
-    return out
+    rules = [*traffic_rules(t), frost_rule(t), planting_rule(t), avoid_rule(t)]
+    facts = _with_streak(_key_facts(df, rules, t, keys, best=True), df, t, keys)
+    return facts.select(*keys, F.inline(F.concat(_traffic_panel(t), _agriculture_panel(t), _tourism_panel(t))))
 
 
 __all__ = [

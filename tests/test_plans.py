@@ -34,6 +34,13 @@ def test_first_matches_are_limited_before_the_shuffle(spark, tables_root):
     assert head.count("WindowGroupLimit") == 2
 
 
+@pytest.mark.parametrize("name,scans", [("frost_risk", 1), ("best_outdoor_days", 1), ("traffic_insights", 1),
+                                        ("agriculture_insights", 1), ("tourism_insights", 2), ("insight_panels", 2)])
+def test_panels_read_the_table_once_for_all_rules(spark, tables_root, name, scans):
+    text = plan_text(getattr(reports, name)(spark, f"{tables_root}/sf0.001"))
+    assert text.split("\n\n")[0].count("Scan parquet") == scans
+
+
 def test_bounded_slice_uses_a_group_limit(spark, tables_root):
     df = series.slice_by_position(read_table(spark, f"{tables_root}/sf0.001", "weather_data"), 30, 89)
     assert "WindowGroupLimit" in plan_text(df)
