@@ -134,3 +134,14 @@ def test_a_broken_off_load_is_finished_from_its_journal(spark):
     store.incremental_load(spark, twice, partly, journal=journal)
     days = sorted(r.forecast_date.day for r in scan_table(spark, partly).collect())
     assert days == [2, 3, 3, 4, 4]
+
+
+def test_load_audit_counts(spark):
+    from almanac.plans import loading
+    from tests.rows import CLEANING_INPUT, raw_frame
+
+    tables, path = scratch_path(spark, "tables"), scratch_path(spark, "test-store")
+    raw_frame(spark, CLEANING_INPUT).write.parquet(f"{tables}/raw_readings.parquet")  # January 1 to 7 of place 1
+    store.incremental_load(spark, batch(spark, 5, 9, dt.datetime(2024, 1, 1)), path)
+    (r,) = loading.load_audit(spark, tables, path).collect()
+    assert (r.found, r.inserted, r.skipped, r.existing, r.total) == (7, 4, 3, 5, 9)
