@@ -10,7 +10,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,9 +23,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-PIECES = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-)
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def load_encoding(ranks_path: str) -> tiktoken.Encoding:
@@ -123,16 +120,17 @@ class HarmonicPacker:
 def pack_documents(
     documents: DataFrame, ranks_path: str, capacity: int = 1024, end_of_document: int = 0
 ) -> DataFrame:
-    """One row for each piece of each document, with its sequence and its place there.
+    """One row for each piece of each document, with its token ids, its sequence and its place there.
 
+    ids holds the piece's ids as little-endian unsigned 32-bit numbers (``np.frombuffer(ids, "<u4")``).
     Every document's ids are followed by ``end_of_document``; a null or empty text has that id
     only.  Text that spells a special token is ordinary text.  Repeated rows and rows with a null
     doc_id are packed like any other.  Each task numbers its sequences from its partition's number
     times 2^40.  A task holds fewer than ``capacity`` tokens of each length class at a time.
     ``ranks_path`` must be readable on every executor.
     """
-    kinds = [pa.int64()] * 7
     names = [x.split()[0] for x in PIECES.split(", ")]
+    kinds = [pa.binary() if name == "ids" else pa.int64() for name in names]
 
     def table(rows: list[tuple]) -> pa.RecordBatch:
         columns = zip(*rows, strict=True) if rows else [[]] * 7
@@ -144,15 +142,17 @@ def pack_documents(
         end = np.array([end_of_document], dtype="<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
+            taken = 0  # tokens since the last output, which bound its size
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encode(text.as_py() or "") + end
                 size = len(ids) // 4
                 for start, length in packer.cut(size):
-                    crc = zlib.crc32(ids[4 * start : 4 * (start + length)])
-                    rows += packer.add((doc_id, start, length, crc, size), length)
-                if len(rows) >= 50_000:
-                    yield table(rows)
-                    rows = []
+                    piece = ids[4 * start : 4 * (start + length)]
+                    rows += packer.add((doc_id, start, length, piece, size), length)
+                    taken += length
+                    if len(rows) >= 50_000 or taken >= 1 << 22:
+                        yield table(rows)
+                        rows, taken = [], 0
             yield table(rows)
         yield table(packer.rest())
 

@@ -74,8 +74,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as token pieces in sequences of 1024."""
-    return packing.pack_documents(_table(spark, folder, "documents"), ranks_path(), 1024)
+    """All documents as token pieces in sequences of 1024, with a checksum in place of the ids."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), ranks_path(), 1024)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:

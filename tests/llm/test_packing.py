@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from almanac.llm import queries
 from almanac.llm.packing import HarmonicPacker, WordwiseEncoder, load_encoding, pack_documents
 
 
@@ -70,9 +71,16 @@ def test_documents_round_trip(spark, vocabulary):
     assert check_sequences(rows, 1024) == sum(len(ids_of(t or "")) + 1 for t in texts)
     for doc, text in enumerate(texts):
         ids, at = np.array(ids_of(text or "") + [0], dtype="<u4"), 0
-        for _, start, length, crc, size, _, _ in sorted(r for r in rows if r[0] == doc):
+        for _, start, length, piece, size, _, _ in sorted(r for r in rows if r[0] == doc):
             assert (start, size) == (at, ids.size)
-            assert crc == zlib.crc32(ids[start : start + length].tobytes())
+            assert piece == ids[start : start + length].tobytes()
             at += length
         assert at == ids.size
     assert pack_documents(documents.limit(0), path).count() == 0
+
+
+def test_checksums_of_pieces(spark, vocabulary, tmp_path):
+    spark.createDataFrame([(1, "sun and rain")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    ids = np.array(vocabulary[1]("sun and rain") + [0], dtype="<u4")
+    rows = queries.packed_sequences(spark, str(tmp_path)).collect()
+    assert {r.start: r.ids_crc32 for r in rows} == {r.start: zlib.crc32(ids[r.start :][: r.length].tobytes()) for r in rows}

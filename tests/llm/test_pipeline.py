@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import numpy as np
+
 import corpus_pipeline
+from almanac.llm import packing, queries
 
 
 def test_stages_pass_documents_on(spark, tables_root, tmp_path):
@@ -18,4 +23,9 @@ def test_stages_pass_documents_on(spark, tables_root, tmp_path):
             after = docs.count()
             assert 0.6 * before < after <= before, name
             before = after
-    assert docs.select("doc_id").distinct().count() == before
+            texts = {r.doc_id: r.text or "" for r in docs.select("doc_id", "text").collect()}
+    ids = defaultdict(bytes)
+    for piece in docs.orderBy("doc_id", "start").collect():
+        ids[piece.doc_id] += piece.ids
+    decode = packing.load_encoding(queries.ranks_path()).decode
+    assert {doc: decode(np.frombuffer(x, "<u4")[:-1].tolist()) for doc, x in ids.items()} == texts
