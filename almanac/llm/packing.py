@@ -11,7 +11,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+#: Marks in texts that have a token of their own, whatever surrounds them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -31,7 +33,7 @@ def load_encoding(ranks_path: str) -> tiktoken.Encoding:
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(
-        os.path.basename(ranks_path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        os.path.basename(ranks_path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS
     )
 
 
@@ -39,11 +41,13 @@ class WordwiseEncoder:
     """Token ids of a text as little-endian unsigned 32-bit numbers.
 
     A space before a letter or digit always begins a new word of the split pattern, so texts are
-    encoded between such spaces and the ids of recent words are reused.
+    encoded between such spaces and the ids of recent words are reused.  Special tokens hold no space,
+    so none is cut apart.
     """
 
     def __init__(self, encoding: tiktoken.Encoding, remembered: int = 500_000) -> None:
-        self.encode, self.split, self.remembered = encoding.encode_ordinary, re.compile(r"(?= \w)").split, remembered
+        self.encode = partial(encoding.encode, allowed_special="all")
+        self.split, self.remembered = re.compile(r"(?= \w)").split, remembered
         self.known: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
@@ -124,7 +128,7 @@ def pack_documents(
 
     ids holds the piece's ids as little-endian unsigned 32-bit numbers (``np.frombuffer(ids, "<u4")``).
     Every document's ids are followed by ``end_of_document``; a null or empty text has that id
-    only.  Text that spells a special token is ordinary text.  Repeated rows and rows with a null
+    only.  Text that spells a special token gets that token's id.  Repeated rows and rows with a null
     doc_id are packed like any other.  Each task numbers its sequences from its partition's number
     times 2^40.  A task holds fewer than ``capacity`` tokens of each length class at a time.
     ``ranks_path`` must be readable on every executor.

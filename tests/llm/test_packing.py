@@ -21,7 +21,6 @@ def vocabulary():
     if not folder:
         pytest.skip("TOKENIZER_DIR is not set")
     full = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    full.encode_special_tokens = True
     return f"{folder}/byte_bpe_50k.tiktoken", lambda text: full.encode(text, add_special_tokens=False).ids
 
 
@@ -34,6 +33,11 @@ def test_wordwise_ids_equal_those_of_the_whole_text(vocabulary):
         assert np.frombuffer(encode(text), "<u4").tolist() == ids_of(text), repr(text)
 
 
+def test_special_token_has_its_id(vocabulary):
+    encode = WordwiseEncoder(load_encoding(vocabulary[0]))
+    assert np.frombuffer(encode("a<|endoftext|>b"), "<u4").tolist() == [64, 50256, 65]
+
+
 def check_sequences(pieces, capacity):
     """Every sequence is gapless and needs no padding; returns the tokens in all."""
     sequences = defaultdict(list)
