@@ -15,6 +15,11 @@ portions of the Software.
 
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED."""
 
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{stop} either version {version} of the License, or
+(at your option) any later version."""
+
 
 @pytest.mark.parametrize(
     ("text", "licences"),
@@ -23,7 +28,15 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
         ("no full stop before\nLicensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
         ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
         ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+        ("This project is licensed under the MIT License - see the LICENSE file.", ["MIT"]),
+        ("This work is licensed under the Apache License, Version 2.0", ["Apache-2.0"]),
+        (GPL.format(stop=",", version=3), ["GPL-3.0"]),
+        (GPL.format(stop=";", version=2), ["GPL-2.0"]),
+        ("// subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy", ["MPL-2.0"]),
+        ("This is a Creative Commons text, licensed under CC BY-NC-SA 4.0.", []),
+        ("It is not licensed under the MIT License.", []),
         (MIT, ["MIT"]),
+        ("/*\n * Copyright (c) 2020 A. Name\n *\n" + "\n".join(f" * {line}" for line in MIT.split("\n")) + "\n */", ["MIT"]),
         ("\n\n".join(reversed(MIT.split("\n\n"))), []),
         ("The licence of the driver was valid.", []),
     ],
