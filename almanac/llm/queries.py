@@ -92,5 +92,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What every document keeps when strings of 400 bytes that occur again are removed."""
-    return repeats.remove_repeats(_table(spark, folder, "documents"), 400)
+    """Size and checksum of what every document keeps without strings of 400 bytes that occur again."""
+    return repeats.remove_repeats(_table(spark, folder, "documents"), 400).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -11,7 +11,6 @@ string that all of them contain, and single positions only where that string occ
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -168,41 +167,43 @@ def repeated_positions(texts: DataFrame, length: int, prefix: int, group: int =
     return same.unionByName(same_groups).unionByName(found)
 
 
-def removed_runs(text: bytes, first: np.ndarray, last: np.ndarray, length: int) -> tuple[int, int, str]:
-    """Bytes and maximal runs removed, and the SHA-256 of what is left, if the given starts repeat."""
+def cut_out(text: bytes, first: np.ndarray, last: np.ndarray, length: int) -> tuple[bytes, list[tuple[int, int]]]:
+    """What is left of a text, and the maximal runs (start, end) removed, if the given starts repeat."""
     edges = np.zeros(len(text) + 1, dtype=np.int64)
     np.add.at(edges, first, 1)
     np.add.at(edges, last + length, -1)
     gone = np.cumsum(edges[:-1]) > 0
-    spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + bool(gone[:1].any())
-    return int(gone.sum()), int(spans), sha256(np.frombuffer(text, np.uint8)[~gone].tobytes()).hexdigest()
+    turns = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+    return np.frombuffer(text, np.uint8)[~gone].tobytes(), list(zip(turns[::2].tolist(), turns[1::2].tolist(), strict=True))
 
 
 def remove_repeats(documents: DataFrame, length: int = 400, prefix: int = 64) -> DataFrame:
-    """What is left of each document without the strings of ``length`` bytes that occur again.
+    """Each document without the strings of ``length`` bytes that occur again.
 
-    Returns doc_id, n_bytes, n_removed, n_spans and kept_sha256 for each row.  A byte goes when any
-    repeated string covers it, in the same document or another.  A null text counts as empty;
-    repeated rows repeat each other's text.  ``prefix`` is a power of two below ``length``.
+    Returns doc_id, n_bytes (of the whole text), kept and removed for each row.  kept is binary, as a
+    cut may part the bytes of a character; removed lists the byte ranges taken out, ends exclusive.
+    A byte goes when any repeated string covers it, in the same document or another.  A null text
+    counts as empty; repeated rows repeat each other's text.  ``prefix`` is a power of two below
+    ``length``.
     """
     texts = _texts(documents)
     found = repeated_positions(texts, length, prefix).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     runs = stored(found, "repeated")
-    kinds = [pa.int64()] * 3 + [pa.string()]
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            sizes, kept, removed = [], [], []
             for text, found in zip(batch.column(1), batch.column(2), strict=True):
-                text = text.as_py()
+                left, gone = text.as_py(), []
+                sizes.append(len(left))
                 if found.is_valid:
                     first, last = (found.values.field(i).to_numpy() for i in range(2))
-                    rows.append((len(text), *removed_runs(text, first, last, length)))
-                else:
-                    rows.append((len(text), 0, 0, sha256(text).hexdigest()))
-            columns = zip(*rows, strict=True) if rows else [[]] * 4
-            yield pa.record_batch([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], names)
+                    left, gone = cut_out(left, first, last, length)
+                kept.append(left)
+                removed.append(gone)
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(removed, spans)]
+            yield pa.record_batch(columns, ["doc_id", "n_bytes", "kept", "removed"])
 
     joined = texts.join(runs, "doc", "left").select("doc_id", "text", "runs")
-    return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return joined.mapInArrow(cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>")

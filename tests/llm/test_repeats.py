@@ -8,6 +8,7 @@ from hashlib import sha256
 
 import pytest
 
+from almanac.llm import queries
 from almanac.llm.repeats import remove_repeats
 
 
@@ -19,9 +20,9 @@ def brute_force(texts, length):
         for i in range(len(d) - length + 1):
             if seen[d[i : i + length]] > 1:
                 gone.update(range(i, i + length))
-        spans = sum(i - 1 not in gone for i in gone)
-        kept = bytes(b for i, b in enumerate(d) if i not in gone)
-        yield len(d), len(gone), spans, sha256(kept).hexdigest()
+        starts = sorted(i for i in gone if i - 1 not in gone)
+        ends = sorted(i + 1 for i in gone if i + 1 not in gone)
+        yield len(d), bytes(b for i, b in enumerate(d) if i not in gone), list(zip(starts, ends, strict=True))
 
 
 def made_up_texts(seed, alphabet, size):
@@ -42,13 +43,22 @@ def made_up_texts(seed, alphabet, size):
 def test_matches_brute_force(spark, seed, alphabet, length, prefix):
     texts = made_up_texts(seed, alphabet, length)
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, doc string")
-    got = {r.doc_id: tuple(r)[1:] for r in remove_repeats(rows, length, prefix).collect()}
+    found = remove_repeats(rows, length, prefix).collect()
+    got = {r.doc_id: (r.n_bytes, bytes(r.kept), [tuple(x) for x in r.removed]) for r in found}
     assert [got[i] for i in range(len(texts))] == list(brute_force(texts, length))
 
 
 def test_repeated_rows_and_null_ids(spark):
     text = "".join(map(str, range(200)))
     rows = spark.createDataFrame([(1, text), (1, text), (None, text[:450]), (None, None)], "doc_id long, text string")
-    got = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in remove_repeats(rows).collect())
+    got = sorted((r.doc_id or 0, r.n_bytes, r.n_bytes - len(r.kept)) for r in remove_repeats(rows).collect())
     assert got == [(0, 0, 0), (0, 450, 450), (1, 490, 490), (1, 490, 490)]
     assert remove_repeats(rows.limit(0)).count() == 0
+
+
+def test_counts_and_checksums(spark, tmp_path):
+    text = "".join(map(str, range(200)))
+    rows = spark.createDataFrame([(1, "ab" + text), (2, text + "é")], "doc_id long, text string")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    got = sorted(tuple(r) for r in queries.without_repeats(spark, str(tmp_path)).collect())
+    assert got == [(1, 492, 490, 1, sha256(b"ab").hexdigest()), (2, 492, 490, 1, sha256("é".encode()).hexdigest())]
