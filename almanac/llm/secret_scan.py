@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
@@ -27,13 +28,16 @@ KNOWN = (
 )
 RANDOM = "random"
 #: Strings that may be random: letters and digits mixed, with the signs of base64 and of URLs.
-_CANDIDATE = re.compile(r"(?<![\w+/-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}")
-#: Digests (MD5, SHA-1, SHA-2 in hexadecimal), UUIDs, and runs of words or numbers joined by signs.
-_IDENTIFIER = re.compile(
+#: Of shorter ones too many are names, such as krb5-rsh-server.
+_CANDIDATE = re.compile(r"(?<![\w+/-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Digests (MD5, SHA-1, SHA-2 in hexadecimal) and UUIDs.
+_DIGEST = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|(?:[A-Za-z]+|[0-9]+)(?:[+/_-]+(?:[A-Za-z]+|[0-9]+))*)"
+    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})"
 )
+#: Digests, and runs of words or numbers joined by signs.
+_IDENTIFIER = re.compile(rf"{_DIGEST.pattern}|(?:[A-Za-z]+|[0-9]+)(?:[+/_-]+(?:[A-Za-z]+|[0-9]+))*")
+_PATH_PART = re.compile(r"[^/]+")
 
 Span = tuple[int, int, str]
 
@@ -44,9 +48,31 @@ class SecretScanner:
     def __init__(self, ranks_path: str, min_ratio: float = 2.0) -> None:
         self.encode, self.min_ratio = load_encoding(ranks_path).encode_ordinary, min_ratio
 
+    def is_dense(self, text: str) -> bool:
+        """Fewer than ``min_ratio`` characters a token."""
+        return len(text) < self.min_ratio * len(self.encode(text))
+
     def is_random(self, text: str) -> bool:
-        """Fewer than ``min_ratio`` characters a token, and no known digest or identifier."""
-        return not _IDENTIFIER.fullmatch(text) and len(text) < self.min_ratio * len(self.encode(text))
+        """Whether a string of a random one's form is dense, and no known digest or identifier."""
+        return bool(_CANDIDATE.fullmatch(text)) and not _IDENTIFIER.fullmatch(text) and self.is_dense(text)
+
+    def random_parts(self, text: str, start: int, end: int) -> list[Span]:
+        """The stretch from start to end if it is random, or else its random parts between slashes.
+
+        Words of a path would hide a random string beside them, so they are set apart.  Neighbouring
+        parts that are no words stay together, since random strings may contain slashes.
+        """
+        if self.is_random(text[start:end]):
+            return [(start, end, RANDOM)]
+        runs, joined = [], False
+        for part in _PATH_PART.finditer(text, start, end):
+            dense = self.is_dense(part[0]) and not _DIGEST.fullmatch(part[0])
+            if dense and joined:
+                runs[-1] = (runs[-1][0], part.end(), RANDOM)
+            elif dense:
+                runs.append((part.start(), part.end(), RANDOM))
+            joined = dense
+        return [run for run in runs if self.is_random(text[run[0] : run[1]])]
 
     def known(self, text: str) -> list[Span]:
         """Credentials of known forms, by start and then kind."""
@@ -59,13 +85,22 @@ class SecretScanner:
         return [(start, end, KNOWN[k][0]) for start, k, end in sorted(found)]
 
     def scan(self, text: str) -> list[Span]:
-        """Known forms, and random strings that overlap none of them, by start."""
+        """Known forms, and random strings outside them, by start."""
         known = self.known(text)
-        more = [
-            (m.start(), m.end(), RANDOM)
-            for m in _CANDIDATE.finditer(text)
-            if not any(s < m.end() and m.start() < e for s, e, _ in known) and self.is_random(m[0])
-        ]
+        more: list[Span] = []
+        ahead = 0  # the first known span that may reach into the candidate or a later one
+        for m in _CANDIDATE.finditer(text):
+            at = m.start()
+            while ahead < len(known) and known[ahead][1] <= at:
+                ahead += 1
+            for start, end, _ in islice(known, ahead, None):
+                if start >= m.end():
+                    break
+                if start > at:
+                    more += self.random_parts(text, at, start)
+                at = max(at, end)
+            if at < m.end():
+                more += self.random_parts(text, at, m.end())
         return sorted(known + more, key=lambda x: x[0])
 
     def redact(self, text: str, mark: str = "[secret]") -> str:

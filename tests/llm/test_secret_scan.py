@@ -46,6 +46,20 @@ def test_random_strings_but_no_identifiers(ranks):
         assert scanner.scan(known) == [], known
 
 
+def test_random_strings_in_paths(ranks):
+    scanner, key, digest = SecretScanner(ranks), "Zk3vQ9xT7bLw2RpY8mHc5JdN", "0123456789abcdef" * 2 + "01234567"
+    path = "com/download/customer/documents/shared/public/archive/international/publications/"
+    for text, secret in (
+        (path + key, key),
+        (path + "Zk3vQ9xT7b/Lw2RpY8mHc5JdN/menu/start", "Zk3vQ9xT7b/Lw2RpY8mHc5JdN"),
+        (f"com/repo/{digest}/{key}", "/" + key),
+        ("see Zk3vQ9xT7bLw2RpY", "Zk3vQ9xT7bLw2RpY"),
+    ):
+        assert [text[s:e] for s, e, k in scanner.scan(text) if k == "random"] == [secret]
+        assert secret not in scanner.redact(text)
+    assert scanner.scan(path + "2024/report-7") == []
+
+
 def test_tables(spark, ranks):
     rows = [(1, "password=abcdefgh1234 ok", 24, "a"), (2, None, None, "b"), (3, "", 0, "c"), (3, "clean text", 99, "d"), (None, "clean", 5, "e")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, spans string")
