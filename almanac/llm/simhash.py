@@ -44,15 +44,16 @@ def fingerprint(text: bytes | None, words_per_shingle: int = 3, seed: int = 42)
 
 
 def fingerprints(documents: DataFrame, words_per_shingle: int = 3) -> DataFrame:
-    """doc_id and code (the fingerprint) of each document."""
+    """doc_id, code (the fingerprint) and text_id (a hash of the exact text) of each document."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = [fingerprint(x.as_py(), words_per_shingle) for x in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(codes, pa.int64())], ["doc_id", "code"])
+            columns = [batch.column(0), pa.array(codes, pa.int64()), batch.column(2)]
+            yield pa.record_batch(columns, ["doc_id", "code", "text_id"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInArrow(code, "doc_id long, code long")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.xxhash64("text"))
+    return texts.mapInArrow(code, "doc_id long, code long, text_id long")
 
 
 def _signed(x: int) -> Column:
@@ -110,13 +111,8 @@ def near_links(codes: DataFrame, max_bits: int = 2) -> DataFrame:
     return links.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
 
 
-def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """doc_id, code and component_id of each document row.
-
-    component_id is the smallest doc_id reachable through fingerprints that differ in at most
-    ``max_bits`` bits.  Rows with a null doc_id take part; their group's id is null only when no
-    member has one.  Repeated rows each get their row.
-    """
+def _grouped(documents: DataFrame, words_per_shingle: int, max_bits: int) -> DataFrame:
+    """doc_id, code, text_id, root (a code that names the group) and component_id of each row."""
     coded = fingerprints(documents, words_per_shingle).checkpoint()
     groups = coded.groupBy("code").agg(F.min("doc_id").alias("first_id"))
     if max_bits:
@@ -125,19 +121,31 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, max_bits:
             "code", "first_id", F.coalesce("root", "code").alias("root")
         )
         lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        groups = rooted.join(lowest, "root").select("code", "component_id")
+        groups = rooted.join(lowest, "root").select("code", "root", "component_id")
     else:
-        groups = groups.withColumnRenamed("first_id", "component_id")
-    return coded.join(groups, "code").select("doc_id", "code", "component_id")
+        groups = groups.select("code", F.col("code").alias("root"), F.col("first_id").alias("component_id"))
+    return coded.join(groups, "code")
+
+
+def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """doc_id, code and component_id of each document row.
+
+    component_id is the smallest doc_id reachable through fingerprints that differ in at most
+    ``max_bits`` bits.  Rows with a null doc_id take part; their group's id is null only when no
+    member has one.  Repeated rows each get their row.
+    """
+    return _grouped(documents, words_per_shingle, max_bits).select("doc_id", "code", "component_id")
 
 
 def keep_one_per_group(documents: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents without near duplicates: of each group, the row with the smallest doc_id stays.
 
-    Of rows that repeat the kept doc_id one stays.  Rows without a doc_id are kept as they are,
-    since nothing tells them apart.
+    Different texts with one doc_id are told apart; of equal rows one stays.  Rows without a doc_id
+    are kept as they are.
     """
-    grouped = near_duplicates(documents.where("doc_id IS NOT NULL"), words_per_shingle, max_bits)
-    kept = grouped.where("doc_id = component_id").select("doc_id").distinct()
-    stay = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return stay.unionByName(documents.where("doc_id IS NULL")).select(documents.columns)
+    grouped = _grouped(documents.where("doc_id IS NOT NULL"), words_per_shingle, max_bits)
+    kept = grouped.groupBy("root").agg(F.min(F.struct("doc_id", F.col("text_id").alias("_text_id"))).alias("row"))
+    key = ["doc_id", "_text_id"]
+    stay = documents.withColumn("_text_id", F.xxhash64("text")).join(kept.select("row.*"), key, "left_semi")
+    stay = stay.dropDuplicates(key).select(documents.columns)
+    return stay.unionByName(documents.where("doc_id IS NULL"))

@@ -72,3 +72,9 @@ def test_groups_and_what_stays(spark):
     assert stay.columns == documents.columns
     assert sorted(r.doc_id or 0 for r in stay.collect()) == [0, 3, 5, 9]
     assert near_duplicates(documents.limit(0)).count() == 0
+
+
+def test_another_text_with_the_same_id_stays(spark):
+    copied, other = "one two three four five six", "other words stand here"
+    documents = spark.createDataFrame([(3, copied), (5, copied), (5, other)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in keep_one_per_group(documents).collect()) == [(3, copied), (5, other)]
