@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm import (
-    decontamination, hnsw, licenses, packing, quality, repeats, secret_scan, simhash, toxicity, warc,
+    decontamination, divergence, hnsw, licenses, packing, quality, repeats, secret_scan, simhash, toxicity, warc,
 )
 from almanac.session import scratch_path
 
@@ -97,3 +97,8 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words, and the terms that set each apart."""
+    return divergence.audit_sources(_table(spark, folder, "documents"), min_docs=30, top_terms=50)
