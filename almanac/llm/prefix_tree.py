@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +21,9 @@ from almanac.llm.storage import stored
 
 #: Odd multipliers of two independent polynomial hashes modulo 2^64.
 _BASES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
-#: Identifies the sequence without turns.
-ROOT = bytes(16)
 
-_STEPS = "part int, row long, conv_id long, depth long, node binary, parent binary, words long, joined boolean"
+_NODE = "struct<a: long, b: long>"
+_STEPS = f"conv_id long, depth long, node {_NODE}, parent {_NODE}, words long"
 
 
 def _powers(exponents: np.ndarray) -> np.ndarray:
@@ -34,13 +32,11 @@ def _powers(exponents: np.ndarray) -> np.ndarray:
 
 
 def _ids(hashes: np.ndarray) -> pa.Array:
-    """Two 64-bit numbers a row as 16 bytes."""
-    data = pa.py_buffer(np.ascontiguousarray(hashes).tobytes())
-    return pa.Array.from_buffers(pa.binary(16), len(hashes), [None, data]).cast(pa.binary())
+    return pa.StructArray.from_arrays([pa.array(hashes[:, i].view(np.int64)) for i in (0, 1)], ["a", "b"])
 
 
 def _hashes(ids: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(ids.to_pylist()), np.uint64).reshape(-1, 2)
+    return np.column_stack([part.to_numpy().view(np.uint64) for part in ids.flatten()])
 
 
 def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,16 +54,16 @@ def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.append(True, conv[1:] != conv[:-1]))
         lengths = np.diff(np.append(starts, conv.size))
         first = conv[0] if first is None else first
-        carried = np.where(conv == last, depth, 0) if last is not None and conv[0] == last else np.zeros(conv.size, np.int64)
+        carried = np.where(conv == last, depth, 0) if last is not None else np.zeros(conv.size, np.int64)
         place = np.arange(conv.size) - np.repeat(starts, lengths) + carried
         terms = turns * _powers(place)
         sums = np.cumsum(terms, axis=0, dtype=np.uint64)
         before = np.repeat((sums - terms)[starts], lengths, axis=0)
         sums = sums - before + np.where((carried > 0)[:, None], total, np.uint64(0))
         yield pa.record_batch([
-            pa.array(np.full(conv.size, part, np.int32)), pa.array(np.arange(row, row + conv.size)), batch.column(0),
-            pa.array(place + 1), _ids(sums), _ids(sums - terms), batch.column(3), pa.array(conv == first),
-        ], ["part", "row", "conv_id", "depth", "node", "parent", "words", "joined"])
+            batch.column(0), pa.array(place + 1), _ids(sums), _ids(sums - terms), batch.column(3),
+            pa.array(np.full(conv.size, part, np.int32)), pa.array(np.arange(row, row + conv.size)), pa.array(conv == first),
+        ], ["conv_id", "depth", "node", "parent", "words", "part", "row", "joined"])
         row, last, depth, total = row + conv.size, conv[-1], int(place[-1]) + 1, sums[-1]
 
 
@@ -84,13 +80,13 @@ def prefixes(turns: DataFrame, order_by: list[str]) -> DataFrame:
         F.col("conv_id").cast("long"), F.xxhash64(*text), F.xxhash64(F.lit("turn"), *text),
         F.regexp_count(text[1], F.lit(r"[^\x20\x09-\x0D]+")).cast("long"),
     )
-    steps = stored(hashed.mapInArrow(_number, _STEPS), "turns")
+    steps = stored(hashed.mapInArrow(_number, f"{_STEPS}, part int, row long, joined boolean"), "turns")
     ends = steps.groupBy("part").agg(F.max_by(F.struct("conv_id", "depth", "node", "joined"), "row").alias("end"))
     # One row for each partition, whatever the number of turns.
     carry, open_conv, depth, total = {}, None, 0, np.zeros(2, np.uint64)
     for part, end in sorted((r["part"], r["end"]) for r in ends.collect()):
         carry[part] = open_conv, depth, total
-        local = _hashes(pa.array([bytes(end["node"])]))[0]
+        local = np.array(end["node"], dtype=np.int64).view(np.uint64)
         if end["joined"] and end["conv_id"] == open_conv:
             total = total + local * _powers(np.array([depth]))[0]
             depth += end["depth"]
@@ -99,61 +95,90 @@ def prefixes(turns: DataFrame, order_by: list[str]) -> DataFrame:
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            part, conv, place, node, parent, words = (batch.column(i) for i in range(6))
-            for p in pc.unique(part).to_pylist():
+            conv, place, part = (batch.column(i).to_numpy() for i in (0, 1, 5))
+            ids = [_hashes(batch.column(i)) for i in (2, 3)]
+            for p in np.unique(part).tolist():
                 open_conv, depth, total = carry[p]
-                late = pc.and_(pc.equal(part, p), pc.equal(conv, open_conv)) if depth else None
-                if late is None or not pc.any(late).as_py():
-                    continue
-                add = _powers(np.array([depth]))
-                node, parent = (
-                    pc.replace_with_mask(ids, late, _ids(_hashes(ids.filter(late)) * add + total)) for ids in (node, parent)
-                )
-                place = pc.if_else(late, pc.add(place, depth), place)
-            yield pa.record_batch([conv, place, node, parent, words], ["conv_id", "depth", "node", "parent", "words"])
-
-    return steps.select("part", "conv_id", "depth", "node", "parent", "words").mapInArrow(
-        finish, "conv_id long, depth long, node binary, parent binary, words long"
-    )
+                if depth:
+                    late = (part == p) & (conv == open_conv)
+                    place = np.where(late, place + depth, place)
+                    ids = [np.where(late[:, None], x * _powers(np.array([depth])) + total, x) for x in ids]
+            columns = [batch.column(0), pa.array(place), *map(_ids, ids), batch.column(4)]
+            yield pa.record_batch(columns, ["conv_id", "depth", "node", "parent", "words"])
+
+    return steps.select("conv_id", "depth", "node", "parent", "words", "part").mapInArrow(finish, _STEPS)
+
+
+def _node(a: Column | None, b: Column | None) -> Column:
+    return F.struct(a.alias("a"), b.alias("b")).cast(_NODE)
+
+
+def _combined(node: str) -> Column:
+    """Exclusive or of node ids: of a single node, the id itself."""
+    return _node(F.bit_xor(f"{node}.a"), F.bit_xor(f"{node}.b"))
+
+
+def _changed(node: str, change: str) -> Column:
+    zero = F.lit(0).cast("long")
+    return _node(*(F.col(f"{node}.{x}").bitwiseXOR(F.coalesce(f"{change}.{x}", zero)) for x in "ab"))
+
+
+def _added(values: list[str]) -> list[Column]:
+    return [(F.col(v) + F.coalesce(f"{v}_up", F.lit(0))).alias(v) for v in values]
 
 
 def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
     """node and, for each of ``values``, the sum over the node and all nodes below it.
 
-    ``nodes`` has node, parent (null at the root), depth and the values.  A round first rakes all
-    leaves into their parents.  It then splices out nodes with one child whose depth has the
-    round's bit set while their parent's has not: no two neighbours go at once, and a chain halves.
+    ``nodes`` has node and parent (each a struct of two numbers; parent is null at the root), depth
+    and the values.  A round first rakes all leaves into their parents.  It then splices out nodes
+    with one child whose depth has the round's bit set while their parent's has not: no two
+    neighbours go at once, and a chain halves.  A node keeps its children's number and combined id,
+    so that both steps are one aggregate and one join on distinct nodes.
     """
     sums = [F.sum(v).alias(f"{v}_up") for v in values]
-    live = stored(nodes.select("node", "parent", "depth", (F.col("depth") - 1).alias("above"), *values), "tree")
+    inner = nodes.where("parent IS NOT NULL")
+    children = inner.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("children"), _combined("node").alias("child"))
+    live = stored(nodes.join(children, "node", "left").select(
+        "node", "parent", "depth", (F.col("depth") - 1).alias("above"), F.coalesce("children", F.lit(0)).alias("children"),
+        "child", *values,
+    ), "tree")
     bits = max((live.agg(F.max("depth")).first()[0] or 0).bit_length(), 1)
     removed, number = [], 0
     while not live.where("parent IS NOT NULL").isEmpty():
-        state = live.join(live.select(F.col("parent").alias("node")).distinct().withColumn("inner", F.lit(True)), "node", "left")
-        leaf = F.col("inner").isNull() & F.col("parent").isNotNull()
-        raked = state.where("parent IS NOT NULL").groupBy(F.col("parent").alias("node")).agg(
-            *(F.sum(F.when(leaf, F.col(v))).alias(f"{v}_up") for v in values),
-            F.count(F.when(~leaf, True)).alias("children"), F.min(F.when(~leaf, F.col("node"))).alias("child"),
-        )
         bit = F.lit(1 << number % bits).cast("long")
-        spliced = (F.col("children") == 1) & F.col("above").bitwiseAND(bit).eqNullSafe(0) & (F.col("depth").bitwiseAND(bit) != 0)
-        state = state.join(raked, "node", "left").select(
-            "node", "parent", "depth", "above", "child", *_added(values),
-            F.when(leaf, "leaf").when(spliced & F.col("parent").isNotNull(), "spliced").otherwise("live").alias("state"),
+        leaf = (F.col("children") == 0) & F.col("parent").isNotNull()
+        raked = live.where(leaf).groupBy(F.col("parent").alias("node")).agg(
+            F.count("*").alias("gone"), _combined("node").alias("change"), *sums
+        )
+        alone = (F.col("children") == F.coalesce("gone", F.lit(0)) + 1) & F.col("parent").isNotNull()
+        state = live.join(raked, "node", "left").select(
+            "node", "parent", "depth", "above", (F.col("children") - F.coalesce("gone", F.lit(0))).alias("children"),
+            _changed("child", "change").alias("child"), *_added(values),
+            F.when(leaf, "leaf").when(
+                alone & (F.col("depth").bitwiseAND(bit) != 0) & (F.col("above").bitwiseAND(bit) == 0), "spliced"
+            ).otherwise("live").alias("state"),
         )
-        state = stored(state, "tree")
-        removed.append(state.where("state <> 'live'").select("node", F.when(F.col("state") == "spliced", F.col("child")).alias("below"), *values))
         gone = state.where("state = 'spliced'")
-        nothing = [F.lit(None).cast("long").alias(v) for v in values]
-        news = gone.select(F.col("parent").alias("node"), F.lit(None).cast("binary").alias("to"), F.lit(None).cast("long").alias("to_depth"), *values)
-        news = news.unionByName(gone.select(F.col("child").alias("node"), F.col("parent").alias("to"), F.col("above").alias("to_depth"), *nothing))
-        news = news.groupBy("node").agg(F.max("to").alias("to"), F.max("to_depth").alias("to_depth"), *sums)
-        live = stored(state.where("state = 'live'").join(news, "node", "left").select(
-            "node", F.coalesce("to", "parent").alias("parent"), "depth", F.coalesce("to_depth", "above").alias("above"), *_added(values)
+        swapped = _changed("node", "child").alias("change")
+        nothing = {v: F.lit(None).cast("long") for v in values}
+        news = gone.select(F.col("parent").alias("node"), swapped, _node(F.lit(None), F.lit(None)).alias("to"), F.lit(None).cast("long").alias("to_depth"), *values)
+        news = news.unionByName(gone.select(
+            F.col("child").alias("node"), _node(F.lit(None), F.lit(None)).alias("change"),
+            F.col("parent").alias("to"), F.col("above").alias("to_depth"), *(x.alias(v) for v, x in nothing.items()),
+        ))
+        news = news.groupBy("node").agg(
+            _combined("change").alias("change"), F.max("to_depth").alias("to_depth"), _combined("to").alias("to"), *sums
+        )
+        state = stored(state.join(news, "node", "left").select(
+            "node", F.when(F.col("to_depth").isNotNull(), F.col("to")).otherwise(F.col("parent")).alias("parent"), "depth",
+            F.coalesce("to_depth", "above").alias("above"), "children", _changed("child", "change").alias("child"),
+            *_added(values), "state",
         ), "tree")
-        number += 1
+        removed.append(state.where("state <> 'live'").select("node", F.when(F.col("state") == "spliced", F.col("child")).alias("below"), *values))
+        live, number = state.where("state = 'live'").drop("state"), number + 1
     # A spliced node lacks what is below it: follow the pointers, twice as far each time.
-    totals = live.select("node", F.lit(None).cast("binary").alias("below"), *values)
+    totals = live.select("node", F.lit(None).cast(_NODE).alias("below"), *values)
     for rows in removed:
         totals = totals.unionByName(rows)
     for _ in range(number.bit_length()):
@@ -163,26 +188,22 @@ def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
     return totals.select("node", *values)
 
 
-def _added(values: list[str]) -> list[Column]:
-    return [(F.col(v) + F.coalesce(f"{v}_up", F.lit(0))).alias(v) for v in values]
-
-
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Checksum of the ids at each node; rows come sorted by node and id."""
     node, digest = None, None
     for batch in batches:
         done = []
-        for key, conv in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+        for *key, conv in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             if key == node:
                 digest.update(b",%d" % conv)
                 continue
             if node is not None:
-                done.append((node, digest.hexdigest()))
+                done.append((*node, digest.hexdigest()))
             node, digest = key, hashlib.sha256(b"%d" % conv)
         if done:
-            yield pa.record_batch([pa.array(c) for c in zip(*done, strict=True)], ["node", "ends_sha256"])
+            yield pa.record_batch([pa.array(c) for c in zip(*done, strict=True)], ["a", "b", "ends_sha256"])
     if node is not None:
-        yield pa.record_batch([pa.array([node]), pa.array([digest.hexdigest()])], ["node", "ends_sha256"])
+        yield pa.record_batch([pa.array([x]) for x in (*node, digest.hexdigest())], ["a", "b", "ends_sha256"])
 
 
 def _with_parents(nodes: DataFrame) -> DataFrame:
@@ -216,7 +237,7 @@ def prefix_tree(turns: DataFrame, order_by: tuple[str, ...] = ("turn",), convers
     """
     steps = stored(prefixes(turns, list(order_by)), "prefixes")
     ends = steps.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node"))
-    root = F.lit(ROOT)
+    root = _node(F.lit(0), F.lit(0))
     if conversations is not None:
         silent = conversations.select(F.col("conv_id").cast("long")).where("conv_id IS NOT NULL").distinct()
         ends = ends.unionByName(silent.join(ends, "conv_id", "left_anti").withColumn("node", root))
@@ -227,7 +248,7 @@ def prefix_tree(turns: DataFrame, order_by: tuple[str, ...] = ("turn",), convers
     )
     whole = ends.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")).where("n_convs > 0").select(
         root.alias("node"), "conv_id", "n_convs", F.lit(0).cast("long").alias("depth"),
-        F.lit(None).cast("binary").alias("parent"), F.lit(0).cast("long").alias("words"),
+        F.lit(None).cast(_NODE).alias("parent"), F.lit(0).cast("long").alias("words"),
     )
     nodes = nodes.unionByName(whole)
     children = nodes.where("parent IS NOT NULL").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
@@ -236,9 +257,9 @@ def prefix_tree(turns: DataFrame, order_by: tuple[str, ...] = ("turn",), convers
         "node", "parent", "depth", (F.col("n_children") == 0).cast("long").alias("n_leaves"),
         ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens"),
     ), ["n_leaves", "saved_tokens"])
-    digests = ends.select("node", "conv_id").repartition("node").sortWithinPartitions("node", "conv_id").mapInArrow(
-        _digests, "node binary, ends_sha256 string"
-    )
+    digests = ends.select("node.*", "conv_id").repartition("a", "b").sortWithinPartitions("a", "b", "conv_id").mapInArrow(
+        _digests, "a long, b long, ends_sha256 string"
+    ).select(_node(F.col("a"), F.col("b")).alias("node"), "ends_sha256")
     return _with_parents(nodes).join(totals, "node").join(digests, "node", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),

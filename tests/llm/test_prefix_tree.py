@@ -76,7 +76,7 @@ def test_one_conversation_over_many_partitions(spark):
     assert len(nodes) == len(rows)
     for (conv, depth), (node, parent) in nodes.items():
         assert node == nodes[3, depth][0]
-        assert parent == (nodes[conv, depth - 1][0] if depth > 1 else bytes(16))
+        assert parent == (nodes[conv, depth - 1][0] if depth > 1 else (0, 0))
     assert len({node for node, _ in nodes.values()}) == 900
 
 
@@ -89,7 +89,8 @@ def test_totals_of_random_trees(spark):
     want = [i % 5 for i in range(700)]
     for i in range(699, 0, -1):
         want[parent[i]] += want[i]
-    name = lambda i: None if i is None else bytearray(b"%05d" % i)
+    name = lambda i: None if i is None else (i, -i)
     rows = [(name(i), name(parent[i]), depth[i], i % 5) for i in range(700)]
-    totals = subtree_totals(spark.createDataFrame(rows, "node binary, parent binary, depth long, size long"), ["size"])
-    assert {int(r.node): r.size for r in totals.collect()} == dict(enumerate(want))
+    node = "struct<a: long, b: long>"
+    totals = subtree_totals(spark.createDataFrame(rows, f"node {node}, parent {node}, depth long, size long"), ["size"])
+    assert {r.node.a: r.size for r in totals.collect()} == dict(enumerate(want))
