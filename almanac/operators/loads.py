@@ -51,6 +51,22 @@ def rows_to_append(
     return earliest_fetch_rows(new_rows(batch, existing, keys), order, keys)
 
 
+def rows_that_win(batch: DataFrame, existing: DataFrame, order, keys=LOAD_KEYS) -> DataFrame:
+    """The rows that a load appends when fetches may arrive in any order.
+
+    ``existing`` has the ``order`` columns too, null in rows that no fetch may replace.  Per key the
+    batch's earliest fetch wins if the key is unseen or was stored by a later fetch; the column
+    ``replaces`` then holds that fetch's order.
+    """
+    rank = F.struct(*order)
+    stored = existing.groupBy(*keys).agg(
+        F.min(rank).alias("_stored"), F.bool_or(F.col(order[0]).isNull()).alias("_fixed")
+    )
+    met = earliest_fetch_rows(batch, order, keys).join(stored, list(keys), "left")
+    later = ~F.col("_fixed") & (rank < F.col("_stored"))
+    return met.where(F.col("_fixed").isNull() | later).select(*batch.columns, F.col("_stored").alias("replaces"))
+
+
 def forecast_revisions(batch: DataFrame, existing: DataFrame, keys=LOAD_KEYS) -> DataFrame:
     """Per stored (location, date) that fetches also carry: how far fetched values stray from it.
 
@@ -83,4 +99,5 @@ def forecast_revisions(batch: DataFrame, existing: DataFrame, keys=LOAD_KEYS) ->
 
 
 __all__ = [
-    "forecast_revisions","LOAD_KEYS", "earliest_fetch_rows", "new_rows", "rows_to_append", "stored_keys"]
+    "LOAD_KEYS", "earliest_fetch_rows", "forecast_revisions", "new_rows", "rows_that_win", "rows_to_append", "stored_keys",
+]

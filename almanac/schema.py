@@ -16,6 +16,10 @@ CATEGORY = "weather_category"
 # A fetch is one HTTP response: every raw row of one place, run and landing instant.
 FETCH_KEYS = (LOCATION, "batch_id", "fetched_at")
 
+# Payloads compete for a date in this order.  Loads that take them in any order store it with each row.
+FETCH_SCHEMA = T.StructType([T.StructField("fetched_at", T.TimestampType()), T.StructField("payload_id", T.LongType())])
+FETCH_ORDER = tuple(FETCH_SCHEMA.names)
+
 # The clean table's columns, in stored order.
 CLEAN_COLUMNS = (LOCATION, DATE, TMAX, TMIN, PROB, TOTAL, RANGE, CATEGORY)
 # The seven names a stored table must carry (the location key is ours).

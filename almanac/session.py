@@ -53,3 +53,16 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used path under the shared folder, for one run's table or checkpoint."""
     return f"{shared_dir(spark)}/almanac/{name}-{uuid.uuid4().hex}"
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str] | None:
+    """What lies directly in ``folder``; None when there is no such folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else None
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove an intermediate table.  Only for folders that the caller itself has made in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

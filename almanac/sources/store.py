@@ -5,38 +5,44 @@ never rewritten.  Writes go through a rebalance so adaptive execution sizes file
 splits a hot month across tasks, and an append first reads only the stored months the batch
 touches (partition pruning) plus row groups in its date range (Parquet statistics).
 
-The rows to append are written to the load's journal folder before the store is touched.  The
-append then reads only the journal, so a retried task never sees the load's own output, and a
-load that broke off while its files were being committed can be finished from there.
+A load computes its batch once, into its journal folder, and learns its date range on the way.  The
+rows to append are written there too before the store is touched.  The append then reads only the
+journal, so a retried task never sees the load's own output, and a load that broke off while its
+files were being committed can be finished from there.
+
+Loads whose fetches may arrive in any order store each row's fetch with it.  When an earlier fetch
+turns up for a date, its rows are appended and the later fetch is listed under ``<store>/_replaced``,
+which every read of the store honours.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.operators.loads import LOAD_KEYS, rows_to_append
-from almanac.schema import CLEAN_COLUMNS, DATE, LOCATION, TABLE_SCHEMAS
-from almanac.session import scratch_path
-from almanac.sources.tables import open_table, scan_table, stored_table
+from almanac.operators.loads import LOAD_KEYS, rows_that_win, rows_to_append
+from almanac.schema import CLEAN_COLUMNS, DATE, FETCH_ORDER, LOCATION
+from almanac.session import names_in, remove_folder, scratch_path
+from almanac.sources.tables import REPLACED, open_table, scan_table, stored_table
 
 log = logging.getLogger(__name__)
 
 MONTH = "forecast_month"
 
 
-def _opened(spark: SparkSession, path: str) -> DataFrame | None:
+def _opened(spark: SparkSession, path: str, fetches: bool = False) -> DataFrame | None:
     """The table at ``path``, empty or not; None when there is none.
 
     Only a missing path counts as absent: taking an unreadable table for an absent one would make
     a load append everything again.
     """
     try:
-        return open_table(spark, path)
+        return open_table(spark, path, fetches=fetches)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -55,14 +61,14 @@ def stored_keys(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([], f"{LOCATION} long, {DATE} date")
 
 
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.select(*[c for c in CLEAN_COLUMNS if c in df.columns]).withColumn(MONTH, F.date_format(DATE, "yyyy-MM"))
+def write_rows(df: DataFrame, path: str, mode: str = "append", extra: tuple[str, ...] = ()) -> None:
+    """Write clean rows into the store, partitioned by month, with evenly sized files.
 
-
-def write_rows(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write clean rows into the store, partitioned by month, with evenly sized files."""
+    ``extra`` names further columns to store.
+    """
+    columns = [c for c in (*CLEAN_COLUMNS, *extra) if c in df.columns]
     (
-        _with_month(df)
+        df.select(*columns).withColumn(MONTH, F.date_format(DATE, "yyyy-MM"))
         .hint("rebalance", MONTH)
         .write.mode(mode)
         .partitionBy(MONTH)
@@ -81,16 +87,30 @@ def initial_load(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     return stored_table(spark, path)
 
 
-def _within(existing: DataFrame, dated: DataFrame) -> DataFrame:
-    """The stored rows in the date range of ``dated``; other months are not read."""
-    first, last = dated.agg(F.min(DATE), F.max(DATE)).first()
-    if first is None:
-        return existing.limit(0)
-    months = F.col(MONTH).between(first.strftime("%Y-%m"), last.strftime("%Y-%m"))
-    dates = F.col(DATE).between(F.lit(first), F.lit(last))
-    if MONTH in existing.columns:
-        return existing.where(months & dates)
-    return existing.where(dates)
+def _stored_between(
+    spark: SparkSession, path: str, first: dt.date | None, last: dt.date | None, fetches: bool
+) -> DataFrame | None:
+    """The stored rows of these dates, with all columns; None when there is no store.
+
+    Only the folders of these months are listed and read.
+    """
+    months = sorted(name for name in names_in(spark, path) or [] if name.startswith(f"{MONTH}="))
+    if not months:  # flat, empty or absent
+        stored = _opened(spark, path, fetches)
+    else:
+        near = [m for m in months if first and f"{first:%Y-%m}" <= m.partition("=")[2] <= f"{last:%Y-%m}"]
+        # Without a month in range, one still tells the columns.
+        stored = open_table(spark, path, [f"{path}/{m}" for m in near or months[:1]], fetches)
+    if stored is None:
+        return None
+    return stored.where(F.col(DATE).between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+
+
+def _written(rows: DataFrame, path: str) -> tuple[DataFrame, dt.date | None, dt.date | None]:
+    """``rows`` written to ``path`` and read back, with their first and last date."""
+    dates = Observation()
+    rows.observe(dates, F.min(DATE).alias("first"), F.max(DATE).alias("last")).write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), dates.get.get("first"), dates.get.get("last")
 
 
 @dataclass
@@ -109,6 +129,7 @@ def incremental_load(
     order=("fetched_at", "batch_id"),
     recount: bool = True,
     journal: str | None = None,
+    any_order: bool = False,
 ) -> LoadResult:
     """Append the batch rows whose (location, date) the store lacks, earliest fetch only.
 
@@ -119,24 +140,41 @@ def incremental_load(
     ``journal`` names the load (default: a new folder under the shared work folder).  Running a
     load again under the same journal appends exactly those of its rows that the store still
     lacks, every copy of a repeated date included.
+
+    With ``any_order`` a fetch also replaces the rows that a later fetch has stored by such a load,
+    so the table does not depend on the order of loads.  ``order`` must then be ``FETCH_ORDER``.
     """
-    stored = _opened(spark, path)
-    exists = stored is not None
-    if not exists:
-        stored = spark.createDataFrame([], TABLE_SCHEMAS["weather_data"])
-    columns = [c for c in CLEAN_COLUMNS if c in stored.columns]  # an older table keeps its columns
+    if any_order and tuple(order) != FETCH_ORDER:
+        raise ValueError(f"loads in any order compare {', '.join(FETCH_ORDER)}")
+    extra = FETCH_ORDER if any_order else ()
     resumed = journal is not None and _is_planned(spark, journal)
     folder = journal or scratch_path(spark, "load")
     if not resumed:
-        fresh = rows_to_append(batch, _within(stored, batch).select(*LOAD_KEYS), order)
-        fresh.write.mode("overwrite").parquet(f"{folder}/rows")
+        staged, first, last = _written(batch, f"{folder}/batch")
+        stored = _stored_between(spark, path, first, last, any_order)
+        existing = staged.limit(0) if stored is None else stored
+        if any_order:
+            fresh = rows_that_win(staged, existing, order)
+        else:
+            fresh = rows_to_append(staged, existing.select(*LOAD_KEYS), order)
+        appended, first, last = _written(fresh, f"{folder}/rows")
+        remove_folder(spark, f"{folder}/batch")
         if journal:
             spark.range(1).write.mode("overwrite").parquet(f"{folder}/planned")
-    appended = spark.read.schema(batch.schema).parquet(f"{folder}/rows")
+    else:
+        appended = spark.read.parquet(f"{folder}/rows")
+        first, last = appended.agg(F.min(DATE), F.max(DATE)).first()
+        stored = _stored_between(spark, path, first, last, any_order)
     inserted = appended.count()
-    if inserted or not exists:
+    if inserted or stored is None:
+        # An older table keeps its columns.
+        columns = [c for c in CLEAN_COLUMNS if stored is None or c in stored.columns] + list(extra)
         rows = appended.select(*columns)
-        write_rows(rows.exceptAll(_within(stored, rows).select(*columns)) if resumed else rows, path)
+        if resumed and stored is not None:
+            rows = rows.exceptAll(stored.select(*columns))
+        write_rows(rows, path, extra=extra)
+        if any_order:
+            _retire(appended, path)
     else:
         log.info("no new rows for %s; nothing written", path)
     total = -1
@@ -145,6 +183,13 @@ def incremental_load(
     return LoadResult(appended, inserted, total)
 
 
+def _retire(appended: DataFrame, path: str) -> None:
+    """List the later fetches whose rows ``appended`` replaces."""
+    replaced = appended.where("replaces IS NOT NULL").select(*LOAD_KEYS, "replaces.*").distinct()
+    if not replaced.isEmpty():
+        replaced.write.mode("append").parquet(f"{path}/{REPLACED}")
+
+
 def _is_planned(spark: SparkSession, journal: str) -> bool:
     """Whether the journal's rows are complete: its one-row mark is written after them."""
     mark = _opened(spark, f"{journal}/planned")

@@ -11,10 +11,12 @@ import logging
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from almanac.operators.cleaning import parse_iso_date
 from almanac.schema import (
     CLEAN_COLUMNS,
+    FETCH_SCHEMA,
     DATE,
     LOCATION,
     PROB,
@@ -44,22 +46,52 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS["forecast_payloads"]).parquet(path)
 
 
-def open_table(spark: SparkSession, path: str) -> DataFrame:
+#: Under a store: the fetches whose rows an earlier fetch has replaced, by place and date.
+REPLACED = "_replaced"
+
+
+def open_table(spark: SparkSession, path: str, parts: list[str] | None = None, fetches: bool = False) -> DataFrame:
     """The stored table at ``path`` with every column it really has, its partition column included.
 
-    A column stored with another type than declared is an error.
+    ``parts`` limits the read to some partition folders.  ``fetches`` adds the fetch that each row
+    came from, null where the load did not store it.  Rows that an earlier fetch has replaced are
+    left out.  A column stored with another type than declared is an error.
     """
     declared = TABLE_SCHEMAS["weather_data"]
+
+    def read(schema: StructType | None = None) -> DataFrame:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.option("basePath", path).parquet(*parts) if parts else reader.parquet(path)
+
     try:
-        df = spark.read.parquet(path)
+        df = read()
     except AnalysisException as err:
         if err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return spark.read.schema(declared).parquet(path)  # created, but no row was ever loaded
+        df = read(declared)  # created, but no row was ever loaded
     changed = [f.name for f in declared if f.name in df.columns and df.schema[f.name].dataType != f.dataType]
     if changed:
         raise TypeError(f"columns of {path} are stored with other types than declared: {', '.join(changed)}")
-    return df
+    replaced = _replaced_fetches(spark, path)
+    if replaced is None and not fetches:
+        return df
+    # The schema comes from one file, and not every load stores the fetch.
+    wanted = StructType([*df.schema, *(f for f in FETCH_SCHEMA if f.name not in df.columns)])
+    rows = read(wanted)
+    if replaced is not None:
+        rows = rows.join(replaced, [LOCATION, DATE, *FETCH_SCHEMA.names], "left_anti").select(rows.columns)
+    return rows if fetches else rows.select(df.columns)
+
+
+def _replaced_fetches(spark: SparkSession, path: str) -> DataFrame | None:
+    """Place, date and fetch of rows that no longer count; None where no load has replaced any."""
+    schema = StructType([f for f in TABLE_SCHEMAS["weather_data"] if f.name in (LOCATION, DATE)] + list(FETCH_SCHEMA))
+    try:
+        return spark.read.schema(schema).parquet(f"{path}/{REPLACED}")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def stored_table(spark: SparkSession, path: str) -> DataFrame:
@@ -108,6 +140,7 @@ def scan_with_fallback(spark: SparkSession, primary: str, backup: str) -> DataFr
 
 
 __all__ = [
+    "REPLACED",
     "backup_as_clean",
     "open_table",
     "read_payloads",

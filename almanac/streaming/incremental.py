@@ -2,27 +2,25 @@
 appended to the stored table.
 
 The stored table is the only state; no watermark is used, because a late date must still be
-inserted however old it is.  Each micro-batch keeps, per (location, date), the rows of its
-earliest payload (by landing time, then payload id) and appends those whose key is not stored.
-Files land in landing-time order, so micro-batches see fetches in the order they compete.
+inserted however old it is.  Fetches compete by landing time, then payload id, and each row is stored
+with its fetch: an earlier fetch that arrives late replaces what a later one has inserted.  So the
+table does not depend on the order in which files land.  Rows that were there before stay.
 
-Restarts: the source offsets live in the checkpoint, and so does a journal of the rows that each
+Restarts: the source offsets live in the checkpoint, and so does a journal of the rows that the last
 micro-batch appends.  A micro-batch that is run again after a failure appends what the store still
 lacks of its journal, so every payload is applied once, wherever the first attempt stopped.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.operators.payloads import clean_payload_days
-from almanac.schema import PAYLOAD_SCHEMA
+from almanac.schema import FETCH_ORDER, PAYLOAD_SCHEMA
+from almanac.session import remove_folder
 from almanac.sources import store
 from almanac.sources.tables import scan_table
 
-ORDER = ("fetched_at", "payload_id")
-
 
 def payload_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of payload rows, read with the declared schema."""
@@ -33,14 +31,16 @@ def payload_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
 
 
 def _load_batch(store_path: str, checkpoint: str):
+    written = []
+
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        # The cleaned micro-batch is used for its date range and for the load: parse it once.
-        rows = clean_payload_days(batch, carry=ORDER).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            store.incremental_load(batch.sparkSession, rows, store_path, order=ORDER, recount=False,
-                                   journal=f"{checkpoint}/loads/{epoch_id}")
-        finally:
-            rows.unpersist()
+        spark, journal = batch.sparkSession, f"{checkpoint}/loads/{epoch_id}"
+        rows = clean_payload_days(batch, carry=FETCH_ORDER)
+        store.incremental_load(spark, rows, store_path, order=FETCH_ORDER, recount=False, journal=journal, any_order=True)
+        # A next micro-batch means that those before it are committed, so their journals have served.
+        while written:
+            remove_folder(spark, written.pop())
+        written.append(journal)
 
     return apply
 
