@@ -14,11 +14,11 @@ from almanac.llm.repeats import remove_repeats
 
 def brute_force(texts, length):
     data = [(t or "").encode() for t in texts]
-    seen = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
+    seen = Counter(hash(d[i : i + length]) for d in data for i in range(len(d) - length + 1))
     for d in data:
         gone = set()
         for i in range(len(d) - length + 1):
-            if seen[d[i : i + length]] > 1:
+            if seen[hash(d[i : i + length])] > 1:
                 gone.update(range(i, i + length))
         starts = sorted(i for i in gone if i - 1 not in gone)
         ends = sorted(i + 1 for i in gone if i + 1 not in gone)
@@ -48,6 +48,25 @@ def test_matches_brute_force(spark, seed, alphabet, length, prefix):
     assert [got[i] for i in range(len(texts))] == list(brute_force(texts, length))
 
 
+def test_passages_of_just_the_length_go_and_shorter_ones_stay(spark, tables_root):
+    """Real documents with planted passages of 399 and 400 bytes; every row is compared."""
+    rng = random.Random(5)
+    rows = spark.read.parquet(f"{tables_root}/sf0.01/documents.parquet").select("doc_id", "text").orderBy("doc_id").collect()
+    texts = [r.text or "" for r in rows]
+    passages = {size: "".join(rng.choice("abcdefgh ") for _ in range(size)) for size in (399, 400)}
+    plants = {}
+    for number, i in enumerate(rng.sample(range(len(texts)), 40)):
+        size, edge = (399, 400)[number % 2], chr(48 + number)  # another neighbour each time
+        at = rng.randint(0, len(texts[i]))
+        texts[i] = texts[i][:at] + edge + passages[size] + edge + texts[i][at:]
+        plants[i] = size
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    got = {r.doc_id: (r.n_bytes, bytes(r.kept), [tuple(x) for x in r.removed]) for r in remove_repeats(table).collect()}
+    assert [got[i] for i in range(len(texts))] == list(brute_force(texts, 400))
+    for i, size in plants.items():
+        assert (passages[size].encode() in got[i][1]) == (size == 399)
+
+
 def test_repeated_rows_and_null_ids(spark):
     text = "".join(map(str, range(200)))
     rows = spark.createDataFrame([(1, text), (1, text), (None, text[:450]), (None, None)], "doc_id long, text string")
