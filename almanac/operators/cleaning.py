@@ -112,13 +112,16 @@ def _fill(df: DataFrame, median_max: Column, median_min: Column) -> list[Column]
 def impute_measures(coerced: DataFrame, fetch_keys=FETCH_KEYS) -> DataFrame:
     """Missing precipitation becomes 0; a missing temperature its fetch's exact median.
 
-    Present values are unchanged and nothing is rounded.  One row per input row.  Only rows that
-    lack a temperature are joined to their fetch's medians.
+    Present values are unchanged and nothing is rounded.  One row per input row.  Medians are
+    computed for fetches that lack a temperature, and joined only to the rows that lack it: other
+    fetches are dropped before the shuffle.
     """
     others = [F.col(c) for c in coerced.columns if c not in MEASURES]
     lacking = F.col(TMAX).isNull() | F.col(TMIN).isNull()
     complete = coerced.where(~lacking).select(*others, *_fill(coerced, F.col(TMAX), F.col(TMIN)))
-    joined = coerced.where(lacking).join(fetch_medians(coerced, fetch_keys), list(fetch_keys), "left")
+    needed = coerced.where(lacking).select(*fetch_keys).distinct()
+    medians = fetch_medians(coerced.join(needed, list(fetch_keys), "left_semi"), fetch_keys)
+    joined = coerced.where(lacking).join(medians, list(fetch_keys), "left")
     return complete.unionByName(joined.select(*others, *_fill(joined, F.col("median_max"), F.col("median_min"))))
 
 

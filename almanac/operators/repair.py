@@ -11,14 +11,18 @@ from almanac.operators.quality import DEFAULT_RULES, QualityRules, precipitation
 from almanac.schema import CATEGORY, CLEAN_COLUMNS, DATE, DOUBLE_COLUMNS, LOCATION, PROB, RANGE, TMAX, TMIN, TOTAL
 
 
-def backup_in_stored_form(backup: DataFrame) -> DataFrame:
-    """Backup rows in the clean columns; a text that is no ISO date gives a missing date."""
+def backup_in_stored_form(backup: DataFrame, *extra: Column) -> DataFrame:
+    """Backup rows in the clean columns; a text that is no ISO date gives a missing date.
+
+    ``extra`` are computed from the backup's own columns.
+    """
     return backup.select(
         LOCATION,
         F.try_to_date(F.substring(DATE, 1, 10), ISO_DATE).alias(DATE),
         TMAX, TMIN, F.col(PROB).cast("double").alias(PROB), TOTAL,
         temp_range().alias(RANGE),
         CATEGORY,
+        *extra,
     )
 
 
@@ -34,12 +38,20 @@ def fault(rules: QualityRules = DEFAULT_RULES) -> Column:
     )
 
 
+def _as_it_was(rows: DataFrame) -> Column:
+    """The whole row as JSON, missing values included."""
+    return F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("original")
+
+
 def judged_rows(weather: DataFrame, backup: DataFrame) -> DataFrame:
-    """All rows of both tables with their ``source`` and their fault as ``reason``."""
-    both = weather.select(*CLEAN_COLUMNS, F.lit("stored").alias("source")).unionByName(
-        backup_in_stored_form(backup).withColumn("source", F.lit("backup"))
-    )
-    return both.withColumn("reason", fault())
+    """All rows of both tables with their ``source`` and their fault as ``reason``.
+
+    ``original`` holds the row as it was stored, so that a value which does not fit the clean
+    columns, such as a text that is no date, can still be looked up.
+    """
+    stored = weather.select(*CLEAN_COLUMNS, F.lit("stored").alias("source"), _as_it_was(weather))
+    copied = backup_in_stored_form(backup, _as_it_was(backup)).withColumn("source", F.lit("backup"))
+    return stored.unionByName(copied).withColumn("reason", fault())
 
 
 def best_rows(judged: DataFrame) -> DataFrame:

@@ -11,13 +11,13 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators import payloads as payload_ops
 from almanac.operators import quality
 from almanac.plans.cleaning import batch_to_load, clean_batch, raw
-from almanac.schema import CLEAN_COLUMNS, LOCATION
+from almanac.schema import CLEAN_COLUMNS, DATE, LOCATION
 from almanac.session import scratch_path
 from almanac.sources import store
 from almanac.sources.tables import read_payloads, scan_table, stored_table, table_path
@@ -58,13 +58,13 @@ def replay_by_landing_day(spark: SparkSession, batch: DataFrame, store_path: str
     by_day = batch.withColumn("landing_day", F.to_date("fetched_at")).hint("rebalance", "landing_day")
     by_day.write.partitionBy("landing_day").parquet(staged)
     landed = spark.read.schema(by_day.schema).parquet(staged)
-    days = [r.landing_day for r in landed.select("landing_day").distinct().orderBy("landing_day").collect()]
-    return [
-        store.incremental_load(
-            spark, landed.where(F.col("landing_day").eqNullSafe(F.lit(day))).drop("landing_day"), store_path, recount=False
-        )
-        for day in days
-    ]
+    days = landed.groupBy("landing_day").agg(F.min(DATE).alias("first"), F.max(DATE).alias("last")).orderBy("landing_day")
+
+    def load(day: Row) -> store.LoadResult:
+        rows = landed.where(F.col("landing_day").eqNullSafe(F.lit(day.landing_day))).drop("landing_day")
+        return store.incremental_load(spark, store.Staged(rows, day.first, day.last), store_path, recount=False)
+
+    return [load(day) for day in days.collect()]
 
 
 def replay_daily_loads(spark: SparkSession, tables: str, store_path: str) -> DataFrame:

@@ -106,11 +106,21 @@ def _stored_between(
     return stored.where(F.col(DATE).between(F.lit(first).cast("date"), F.lit(last).cast("date")))
 
 
-def _written(rows: DataFrame, path: str) -> tuple[DataFrame, dt.date | None, dt.date | None]:
-    """``rows`` written to ``path`` and read back, with their first and last date."""
-    dates = Observation()
-    rows.observe(dates, F.min(DATE).alias("first"), F.max(DATE).alias("last")).write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), dates.get.get("first"), dates.get.get("last")
+@dataclass
+class Staged:
+    """Rows on the shared folder, with what a load has to know of them before it reads them."""
+
+    rows: DataFrame
+    first: dt.date | None
+    last: dt.date | None
+    count: int = -1
+
+
+def _stage(rows: DataFrame, path: str) -> Staged:
+    seen = Observation()
+    found = rows.observe(seen, F.min(DATE).alias("first"), F.max(DATE).alias("last"), F.count("*").alias("count"))
+    found.write.mode("overwrite").parquet(path)
+    return Staged(rows.sparkSession.read.schema(rows.schema).parquet(path), **({"first": None, "last": None, "count": 0} | seen.get))
 
 
 @dataclass
@@ -124,7 +134,7 @@ class LoadResult:
 
 def incremental_load(
     spark: SparkSession,
-    batch: DataFrame,
+    batch: DataFrame | Staged,
     path: str,
     order=("fetched_at", "batch_id"),
     recount: bool = True,
@@ -133,9 +143,10 @@ def incremental_load(
 ) -> LoadResult:
     """Append the batch rows whose (location, date) the store lacks, earliest fetch only.
 
-    ``batch`` carries the clean columns plus the ``order`` columns.  Writes nothing when no
-    row is new, so running the same batch again appends nothing.  A missing store is created.
-    ``recount`` recounts the stored rows afterwards (``total``; -1 when skipped).
+    ``batch`` carries the clean columns plus the ``order`` columns; it is written down first unless
+    it is ``Staged`` already.  Writes nothing when no row is new, so running the same batch again
+    appends nothing.  A missing store is created.  ``recount`` recounts the stored rows afterwards
+    (``total``; -1 when skipped).
 
     ``journal`` names the load (default: a new folder under the shared work folder).  Running a
     load again under the same journal appends exactly those of its rows that the store still
@@ -149,23 +160,21 @@ def incremental_load(
     extra = FETCH_ORDER if any_order else ()
     resumed = journal is not None and _is_planned(spark, journal)
     folder = journal or scratch_path(spark, "load")
-    if not resumed:
-        staged, first, last = _written(batch, f"{folder}/batch")
-        stored = _stored_between(spark, path, first, last, any_order)
-        existing = staged.limit(0) if stored is None else stored
-        if any_order:
-            fresh = rows_that_win(staged, existing, order)
-        else:
-            fresh = rows_to_append(staged, existing.select(*LOAD_KEYS), order)
-        appended, first, last = _written(fresh, f"{folder}/rows")
-        remove_folder(spark, f"{folder}/batch")
+    if resumed:
+        rows = spark.read.parquet(f"{folder}/rows")
+        planned = Staged(rows, *rows.agg(F.min(DATE), F.max(DATE), F.count("*")).first())
+        stored = _stored_between(spark, path, planned.first, planned.last, any_order)
+    else:
+        staged = batch if isinstance(batch, Staged) else _stage(batch, f"{folder}/batch")
+        stored = _stored_between(spark, path, staged.first, staged.last, any_order)
+        existing = staged.rows.limit(0) if stored is None else stored
+        wanted = rows_that_win if any_order else rows_to_append
+        planned = _stage(wanted(staged.rows, existing, order), f"{folder}/rows")
+        if staged is not batch:
+            remove_folder(spark, f"{folder}/batch")
         if journal:
             spark.range(1).write.mode("overwrite").parquet(f"{folder}/planned")
-    else:
-        appended = spark.read.parquet(f"{folder}/rows")
-        first, last = appended.agg(F.min(DATE), F.max(DATE)).first()
-        stored = _stored_between(spark, path, first, last, any_order)
-    inserted = appended.count()
+    appended, inserted = planned.rows, planned.count
     if inserted or stored is None:
         # An older table keeps its columns.
         columns = [c for c in CLEAN_COLUMNS if stored is None or c in stored.columns] + list(extra)
@@ -196,4 +205,4 @@ def _is_planned(spark: SparkSession, journal: str) -> bool:
     return mark is not None and not mark.isEmpty()
 
 
-__all__ = ["LoadResult", "MONTH", "incremental_load", "initial_load", "store_exists", "stored_keys", "write_rows"]
+__all__ = ["LoadResult", "MONTH", "Staged", "incremental_load", "initial_load", "store_exists", "stored_keys", "write_rows"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 
@@ -96,4 +97,6 @@ def test_repair_prefers_good_stored_rows(spark):
     reasons = sorted((r.source, r.reason) for r in judged.where("reason IS NOT NULL").collect())
     assert reasons == [("backup", "missing_value")] * 2 + [
         ("stored", "missing_value"), ("stored", "precipitation_range"), ("stored", "temperature_range")]
+    lost = [json.loads(r.original) for r in judged.where("source = 'backup' AND forecast_date IS NULL").collect()]
+    assert [(row["forecast_date"], row["loaded_at"][:10]) for row in lost] == [("2024-02-31", "2024-02-01")]
     assert repair.best_rows(repair.judged_rows(best.select(*CLEAN_COLUMNS), backup.limit(0))).count() == 2
