@@ -81,40 +81,67 @@ def _distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.asin(F.sqrt(F.least(h, F.lit(1.0)))) * (2 * EARTH_RADIUS_KM)
 
 
-def nearby_points(points: DataFrame, radius_km: float) -> DataFrame:
-    """Pairs of points (latitude, longitude; near_latitude, near_longitude) within the radius.
+#: Cells that the radius spans.  More of them leave fewer places to compare one by one.
+CELLS_PER_RADIUS = 8
 
-    Each point is paired with itself too.  Points lie on a unit sphere in cubes as wide as the
-    radius, so only points in touching cubes meet, also across the 180th meridian and at the poles.
-    """
-    width = 2 * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2)) * (1 + 1e-9)
+
+def _chord(radius_km: float) -> float:
+    """Straight distance, on a unit sphere, of points that lie ``radius_km`` apart on the Earth."""
+    return 2 * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
+
+
+def in_cells(points: DataFrame, width: float) -> DataFrame:
+    """Points (latitude, longitude) with their ``cell``: cubes of this width fill a unit sphere."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     place = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    cubed = points.select("latitude", "longitude", *[F.floor(x / width).alias(c) for x, c in zip(place, "xyz")])
-    near = cubed.select(F.col("latitude").alias("near_latitude"), F.col("longitude").alias("near_longitude"), *"xyz")
+    return points.withColumn("cell", F.struct(*(F.floor(x / width).alias(c) for x, c in zip(place, "xyz"))))
+
+
+def near_cells(cells: DataFrame, reach: int = CELLS_PER_RADIUS) -> DataFrame:
+    """Pairs of cells (cell, near_cell) that may hold points within ``reach`` cell widths.
+
+    ``whole`` tells that any two points of theirs are.  Cells first meet in blocks as wide as the
+    reach, so only cells of touching blocks are paired, also across the 180th meridian and the poles.
+    """
+    block = [F.floor((F.col(f"cell.{c}")) / (reach + 1)).alias(c) for c in "xyz"]
+    blocks = cells.select("cell", *block)
+    near = cells.select(F.col("cell").alias("near_cell"), *block)
     for c in "xyz":
         near = near.withColumn(c, F.explode(F.array(F.col(c) - 1, F.col(c), F.col(c) + 1)))
-    met = cubed.join(near, [*"xyz"]).drop(*"xyz")
-    return met.where(
-        _distance_km(*map(F.col, ("latitude", "longitude", "near_latitude", "near_longitude"))) <= radius_km
-    )
+    apart = [F.abs(F.col(f"cell.{c}") - F.col(f"near_cell.{c}")) for c in "xyz"]
+    least = sum((F.pow(F.greatest(d - 1, F.lit(0)), 2) for d in apart), F.lit(0.0))
+    most = sum((F.pow(d + 1, 2) for d in apart), F.lit(0.0))
+    return blocks.join(near, [*"xyz"]).where(least <= reach**2).select("cell", "near_cell", (most < reach**2).alias("whole"))
 
 
 def neighbour_check(weather: DataFrame, places: DataFrame, radius_km: float = 500.0) -> DataFrame:
     """Each stored day's maximum beside the mean maximum of all other places within the radius.
 
-    Places at one point are summed up before points are paired, so places registered many times
-    cost no more than one.  Days without a neighbour and places without coordinates are left out.
+    Places are summed up by point and by cell first.  A cell that lies wholly within the radius of
+    another counts as one sum for all places there; only points of cells at the edge are compared
+    one by one.  Days without a neighbour and places without coordinates are left out.
     """
-    point = ["latitude", "longitude"]
+    point, total = ["latitude", "longitude"], [F.sum("total").alias("total"), F.sum("n").alias("n")]
+    near_point = {c: f"near_{c}" for c in [*point, "cell"]}
     located = places.select(LOCATION, *point).where("latitude IS NOT NULL AND longitude IS NOT NULL")
     own = daily_maxima(weather).join(located, LOCATION)
-    at_point = own.groupBy(*point, DATE).agg(F.sum(TMAX).alias("total"), F.count("*").alias("n"))
-    pairs = nearby_points(located.select(*point).distinct(), radius_km)
+    width = _chord(radius_km) * (1 + 1e-9) / CELLS_PER_RADIUS
+    points = in_cells(located.select(*point).distinct(), width)
+    cells = near_cells(points.select("cell").distinct())
+    at_point = in_cells(own.groupBy(*point, DATE).agg(F.sum(TMAX).alias("total"), F.count("*").alias("n")), width)
+
+    in_cell = at_point.groupBy(F.col("cell").alias("near_cell"), DATE).agg(*total)
+    inside = in_cell.join(cells.where("whole"), "near_cell").groupBy("cell", DATE).agg(*total)
+    edge = (
+        points.join(cells.where("NOT whole"), "cell").join(points.withColumnsRenamed(near_point), "near_cell")
+        .where(_distance_km(*map(F.col, (*point, *(near_point[c] for c in point)))) <= radius_km)
+        .select(*point, *(near_point[c] for c in point))
+    )
+    at_edge = at_point.drop("cell").withColumnsRenamed(near_point).join(edge, [near_point[c] for c in point])
     around = (
-        at_point.withColumnsRenamed({c: f"near_{c}" for c in point}).join(pairs, [f"near_{c}" for c in point])
-        .groupBy(*point, DATE).agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-        .where("n > 1")
+        at_edge.select(*point, DATE, "total", "n")
+        .unionByName(at_point.select(*point, DATE, "cell").join(inside, ["cell", DATE]).select(*point, DATE, "total", "n"))
+        .groupBy(*point, DATE).agg(*total).where("n > 1")
     )
     others = F.col("n") - 1
     return own.join(around, [*point, DATE]).select(
@@ -122,4 +149,4 @@ def neighbour_check(weather: DataFrame, places: DataFrame, radius_km: float = 50
     )
 
 
-__all__ = ["daily_maxima", "nearby_points", "neighbour_check", "seasonal_normals", "weather_spells"]
+__all__ = ["daily_maxima", "in_cells", "near_cells", "neighbour_check", "seasonal_normals", "weather_spells"]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
+import random
 
 import pytest
 
@@ -53,6 +55,34 @@ def test_neighbours_meet_across_the_date_line(spark):
     assert got == {1: (2, 25.0), 2: (2, 20.0), 3: (2, 15.0), 4: (1, 50.0), 5: (1, 40.0)}
 
 
+def distance_km(a, b):
+    (la, lo), (lb, mo) = ([math.radians(x) for x in p] for p in (a, b))
+    h = math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin((mo - lo) / 2) ** 2
+    return 2 * 6371.0 * math.asin(math.sqrt(min(h, 1.0)))
+
+
+def test_neighbours_in_a_dense_network(spark):
+    """Cells summed as a whole give what comparing all pairs gives, also at a pole and the date line."""
+    rng = random.Random(6)
+    centres = [(88.5, 0.0, 180.0), (10.0, 180.0, 5.0), (47.0, 8.0, 7.0)]
+    spots = [(min(lat + rng.uniform(-6, 6), 90.0), (lon + rng.uniform(-w, w) + 180) % 360 - 180) for lat, lon, w in centres for _ in range(90)]
+    spots += spots[:5]
+    highs = {(i, d): float(rng.randint(0, 90)) for i in range(len(spots)) for d in (1, 2) if rng.random() < 0.9}
+    places = spark.createDataFrame([(i, *spot) for i, spot in enumerate(spots)], "location_id long, latitude double, longitude double")
+    rows = [(i, dt.date(2024, 1, d), high) for (i, d), high in highs.items()]
+    weather = spark.createDataFrame(rows, "location_id long, forecast_date date, temperature_max double")
+    near = {i: [j for j in range(len(spots)) if j != i and distance_km(spots[i], spots[j]) <= 500] for i in range(len(spots))}
+    expected = {}
+    for i, d in highs:
+        others = [highs[j, d] for j in near[i] if (j, d) in highs]
+        if others:
+            expected[i, d] = (len(others), pytest.approx(sum(others) / len(others)))
+    got = {(r.location_id, r.forecast_date.day): (r.neighbours, r.neighbour_max) for r in history.neighbour_check(weather, places).collect()}
+    assert got == expected
+    points = history.in_cells(places, history._chord(500.0) / history.CELLS_PER_RADIUS)
+    assert history.near_cells(points.select("cell").distinct()).where("whole AND cell <> near_cell").count() > 0
+
+
 def fetches(spark):
     def landed(day_of_month):
         return dt.datetime(2024, 1, day_of_month, 6, tzinfo=dt.timezone.utc)
