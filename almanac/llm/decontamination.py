@@ -3,6 +3,9 @@
 A short item shares few shingles with a long document, however completely it is contained, so
 sketches of one fixed size would miss it.  Here documents fall into size classes, and the number of
 MinHash bins grows with the class: a contained shingle is kept equally likely in every class.
+
+A contained item lacks few of its shingles, so it must share some of its rarest ones.  Only these
+are searched: a shingle that very many documents have brings no pairs by itself.
 """
 
 from __future__ import annotations
@@ -12,15 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.llm.hashing import SpanHasher, word_spans
 
 BINS_PER_SHINGLE = 4
 FILTER_BITS = 24
-#: Items with fewer shingles are searched by every shingle, not only by the sketched ones.
-SHORT_ITEM = 16
+#: Shingles that a contained item shares at least among those searched, if it has as many.
+SURELY_SHARED = 16
 _words = re.compile(r"\w+").findall
 _hasher = SpanHasher()
 
@@ -89,6 +92,30 @@ def _bit_set(items: DataFrame) -> np.ndarray:
     return bits.view(np.uint8)
 
 
+def searched_shingles(items: DataFrame, held: DataFrame, threshold: float) -> DataFrame:
+    """The rarest shingles of each item, of which a document that contains it has SURELY_SHARED.
+
+    ``items`` has item, size and shingles; ``held`` one row for each shingle of a document.  Returns
+    item, shingle and ``every``, which marks items too short for that: there a shingle counts
+    whether it is sketched or not.
+    """
+    spread = held.groupBy("shingle").agg(F.count("*").alias("documents"))
+    rarest = Window.partitionBy("item").orderBy("documents", "shingle")
+    lacking = F.col("size") - F.ceil(F.col("size") * F.lit(threshold))
+    return (
+        # A shingle that no document has is the rarest, and takes its place among those lacking.
+        items.select("item", "size", F.explode("shingles").alias("shingle")).join(spread, "shingle", "left")
+        .withColumn("place", F.row_number().over(rarest)).where(F.col("place") <= lacking + SURELY_SHARED)
+        .where("documents IS NOT NULL").select("item", "shingle", (F.col("size") - lacking < SURELY_SHARED).alias("every"))
+    )
+
+
+def candidate_pairs(items: DataFrame, held: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (doc, item) that share a searched shingle which the document's sketch has kept."""
+    met = held.join(searched_shingles(items, held, threshold), "shingle")
+    return met.where("sketched OR every").select("doc", "item").distinct()
+
+
 def find_contained(
     documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8, words_per_shingle: int = 5
 ) -> DataFrame:
@@ -111,15 +138,10 @@ def find_contained(
         .select(F.xxhash64("id", "shingles", "size").alias("doc"), F.col("id").alias("doc_id"), "shingles", "sketched")
         .checkpoint()
     )
-    wanted = items.select("item", "size", F.explode("shingles").alias("shingle"))
     held = signed.select("doc", F.explode(F.arrays_zip("shingles", "sketched")).alias("s")).select(
         "doc", F.col("s.shingles").alias("shingle"), F.col("s.sketched").alias("sketched")
     )
-    candidates = (
-        held.join(wanted, "shingle").where(F.col("sketched") | (F.col("size") < SHORT_ITEM))
-        .groupBy("doc", "item", "size").agg(F.count_distinct("shingle").alias("met"))
-        .where(F.col("met") >= F.lit(threshold / 4) * F.col("size")).select("doc", "item")
-    )
+    candidates = candidate_pairs(items, held, threshold)
     both = F.size(F.array_intersect("held", "shingles")).cast("long")
     return (
         candidates.join(signed.select("doc", "doc_id", F.col("shingles").alias("held")), "doc")

@@ -135,13 +135,16 @@ def _refine(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     Returns the ranges (doc, first, last) that occur again as a whole, and one of each kind of
     range in the buckets that hold several kinds, for closer comparison.  Those with lone set are
     the only one of their kind; the others are compared for the sake of these.
+
+    Buckets and kinds are written down before the ranges join them: a join that shares its shuffle
+    with the count before it could not split a bucket that very many documents fall into.
     """
-    shared = (
+    shared = stored(
         rows.groupBy(key).agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("mixed"))
-        .where("n > 1").select(key, "mixed")
+        .where("n > 1").select(key, "mixed"), "buckets"
     )
     close = stored(rows.join(shared, key), "ranges")
-    kinds = close.groupBy("whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "first")).alias("one"))
+    kinds = stored(close.groupBy("whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "first")).alias("one")), "kinds")
     sorted_out = close.join(kinds, "whole")
     same = sorted_out.where("lone AND copies > 1").select("doc", "first", "last")
     others = sorted_out.where("mixed AND one.doc = doc AND one.first = first")

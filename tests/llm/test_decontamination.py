@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from almanac.llm.decontamination import drop_contaminated, find_contained
+from almanac.llm.decontamination import candidate_pairs, drop_contaminated, find_contained
 
 
 def shingle_set(text):
@@ -54,3 +54,25 @@ def test_odd_rows(spark):
     assert sorted(r.item_id for r in kept.collect()) == [3, 4, 5]
     assert find_contained(documents, items.limit(0)).count() == 0
     assert find_contained(documents.limit(0), items).count() == 0
+
+
+def test_common_shingles_bring_no_pairs(spark):
+    """Every document and item has shingles 0 to 9; only documents below 20 have the rest of item 0."""
+    own = [[*range(10), *range(100 * item + 100, 100 * item + 140)] for item in range(30)]
+    items = spark.createDataFrame([(i, len(x), x) for i, x in enumerate(own)], "item long, size long, shingles array<long>")
+    rows = [(doc, shingle, True) for doc in range(200) for shingle in (own[0] if doc < 20 else range(10))]
+    held = spark.createDataFrame(rows, "doc long, shingle long, sketched boolean")
+    assert {tuple(r) for r in candidate_pairs(items, held, 0.8).collect()} == {(doc, 0) for doc in range(20)}
+
+
+def test_short_items_beside_common_shingles(spark):
+    words = "one two three four five six seven eight nine ten eleven twelve".split()
+    documents = [(i, " ".join(words[: 5 + i % 8]) + f" end{i}") for i in range(80)]
+    items = [(size, " ".join(words[:size])) for size in range(3, 13)]
+    want = set()
+    for d, text in documents:
+        for i, item in items:
+            if len(shingle_set(item) & shingle_set(text)) >= 0.8 * len(shingle_set(item)):
+                want.add((d, i))
+    tables = spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert {tuple(r)[:2] for r in find_contained(*tables).collect()} == want
