@@ -3,6 +3,7 @@
 An alert belongs to the earliest forecast that gave it.  The alerts table is append-only: a micro-batch
 adds a row when its alert is new or was issued earlier than the one known so far, and readers take the
 earliest.  So neither the order of files, nor a restart, nor a repeated micro-batch changes the result.
+The table is partitioned by month, and a micro-batch reads only the months it has alerts for.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from almanac.functions.numeric import nan_to_null
 from almanac.operators.advice import DEFAULTS, Thresholds
 from almanac.operators.payloads import clean_payload_days
 from almanac.schema import DATE, LOCATION, TMAX, TMIN, TOTAL
-from almanac.sources.store import store_exists
+from almanac.sources.store import MONTH, store_exists
 from almanac.streaming.incremental import payload_stream
 
 KEYS = (LOCATION, DATE, "alert")
@@ -48,13 +49,15 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
 
 def _add_alerts(path: str, t: Thresholds):
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        found = payload_alerts(batch, t)
-        if store_exists(batch.sparkSession, path):
-            known = read_alerts(batch.sparkSession, path).select(*KEYS, F.struct("issued_at", "payload_id").alias("_known"))
+        # Written down first: the months are taken from it, and the plan reads the table it appends to.
+        found = payload_alerts(batch, t).withColumn(MONTH, F.date_format(DATE, "yyyy-MM")).checkpoint(eager=True)
+        months = [r[0] for r in found.select(MONTH).distinct().collect()]
+        if months and store_exists(batch.sparkSession, path):
+            table = batch.sparkSession.read.schema(f"{ALERT_SCHEMA}, {MONTH} string").parquet(path)
+            known = _earliest(table.where(F.col(MONTH).isin(months))).select(*KEYS, F.struct("issued_at", "payload_id").alias("_known"))
             later = F.col("_known") <= F.struct("issued_at", "payload_id")
-            found = found.join(known, [*KEYS], "left").where(~F.coalesce(later, F.lit(False))).drop("_known")
-        # The plan reads the table it appends to, so it is cut off from it first.
-        found.checkpoint(eager=True).write.mode("append").parquet(path)
+            found = found.join(known, [*KEYS], "left").where(~F.coalesce(later, F.lit(False))).drop("_known").checkpoint(eager=True)
+        found.write.mode("append").partitionBy(MONTH).parquet(path)
 
     return apply
 
