@@ -1,8 +1,8 @@
 """Packing documents into training sequences of a fixed token capacity.
 
-Documents are cut into pieces whose lengths are the capacity divided by 1, 2, 4, 8, ...  Pieces of
-one length class fill a sequence in a fixed number, so every task fills its own sequences as it
-reads, without a shuffle, and full sequences need no padding.
+Documents are classed by how many of their length fit into a sequence.  Each class fills its
+sequences with that number of whole documents, so every task fills its own sequences as it reads,
+without a shuffle.  One more document is cut to fill what room is left, so there is no padding.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -71,54 +72,63 @@ def _encoder(ranks_path: str) -> WordwiseEncoder:
 
 
 class HarmonicPacker:
-    """Assigns pieces of capacity / 2^k tokens to sequences that hold exactly 2^k of them."""
+    """Assigns documents to sequences by length: k of those between capacity / (k + 1) and capacity / k.
+
+    The room that the k documents leave is filled with the beginning of the next document, so a
+    sequence cuts at most one document and needs no padding.
+    """
 
     def __init__(self, capacity: int, first_sequence: int) -> None:
         if capacity < 1 or capacity & (capacity - 1):
             raise ValueError("capacity must be a power of two")
         self.capacity, self.sequence = capacity, first_sequence
-        self.open: dict[int, list[tuple]] = {1 << k: [] for k in range(capacity.bit_length())}
-
-    def cut(self, tokens: int) -> Iterator[tuple[int, int]]:
-        """(start, length) of a document's pieces: whole capacities, then falling powers of two."""
-        start, length = 0, self.capacity
-        while start < tokens:
-            while length > tokens - start:
-                length //= 2
-            yield start, length
-            start += length
-
-    def add(self, piece: tuple, length: int) -> list[tuple]:
-        """Put a piece into its class; returns the rows of a sequence that is now full."""
-        waiting = self.open[length]
-        waiting.append(piece)
-        if len(waiting) * length < self.capacity:
-            return []
-        self.open[length] = []
-        return self._seal(waiting, length)
-
-    def _seal(self, pieces: list[tuple], length: int) -> list[tuple]:
-        rows = [(*piece, self.sequence, i * length) for i, piece in enumerate(pieces)]
+        self.waiting: dict[int, list[tuple]] = defaultdict(list)
+        self.open: list[tuple] = []
+
+    def add(self, doc_id: int | None, ids: np.ndarray) -> Iterator[tuple]:
+        """Take a document in; gives the rows of each sequence that is now full."""
+        start, size = 0, len(ids)
+        while start < size:
+            room = self.capacity - sum(len(piece[2]) for piece in self.open)
+            if room == self.capacity and size - start <= room:
+                count = self.capacity // (size - start)
+                self.waiting[count].append((doc_id, start, ids[start:].copy(), size))
+                if len(self.waiting[count]) < count:
+                    return
+                self.open, start = self.waiting.pop(count), size
+            else:
+                self.open.append((doc_id, start, ids[start : start + room].copy(), size))
+                start += room
+            if sum(len(piece[2]) for piece in self.open) == self.capacity:
+                yield from self._seal(self.open)
+                self.open = []
+
+    def _seal(self, pieces: list[tuple]) -> Iterator[tuple]:
+        offset = 0
+        for doc_id, start, ids, size in pieces:
+            yield doc_id, start, len(ids), ids.tobytes(), size, self.sequence, offset
+            offset += len(ids)
         self.sequence += 1
-        return rows
 
-    def rest(self) -> list[tuple]:
-        """Rows of the pieces left at the end.
+    def rest(self) -> Iterator[tuple]:
+        """Rows of the documents left at the end.
 
         Taken from long to short they fill whole sequences; what remains at the very end forms
         sequences of falling powers of two, which need no padding either.
         """
-        left = [(length, piece) for length in sorted(self.open, reverse=True) for piece in self.open[length]]
-        total, rows = sum(length for length, _ in left), []
-        room = used = 0
-        for length, piece in left:
-            if used == room:
-                self.sequence += bool(room)
-                room, used = min(self.capacity, 1 << total.bit_length() - 1), 0
-                total -= room
-            rows.append((*piece, self.sequence, used))
-            used += length
-        return rows
+        left = self.open + [piece for count in sorted(self.waiting) for piece in self.waiting[count]]
+        total = sum(len(piece[2]) for piece in left)
+        pieces: list[tuple] = []
+        room = 0
+        for doc_id, start, ids, size in left:
+            while len(ids):
+                room = room or min(self.capacity, 1 << total.bit_length() - 1)
+                pieces.append((doc_id, start, ids[:room], size))
+                taken = len(pieces[-1][2])
+                start, ids, room, total = start + taken, ids[taken:], room - taken, total - taken
+                if not room:
+                    yield from self._seal(pieces)
+                    pieces = []
 
 
 def pack_documents(
@@ -130,7 +140,8 @@ def pack_documents(
     Every document's ids are followed by ``end_of_document``; a null or empty text has that id
     only.  Text that spells a special token gets that token's id.  Repeated rows and rows with a null
     doc_id are packed like any other.  Each task numbers its sequences from its partition's number
-    times 2^40.  A task holds fewer than ``capacity`` tokens of each length class at a time.
+    times 2^40.  A task holds at most ``capacity`` tokens of each length class at a time, and there are
+fewer than two classes for each unit of the capacity's square root.
     ``ranks_path`` must be readable on every executor.
     """
     names = [x.split()[0] for x in PIECES.split(", ")]
@@ -148,16 +159,13 @@ def pack_documents(
             rows: list[tuple] = []
             taken = 0  # tokens since the last output, which bound its size
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(text.as_py() or "") + end
-                size = len(ids) // 4
-                for start, length in packer.cut(size):
-                    piece = ids[4 * start : 4 * (start + length)]
-                    rows += packer.add((doc_id, start, length, piece, size), length)
-                    taken += length
-                    if len(rows) >= 50_000 or taken >= 1 << 22:
+                for row in packer.add(doc_id, np.frombuffer(encode(text.as_py() or "") + end, dtype="<u4")):
+                    rows.append(row)
+                    taken += row[2]
+                    if taken >= 1 << 22:
                         yield table(rows)
                         rows, taken = [], 0
             yield table(rows)
-        yield table(packer.rest())
+        yield table(list(packer.rest()))
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, PIECES)

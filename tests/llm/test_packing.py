@@ -53,18 +53,30 @@ def check_sequences(pieces, capacity):
 
 
 def test_packer_fills_sequences():
-    packer, rng, rows, total = HarmonicPacker(64, 100), random.Random(4), [], 0
-    for doc in range(200):
-        size = rng.randint(1, 200)
-        total += size
-        for start, length in packer.cut(size):
-            rows += packer.add((doc, start, length), length)
+    packer, rng, rows = HarmonicPacker(64, 100), random.Random(4), []
+    documents = [np.arange(rng.randint(1, 200), dtype="<u4") + doc for doc in range(200)]
+    for doc, ids in enumerate(documents):
+        rows += packer.add(doc, ids)
     rows += packer.rest()
-    assert check_sequences(rows, 64) == total
+    assert check_sequences(rows, 64) == sum(map(len, documents))
+    for doc, ids in enumerate(documents):
+        assert b"".join(r[3] for r in sorted(r for r in rows if r[0] == doc)) == ids.tobytes()
     with pytest.raises(ValueError, match="power of two"):
         HarmonicPacker(1000, 0)
 
 
+def test_a_sequence_cuts_at_most_one_document():
+    """Few short pieces: every full sequence brings one cut, the end of a task a few more."""
+    packer, rng, rows = HarmonicPacker(1024, 0), random.Random(5), []
+    documents = [np.zeros(rng.choice([3, 90, 400, 700, 2500]), dtype="<u4") for _ in range(3000)]
+    for doc, ids in enumerate(documents):
+        rows += packer.add(doc, ids)
+    rows += packer.rest()
+    assert len(rows) <= len(documents) + len({r[-2] for r in rows})
+    equal = HarmonicPacker(1024, 0)
+    assert all(r[2] == 256 for doc in range(40) for r in equal.add(doc, np.zeros(256, dtype="<u4")))
+
+
 def test_documents_round_trip(spark, vocabulary):
     path, ids_of = vocabulary
     rng = random.Random(6)
