@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -233,7 +234,7 @@ def _search_shard(row: dict, queries: np.ndarray, k: int, width: int) -> Iterato
 
 
 def nearest_neighbours(
-    queries: DataFrame, index: DataFrame, k: int = 20, width: int = 256, block_rows: int = 2048
+    queries: DataFrame, index: DataFrame, k: int = 20, width: int = 256, block_rows: int = 16_384
 ) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the k nearest indexed vectors of each query.
 
@@ -241,6 +242,8 @@ def nearest_neighbours(
     neighbour.  Nearness is the inner product in double precision, ties going to the smaller id.
     Vectors are compared with those of their own length.  Null, zero and non-finite vectors and
     null ids take no part.  Equal query vectors are searched once; blocks of them meet every shard.
+    A shard is sent and decoded once for each block of about ``block_rows`` vectors, which should
+    therefore be about as large as a shard.
     ``width`` is the number of candidates kept on a walk: more find more and take longer.
     """
     asked = _usable(queries).distinct().checkpoint()
@@ -255,11 +258,14 @@ def nearest_neighbours(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                vectors = np.array([x["vector"] for x in row["asked"]])
-                for i, ids, scores in _search_shard(row, vectors, k + 1, width):
-                    keys = np.full(ids.size, row["asked"][i]["key"])
-                    yield pa.record_batch([pa.array(keys), pa.array(ids), pa.array(scores)], ["key", "vec_id", "score"])
+            for i, asked in enumerate(batch.column("asked")):
+                row = batch.slice(i, 1).drop_columns(["asked"]).to_pylist()[0]
+                keys, vectors = asked.values.field("key").to_numpy(), asked.values.field("vector").flatten().to_numpy()
+                found = _search_shard(row, vectors.reshape(len(keys), -1), k + 1, width)
+                while some := list(islice(found, BLOCK)):
+                    numbers, ids, scores = zip(*some, strict=True)
+                    columns = [np.repeat(keys[list(numbers)], [x.size for x in ids]), np.concatenate(ids), np.concatenate(scores)]
+                    yield pa.record_batch([pa.array(x) for x in columns], ["key", "vec_id", "score"])
 
     found = work.mapInArrow(search, "key long, vec_id long, score double")
     best = Window.partitionBy("key").orderBy(F.desc("score"), "vec_id")

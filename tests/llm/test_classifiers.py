@@ -28,6 +28,25 @@ def test_pair_sum_in_linear_time():
     assert np.isclose(machine.log_odds(which, x), 0.5 + machine.linear[which] @ x + pairs)
 
 
+def test_toxicity_score_is_the_sum_over_present_n_grams():
+    """Each distinct n-gram of 3 to 5 characters counts once, whatever its place or number."""
+    text, rng = "Rain, rain, go away; come again another day", np.random.default_rng(5)
+    padded = f" {text.lower()} "
+    grams = {padded[i : i + size] for size in (3, 4, 5) for i in range(len(padded) - size + 1)}
+
+    def bucket(gram):
+        value = 0
+        for sign in gram:
+            value = (value * 0x100000001B3 + ord(sign)) % (1 << 64)
+        return ((value ^ (value >> 29)) * 0x9E3779B97F4A7C15) % (1 << 64) >> (64 - toxicity.BUCKET_BITS)
+
+    present = sorted({bucket(gram) for gram in grams})
+    used = np.array(present[::2] + [x for x in range(50) if x not in present])
+    model = toxicity.ToxicityModel(used, rng.normal(size=used.size), 0.25)
+    total = 0.25 + sum(w for b, w in zip(used.tolist(), model.weights, strict=True) if b in present)
+    assert np.isclose(model.scorer()(text), 1 / (1 + np.exp(-total)))
+
+
 def test_odd_rows(spark):
     rows = [(i, f"rain and {'sun' if i % 2 else 'fog'} {i}", None, i % 2) for i in range(40)] + [(99, None, None, 1), (None, "", 0, 1)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, label int")

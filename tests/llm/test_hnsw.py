@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from almanac.llm.hnsw import Graph, search_table
+from almanac.llm.hnsw import Graph, build_index, nearest_neighbours, search_table
 
 
 def clustered(n, size, seed=0):
@@ -43,3 +43,20 @@ def test_table_search(spark, tmp_path):
         assert np.allclose([r[2] for r in own], score[want], rtol=1e-12)
     assert {r.query_id for r in got} == set(range(0, 400, 20))
     assert search_table(table.limit(0), table, 20).count() == 0
+
+
+def test_recall_over_several_shards(spark, tmp_path):
+    """Shards large enough to be walked, several blocks of queries, and merged results."""
+    vectors = clustered(6000, 16, seed=2).astype(np.float32)
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<float>")
+    index = build_index(table, str(tmp_path / "index"), rows_per_shard=1500)
+    assert index.count() == 4
+    got = nearest_neighbours(table.where("vec_id % 20 = 0"), index, 20, block_rows=100).toPandas()
+    data, hits = vectors.astype(np.float64), []
+    for query, found in got.groupby("query_id"):
+        score = data @ data[query]
+        score[query] = -np.inf
+        hits.append(len(set(np.argsort(-score)[:20]) & set(found["vec_id"])) / 20)
+        assert np.allclose(found["score"], score[found["vec_id"]], rtol=1e-12)
+    assert len(hits) == 300 and len(got) == 6000
+    assert np.mean(hits) >= 0.9

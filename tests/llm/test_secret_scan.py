@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import string
 
 import pytest
 
@@ -34,6 +36,62 @@ def test_known_forms(ranks, text, spans):
     assert ",".join(f"{k}:{s}:{e}" for s, e, k in found) == spans
 
 
+NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey")
+WORD, UPPER = set(string.ascii_letters + string.digits + "+/_.=-"), set(string.ascii_uppercase + string.digits)
+
+
+def run_end(text, start, signs):
+    while start < len(text) and text[start] in signs:
+        start += 1
+    return start
+
+
+def assignment(text, start):
+    """(start of the value, its end) of a credential that is set at ``start``, or None."""
+    lower = "".join(c.lower() if c in string.ascii_uppercase else c for c in text)
+    for name in NAMES:
+        if lower.startswith(name, start):
+            at = start + len(name)
+            at += text[at : at + 1] in ("'", '"')
+            at = run_end(text, at, " ")
+            if text[at : at + 1] not in (":", "="):
+                return None
+            value = run_end(text, at + 1, " ")
+            quoted = value + (text[value : value + 1] in ("'", '"'))
+            end = run_end(text, quoted, WORD)
+            return (quoted, end) if end > quoted else None
+    return None
+
+
+def spans_by_hand(text):
+    """Known forms found by walking the text sign by sign, without patterns."""
+    found = []
+    forms = (
+        ("assign", 12, lambda i: assignment(text, i)),
+        ("access", 18, lambda i: (i, run_end(text, i, UPPER)) if text.startswith("AKIA", i) and text[i + 4 : i + 5] in UPPER else None),
+        ("hex", 16, lambda i: (i, run_end(text, i, "0123456789abcdef")) if text[i] in "0123456789abcdef" else None),
+    )
+    for order, (kind, least, match) in enumerate(forms):
+        at = 0
+        while at < len(text):
+            value = match(at)
+            if value and value[1] - value[0] >= least:
+                found.append((at, order, value[1], kind))
+            at = value[1] if value else at + 1
+    return [(start, end, kind) for start, _, end, kind in sorted(found)]
+
+
+def test_known_forms_against_a_walk_by_hand(ranks):
+    scanner, rng = SecretScanner(ranks), random.Random(8)
+    parts = [*NAMES, "API_Key", "Token", "AKIA", "AKIA12345678901234", "0123456789abcdef", "abcdefghijkl", "zz", "A9", "'", '"', " ", "  ", "=", ":", "\n", "\t", "é", "ſ", "\u212a"]
+    found = 0
+    for _ in range(3000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 30)))
+        assert scanner.known(text) == spans_by_hand(text), repr(text)
+        found += len(scanner.known(text))
+    assert found > 3000
+
+
 def test_random_strings_but_no_identifiers(ranks):
     scanner = SecretScanner(ranks)
     assert [k for *_, k in scanner.scan("see Zk3vQ9xT7bLw2RpY8mHc5JdN here")] == ["random"]
