@@ -1,6 +1,6 @@
 """Each place's history compared with thresholds, with earlier years and with nearby places.
 
-All three work on calendar days: the rows stored for a place and date are reduced to one value first,
+All work on calendar days: the rows stored for a place and date are reduced to one value first,
 so repeated rows change nothing and shrink before the shuffle.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.functions.numeric import nan_to_null
-from almanac.operators.advice import DEFAULTS, Thresholds
+from almanac.operators.advice import DEFAULTS, Thresholds, outdoor_score
 from almanac.schema import DATE, LOCATION, TMAX, TMIN, TOTAL
 
 EARTH_RADIUS_KM = 6371.0
@@ -24,6 +24,15 @@ def daily_maxima(weather: DataFrame) -> DataFrame:
     return known.groupBy(LOCATION, DATE).agg(F.max(TMAX).alias(TMAX))
 
 
+def calendar_runs(days: DataFrame, kind: str) -> DataFrame:
+    """Runs of consecutive dates of one place and ``kind``, from distinct (place, date, kind) rows."""
+    nth = F.row_number().over(Window.partitionBy(LOCATION, kind).orderBy(DATE))
+    # Within a run of calendar days the date and its number grow alike.
+    return days.withColumn("_run", F.date_sub(DATE, nth)).groupBy(LOCATION, kind, "_run").agg(
+        F.min(DATE).alias("start_date"), F.max(DATE).alias("end_date"), F.count("*").cast("int").alias("days")
+    )
+
+
 def weather_spells(weather: DataFrame, min_days: int = 3, t: Thresholds = DEFAULTS) -> DataFrame:
     """Heat waves, frost periods and dry spells: runs of at least ``min_days`` matching calendar days.
 
@@ -36,12 +45,7 @@ def weather_spells(weather: DataFrame, min_days: int = 3, t: Thresholds = DEFAUL
         F.when(nan_to_null(TOTAL) <= 0, F.lit("dry")),
     ))
     days = weather.select(LOCATION, DATE, F.explode(kinds).alias("kind")).distinct()
-    nth = F.row_number().over(Window.partitionBy(LOCATION, "kind").orderBy(DATE))
-    # Within a run of calendar days the date and its number grow alike.
-    runs = days.withColumn("_run", F.date_sub(DATE, nth)).groupBy(LOCATION, "kind", "_run").agg(
-        F.min(DATE).alias("start_date"), F.max(DATE).alias("end_date"), F.count("*").cast("int").alias("days")
-    )
-    return runs.where(F.col("days") >= min_days).select(LOCATION, "kind", "start_date", "end_date", "days")
+    return calendar_runs(days, "kind").where(F.col("days") >= min_days).select(LOCATION, "kind", "start_date", "end_date", "days")
 
 
 def seasonal_normals(weather: DataFrame, half_width: int = 7) -> DataFrame:
@@ -100,7 +104,8 @@ def in_cells(points: DataFrame, width: float) -> DataFrame:
 def near_cells(cells: DataFrame, reach: int = CELLS_PER_RADIUS) -> DataFrame:
     """Pairs of cells (cell, near_cell) that may hold points within ``reach`` cell widths.
 
-    ``whole`` tells that any two points of theirs are.  Cells first meet in blocks as wide as the
+    ``least`` and ``most`` bound the squared distance of their points, in cell widths; ``whole`` tells
+    that any two of them are within reach.  Cells first meet in blocks as wide as the
     reach, so only cells of touching blocks are paired, also across the 180th meridian and the poles.
     """
     block = [F.floor((F.col(f"cell.{c}")) / (reach + 1)).alias(c) for c in "xyz"]
@@ -111,7 +116,8 @@ def near_cells(cells: DataFrame, reach: int = CELLS_PER_RADIUS) -> DataFrame:
     apart = [F.abs(F.col(f"cell.{c}") - F.col(f"near_cell.{c}")) for c in "xyz"]
     least = sum((F.pow(F.greatest(d - 1, F.lit(0)), 2) for d in apart), F.lit(0.0))
     most = sum((F.pow(d + 1, 2) for d in apart), F.lit(0.0))
-    return blocks.join(near, [*"xyz"]).where(least <= reach**2).select("cell", "near_cell", (most < reach**2).alias("whole"))
+    pairs = blocks.join(near, [*"xyz"]).select("cell", "near_cell", least.alias("least"), most.alias("most"))
+    return pairs.where(F.col("least") <= reach**2).withColumn("whole", F.col("most") < reach**2)
 
 
 def neighbour_check(weather: DataFrame, places: DataFrame, radius_km: float = 500.0) -> DataFrame:
@@ -149,4 +155,40 @@ def neighbour_check(weather: DataFrame, places: DataFrame, radius_km: float = 50
     )
 
 
-__all__ = ["daily_maxima", "in_cells", "near_cells", "neighbour_check", "seasonal_normals", "weather_spells"]
+def better_weather_nearby(
+    weather: DataFrame, places: DataFrame, radius_km: float = 500.0, poor_below: int = 40, good_from: int = 80
+) -> DataFrame:
+    """For each day too poor for outdoor visits, the nearest place within the radius with a very good one.
+
+    A place's score of a date is its rows' least.  Cells with good days bound how far the nearest
+    one can be, so only places of the few cells within that bound are compared one by one.  Another
+    registration at the same coordinates is not another place.
+    """
+    point = ["latitude", "longitude"]
+    located = places.select(LOCATION, *point).where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    width = _chord(radius_km) * (1 + 1e-9) / CELLS_PER_RADIUS
+    scores = weather.select(LOCATION, DATE, outdoor_score().alias("score")).groupBy(LOCATION, DATE).agg(F.min("score").alias("score"))
+    days = scores.join(in_cells(located, width), LOCATION)
+    poor, good = days.where(F.col("score") < poor_below), days.where(F.col("score") >= good_from)
+    good = good.select(DATE, *(F.col(c).alias(f"near_{c}") for c in (LOCATION, "score", *point, "cell")))
+
+    pairs = near_cells(in_cells(located, width).select("cell").distinct()).select("cell", "near_cell", "least", "most")
+    met = (
+        poor.select("cell", DATE).distinct().join(pairs, "cell")
+        .join(good.select("near_cell", DATE).distinct(), ["near_cell", DATE])
+    )
+    # A cell's own good days may be at the very point that seeks one, so they bound nothing.
+    bound = F.min(F.when(F.col("cell") != F.col("near_cell"), F.col("most"))).over(Window.partitionBy("cell", DATE))
+    close = met.withColumn("_bound", bound).where("_bound IS NULL OR least <= _bound").select("cell", DATE, "near_cell")
+
+    distance = _distance_km(*map(F.col, (*point, *(f"near_{c}" for c in point))))
+    elsewhere = (F.col("latitude") != F.col("near_latitude")) | (F.col("longitude") != F.col("near_longitude"))
+    found = poor.join(close, ["cell", DATE]).join(good, ["near_cell", DATE]).where(elsewhere).withColumn("distance_km", distance)
+    nearest = F.min(F.struct("distance_km", f"near_{LOCATION}", "near_score")).alias("_near")
+    return found.where(F.col("distance_km") <= radius_km).groupBy(LOCATION, DATE, "score").agg(nearest).select(
+        LOCATION, DATE, "score", F.col(f"_near.near_{LOCATION}").alias("nearby_id"),
+        F.col("_near.near_score").alias("nearby_score"), "_near.distance_km",
+    )
+
+
+__all__ = ["better_weather_nearby", "calendar_runs", "daily_maxima", "in_cells", "near_cells", "neighbour_check", "seasonal_normals", "weather_spells"]

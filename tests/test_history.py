@@ -9,8 +9,8 @@ import random
 
 import pytest
 
-from almanac.operators import history, observations, repair
-from almanac.schema import CLEAN_COLUMNS
+from almanac.operators import history, observations, repair, upkeep
+from almanac.schema import BACKUP_SCHEMA, CLEAN_COLUMNS, PAYLOAD_SCHEMA
 from tests.rows import clean_frame, raw_frame
 
 D = dt.date
@@ -130,3 +130,75 @@ def test_repair_prefers_good_stored_rows(spark):
     lost = [json.loads(r.original) for r in judged.where("source = 'backup' AND forecast_date IS NULL").collect()]
     assert [(row["forecast_date"], row["loaded_at"][:10]) for row in lost] == [("2024-02-31", "2024-02-01")]
     assert repair.best_rows(repair.judged_rows(best.select(*CLEAN_COLUMNS), backup.limit(0))).count() == 2
+
+
+PLACE = "location_id long, latitude double, longitude double, added_at timestamp"
+
+
+def test_merged_places_lose_no_date(spark):
+    old, new = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
+    places = spark.createDataFrame([(1, 5.0, 5.0, new), (2, 5.0, 5.0, old), (3, 5.0, 5.0, new), (4, 5.0, 6.0, old)], PLACE)
+    stored = clean_frame(spark, [day("2024-01-01", 10.0), day("2024-01-02", 11.0)], 1)
+    for place, rows in ((2, [day("2024-01-02", 20.0)] * 2), (3, [day("2024-01-01", 30.0), day("2024-01-03", 31.0)]),
+                        (4, [day("2024-01-01", 40.0)]), (9, [day("2024-01-01", 90.0)])):
+        stored = stored.unionByName(clean_frame(spark, rows, place))
+    merged = upkeep.merge_places(stored, places)
+    got = sorted((r.location_id, r.forecast_date.day, r.temperature_max, r.source_id) for r in merged.collect())
+    assert got == [(2, 1, 10.0, 1), (2, 2, 20.0, 2), (2, 2, 20.0, 2), (2, 3, 31.0, 3), (4, 1, 40.0, 4), (9, 1, 90.0, 9)]
+    assert upkeep.merge_places(merged, places).count() == len(got)
+    assert sorted(map(tuple, upkeep.retired_places(places).collect())) == [(1, 2), (3, 2)]
+
+
+def payload_frame(spark, rows):
+    """rows: (payload_id, day of January 2024 when it landed, [(date, max, min), ...])."""
+    data = []
+    for number, landed, days in rows:
+        times, highs, lows = ([d[i] for d in days] for i in range(3))
+        daily = {"time": times, "temperature_2m_max": highs, "temperature_2m_min": lows,
+                 "precipitation_sum": [0] * len(days), "precipitation_probability_max": [0] * len(days)}
+        at = dt.datetime(2024, 1, landed, 6, tzinfo=dt.timezone.utc)
+        data.append((number, 1, 1, at, 200, json.dumps({"daily": daily}), None))
+    return spark.createDataFrame(data, PAYLOAD_SCHEMA)
+
+
+def test_gaps_are_split_by_their_best_source(spark):
+    stored = clean_frame(spark, [day("2024-01-01"), day("2024-01-09"), day("2024-01-09"), day("2024-01-10")])
+    raw = raw_frame(spark, [("2024-01-02", None, None, None, None), ("2024-01-12", "1", "1", "0", "0")])
+    payloads = payload_frame(spark, [(1, 2, [("2024-01-03", None, None), ("soon", 1, 1), ("2024-01-06", 1, 1)])])
+    copies = [(1, f"2024-01-0{d}", high, 50.0, 5, 0.0, "Mild", None) for d, high in ((3, 60.0), (4, 60.0), (5, 500.0), (7, 60.0))]
+    plan = upkeep.backfill_plan(stored, raw.unionByName(raw), payloads, spark.createDataFrame(copies, BACKUP_SCHEMA))
+    assert sorted((r.start_date.day, r.end_date.day, r.days, r.source) for r in plan.collect()) == [
+        (2, 3, 2, "landed"), (4, 4, 1, "backup"), (5, 5, 1, "request"), (6, 6, 1, "landed"), (7, 7, 1, "backup"), (8, 8, 1, "request")]
+
+
+def test_forecasts_are_corrected_by_past_errors(spark):
+    """One day ahead, the fetches above were off by 6 and 10 degrees; other distances have no past."""
+    payloads = payload_frame(spark, [
+        (1, 20, [("2024-01-21", 99, 99), ("2024-01-22", 50, 30), ("2024-01-23", 51, 31), ("2024-01-24", 52, 32)]),
+        (2, 21, [("2024-01-22", 60, None), ("2024-01-23", 61, 41), ("2024-01-23", 63, 40), ("2024-01-22", 62, 42)]),
+        (3, 21, [("2024-01-23", "n/a", 1)]), (4, 21, []),
+    ])
+    got = {r.forecast_date.day: tuple(r)[2:] for r in observations.correct_forecasts(fetches(spark), payloads).collect()}
+    assert got == {22: (1, 62.0, 56.0, 42.0, 32.0), 23: (2, 63.0, 63.0, 41.0, 41.0), 24: (4, 52.0, 52.0, 32.0, 32.0)}
+    later = payloads.unionByName(payload_frame(spark, [(5, 23, [])]))  # an empty answer still moves the last day
+    assert [r.forecast_date.day for r in observations.newest_forecasts(later).collect()] == [24]
+
+
+def test_nearest_better_weather_in_a_dense_network(spark):
+    """Searching few cells finds what comparing all pairs finds, also at a pole and the date line."""
+    rng = random.Random(8)
+    centres = [(88.5, 0.0, 180.0), (10.0, 180.0, 5.0), (47.0, 8.0, 7.0)]
+    spots = [(min(lat + rng.uniform(-6, 6), 90.0), (lon + rng.uniform(-w, w) + 180) % 360 - 180) for lat, lon, w in centres for _ in range(60)]
+    spots += spots[:20]
+    chance = {(i, d): rng.choice([0.0, 50.0, 100.0] if d == 1 else [50.0] * 20 + [0.0, 100.0]) for i in range(len(spots)) for d in (1, 2)}
+    places = spark.createDataFrame([(i, *spot) for i, spot in enumerate(spots)], "location_id long, latitude double, longitude double")
+    rows = [(i, dt.date(2024, 1, d), 60.0, p) for (i, d), p in chance.items()]
+    weather = spark.createDataFrame(rows + rows[:9], "location_id long, forecast_date date, temperature_max double, precipitation_probability double")
+    expected = {}
+    for (i, d), p in chance.items():
+        far = [(distance_km(spots[i], spots[j]), j) for j in range(len(spots)) if p == 100.0 and chance[j, d] == 0.0 and spots[i] != spots[j]]
+        if far and min(far)[0] <= 500:
+            expected[i, d] = (40, min(far)[1], pytest.approx(min(far)[0]))
+    found = history.better_weather_nearby(weather, places, poor_below=41).collect()
+    assert {(r.location_id, r.forecast_date.day): (r.score, r.nearby_id, r.distance_km) for r in found} == expected
+    assert len(expected) > 50
