@@ -1,21 +1,24 @@
 """WARC archives as a Spark data source, and archiving of pages with repeated payloads stored once.
 
-Register with ``spark.dataSource.register(WarcDataSource)`` and enable
-``spark.sql.python.filterPushdown.enabled``.  Archives are read and written through Arrow's file
-systems (local, HDFS, S3, GCS), one gzip member for each record.
+``read_records`` reads archives; ``register`` makes format ``warc`` available for writing.  Archives are read and written through Arrow's file
+systems (local, HDFS, S3, GCS), one gzip member for each record.  Members written here tell their
+length, so a reader jumps from record to record and inflates no payload that it does not want.
 """
 
 from __future__ import annotations
 
 import gzip
+import io
 import re
+import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
@@ -71,6 +74,53 @@ def encode_record(row: dict) -> bytes:
     return "\r\n".join(lines).encode("utf-8", "surrogatepass") + block + b"\r\n\r\n"
 
 
+#: Start of a gzip member: magic and flags, length of the extra field, then in it the subfield "sl"
+#: of 8 bytes with the member's compressed length and its length when inflated.
+_MEMBER = struct.Struct("<4s6sH2sHII")
+_MAGIC, _SKIP_LENGTHS = b"\x1f\x8b\x08\x04", b"sl"
+
+
+def compress_record(record: bytes) -> bytes:
+    """A gzip member that tells its own length."""
+    deflate = zlib.compressobj(4, wbits=-zlib.MAX_WBITS)
+    body = deflate.compress(record) + deflate.flush()
+    length = _MEMBER.size + len(body) + 8
+    start = _MEMBER.pack(_MAGIC, b"\0\0\0\0\0\xff", 12, _SKIP_LENGTHS, 8, length, len(record))
+    return start + body + struct.pack("<II", zlib.crc32(record), len(record))
+
+
+def member_length(start: bytes) -> int | None:
+    """The compressed length that the start of a gzip member tells, if it does."""
+    if len(start) < _MEMBER.size:
+        return None
+    magic, _, _, name, _, length, _ = _MEMBER.unpack(start)
+    return length if (magic, name) == (_MAGIC, _SKIP_LENGTHS) else None
+
+
+class Member(io.RawIOBase):
+    """The gzip member at a file's position, inflated no further than it is read."""
+
+    def __init__(self, file) -> None:
+        self.file, self.inflater, self.position = file, zlib.decompressobj(zlib.MAX_WBITS | 16), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self.position
+
+    def readinto(self, out) -> int:
+        while not self.inflater.eof:
+            data = self.inflater.unconsumed_tail or self.file.read(1 << 16)
+            if not data:
+                raise EOFError("archive ends within a record")
+            if inflated := self.inflater.decompress(data, len(out)):
+                out[: len(inflated)] = inflated
+                self.position += len(inflated)
+                return len(inflated)
+        return 0
+
+
 def read_headers(stream) -> dict[str, str] | None:
     """Header lines up to the empty one, by lower-case name; None at the end of the archive."""
     line = stream.readline()
@@ -142,7 +192,8 @@ class WarcReader(DataSourceReader):
                 return False
         return True
 
-    def _records(self, stream) -> Iterator[dict]:
+    def _records(self, stream, alone: bool = False) -> Iterator[dict]:
+        """Wanted records of a stream; when it holds one ``alone``, what is not wanted is left unread."""
         inner = "payload" in self.columns or "payload_length" in self.columns
         while (headers := read_headers(stream)) is not None:
             left = int(headers.get("content-length", 0))
@@ -158,8 +209,24 @@ class WarcReader(DataSourceReader):
                 if "payload" in self.columns and headers.get("warc-type") != "revisit":
                     row["payload"], left = stream.read(left), 0
                 yield row
-            while left > 0 and (skipped := len(stream.read(min(left, 1 << 20)))):
-                left -= skipped
+            if alone and left:
+                return
+            if left:
+                stream.seek(left, io.SEEK_CUR)
+
+    def _archive(self, file, compressed: bool) -> Iterator[dict]:
+        if not compressed:
+            yield from self._records(file)
+            return
+        start = 0
+        while (length := member_length(file.read(_MEMBER.size))) is not None:
+            file.seek(start)
+            yield from self._records(io.BufferedReader(Member(file), 1024), alone=True)
+            start += length
+            file.seek(start)
+        file.seek(start)
+        with gzip.GzipFile(fileobj=file) as rest:  # members from elsewhere do not tell their length
+            yield from self._records(rest)
 
     def read(self, partition: ArchiveFiles) -> Iterator[pa.RecordBatch]:
         store, _ = open_folder(self.path)
@@ -167,14 +234,13 @@ class WarcReader(DataSourceReader):
         schema = pa.schema([(c, kinds.get(c, pa.string())) for c in self.columns])
         rows, size = [], 0
         for path in partition.paths:
-            with store.open_input_stream(path, compression=None) as raw:
-                with gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw as stream:
-                    for row in self._records(stream):
-                        rows.append(row)
-                        size += 500 + len(row.get("payload") or b"")
-                        if size > 16 << 20:
-                            yield pa.RecordBatch.from_pylist(rows, schema)
-                            rows, size = [], 0
+            with io.BufferedReader(store.open_input_file(path), 1 << 20) as file:
+                for row in self._archive(file, path.endswith(".gz")):
+                    rows.append(row)
+                    size += 500 + len(row.get("payload") or b"")
+                    if size > 16 << 20:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
@@ -207,7 +273,7 @@ class WarcWriter(DataSourceArrowWriter):
                     done.names.append(f"part-{uuid.uuid4().hex}.warc.gz")
                     out, size = store.open_output_stream(f"{folder}/{done.names[-1]}", compression=None), 0
                 row = {name: batch.column(k)[i].as_py() for k, name in enumerate(batch.schema.names)}
-                size += out.write(gzip.compress(encode_record(row), 4, mtime=0)) or 0
+                size += out.write(compress_record(encode_record(row))) or 0
         if out is not None:
             out.close()
         return done
@@ -251,6 +317,19 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
+def read_records(spark: SparkSession, path: str, condition: Column | None = None, schema: str = SCHEMA) -> DataFrame:
+    """The columns ``schema`` of the records in an archive or folder that meet ``condition``.
+
+    Header columns compared with constants in ``condition`` are tested before a payload is looked at.
+    Spark keeps the filters that it last handed to a loaded table for all its other uses, which would
+    then lack rows.  So each call loads anew, and filters put on its result later stay above the scan.
+    """
+    register(spark)
+    records = spark.read.format("warc").schema(schema).load(path)
+    wanted = records if condition is None else records.where(condition)
+    return wanted.select(F.inline(F.array(F.struct("*"))))  # no filter moves below a generator
+
+
 def page_records(pages: DataFrame, min_shared_bytes: int = 1000, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """WARC records of pages (page_id, url, html), in the columns of SCHEMA.
 
@@ -293,7 +372,7 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
     def number(column: str):
         return F.regexp_extract(column, r"(-?\d+)>$", 1).try_cast("long")
 
-    return spark.read.format("warc").load(folder).select(
+    return read_records(spark, folder).select(
         number("record_id").alias("page_id"),
         F.coalesce(F.length("payload").cast("long"), "payload_length").alias("payload_bytes"),
         F.coalesce(F.sha1("payload"), F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
