@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almanac.llm.storage import stored
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each node of ``links`` (columns a, b): columns node, root.
@@ -25,7 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         seen = state
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("low"))
+        # Every member of a large group hangs on one node.  Read from a table, the least neighbours are
+        # shuffled for the join alone, so adaptive execution can split that node's links over tasks.
+        least = stored(both.groupBy("a").agg(F.min("b").alias("low")), "least-neighbours")
         larger = (
             both.where("b > a").join(least, "a")
             .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
