@@ -8,14 +8,18 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almanac.functions import sphere
 from almanac.functions.numeric import nan_to_null
 from almanac.operators.advice import DEFAULTS, Thresholds, outdoor_score
 from almanac.schema import DATE, LOCATION, TMAX, TMIN, TOTAL
 
-EARTH_RADIUS_KM = 6371.0
+EARTH_RADIUS_KM = sphere.EARTH_RADIUS_KM
+POINT = ("latitude", "longitude")
 
 
 def daily_maxima(weather: DataFrame) -> DataFrame:
@@ -120,38 +124,29 @@ def near_cells(cells: DataFrame, reach: int = CELLS_PER_RADIUS) -> DataFrame:
     return pairs.where(F.col("least") <= reach**2).withColumn("whole", F.col("most") < reach**2)
 
 
+def _located(places: DataFrame) -> DataFrame:
+    """Location, latitude and longitude of the places that have coordinates."""
+    known = [F.abs(c) < float("inf") for c in POINT]  # neither null nor NaN
+    return places.select(LOCATION, *POINT).where(known[0] & known[1])
+
+
 def neighbour_check(weather: DataFrame, places: DataFrame, radius_km: float = 500.0) -> DataFrame:
     """Each stored day's maximum beside the mean maximum of all other places within the radius.
 
-    Places are summed up by point and by cell first.  A cell that lies wholly within the radius of
-    another counts as one sum for all places there; only points of cells at the edge are compared
-    one by one.  Days without a neighbour and places without coordinates are left out.
+    The places of one date are compared together.  Groups of places that lie wholly within the radius
+    of others count as one sum; only those at its edge are compared one by one.  Days without
+    a neighbour and places without coordinates are left out.
     """
-    point, total = ["latitude", "longitude"], [F.sum("total").alias("total"), F.sum("n").alias("n")]
-    near_point = {c: f"near_{c}" for c in [*point, "cell"]}
-    located = places.select(LOCATION, *point).where("latitude IS NOT NULL AND longitude IS NOT NULL")
-    own = daily_maxima(weather).join(located, LOCATION)
-    width = _chord(radius_km) * (1 + 1e-9) / CELLS_PER_RADIUS
-    points = in_cells(located.select(*point).distinct(), width)
-    cells = near_cells(points.select("cell").distinct())
-    at_point = in_cells(own.groupBy(*point, DATE).agg(F.sum(TMAX).alias("total"), F.count("*").alias("n")), width)
-
-    in_cell = at_point.groupBy(F.col("cell").alias("near_cell"), DATE).agg(*total)
-    inside = in_cell.join(cells.where("whole"), "near_cell").groupBy("cell", DATE).agg(*total)
-    edge = (
-        points.join(cells.where("NOT whole"), "cell").join(points.withColumnsRenamed(near_point), "near_cell")
-        .where(_distance_km(*map(F.col, (*point, *(near_point[c] for c in point)))) <= radius_km)
-        .select(*point, *(near_point[c] for c in point))
-    )
-    at_edge = at_point.drop("cell").withColumnsRenamed(near_point).join(edge, [near_point[c] for c in point])
-    around = (
-        at_edge.select(*point, DATE, "total", "n")
-        .unionByName(at_point.select(*point, DATE, "cell").join(inside, ["cell", DATE]).select(*point, DATE, "total", "n"))
-        .groupBy(*point, DATE).agg(*total).where("n > 1")
-    )
-    others = F.col("n") - 1
-    return own.join(around, [*point, DATE]).select(
-        LOCATION, DATE, TMAX, others.alias("neighbours"), ((F.col("total") - F.col(TMAX)) / others).alias("neighbour_max")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        n, total = sphere.sums_around(*(rows[c].to_numpy() for c in (*POINT, TMAX)), radius_km)
+        mean = total / np.maximum(n, 1)
+        found = rows.select([LOCATION, DATE, TMAX]).append_column("neighbours", pa.array(n))
+        return found.append_column("neighbour_max", pa.array(mean)).filter(pa.array(n > 0))
+
+    days = daily_maxima(weather).where(F.col(DATE).isNotNull()).join(_located(places), LOCATION)
+    return days.groupBy(DATE).applyInArrow(
+        compare, f"{LOCATION} long, {DATE} date, {TMAX} double, neighbours long, neighbour_max double"
     )
 
 

@@ -12,6 +12,7 @@ import pytest
 from almanac.operators import history, observations, repair, upkeep
 from almanac.schema import BACKUP_SCHEMA, CLEAN_COLUMNS, PAYLOAD_SCHEMA
 from tests.rows import clean_frame, raw_frame
+from tests.test_plans import plan_text
 
 D = dt.date
 
@@ -202,3 +203,12 @@ def test_nearest_better_weather_in_a_dense_network(spark):
     found = history.better_weather_nearby(weather, places, poor_below=41).collect()
     assert {(r.location_id, r.forecast_date.day): (r.score, r.nearby_id, r.distance_km) for r in found} == expected
     assert len(expected) > 50
+
+
+PLACES = "location_id long, latitude double, longitude double"
+
+
+def test_neighbours_are_found_without_joining_days(spark):
+    """The one join adds the coordinates: no day's row is repeated for each place around it."""
+    text = plan_text(history.neighbour_check(clean_frame(spark, [day("2024-01-01")]), spark.createDataFrame([(1, 0.0, 0.0)], PLACES)))
+    assert text.split("\n\n")[0].count("Join") == 1
