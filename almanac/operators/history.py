@@ -81,14 +81,6 @@ def seasonal_normals(weather: DataFrame, half_width: int = 7) -> DataFrame:
     )
 
 
-def _distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance by the haversine formula."""
-    h = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(
-        F.sin(F.radians(lon2 - lon1) / 2), 2
-    )
-    return F.asin(F.sqrt(F.least(h, F.lit(1.0)))) * (2 * EARTH_RADIUS_KM)
-
-
 #: Cells that the radius spans.  More of them leave fewer places to compare one by one.
 CELLS_PER_RADIUS = 8
 
@@ -155,34 +147,30 @@ def better_weather_nearby(
 ) -> DataFrame:
     """For each day too poor for outdoor visits, the nearest place within the radius with a very good one.
 
-    A place's score of a date is its rows' least.  Cells with good days bound how far the nearest
-    one can be, so only places of the few cells within that bound are compared one by one.  Another
+    A place's score of a date is its rows' least.  The places of one date are searched together; groups
+    of places that are farther than the nearest good one can be are passed over.  Another
     registration at the same coordinates is not another place.
     """
-    point = ["latitude", "longitude"]
-    located = places.select(LOCATION, *point).where("latitude IS NOT NULL AND longitude IS NOT NULL")
-    width = _chord(radius_km) * (1 + 1e-9) / CELLS_PER_RADIUS
-    scores = weather.select(LOCATION, DATE, outdoor_score().alias("score")).groupBy(LOCATION, DATE).agg(F.min("score").alias("score"))
-    days = scores.join(in_cells(located, width), LOCATION)
-    poor, good = days.where(F.col("score") < poor_below), days.where(F.col("score") >= good_from)
-    good = good.select(DATE, *(F.col(c).alias(f"near_{c}") for c in (LOCATION, "score", *point, "cell")))
-
-    pairs = near_cells(in_cells(located, width).select("cell").distinct()).select("cell", "near_cell", "least", "most")
-    met = (
-        poor.select("cell", DATE).distinct().join(pairs, "cell")
-        .join(good.select("near_cell", DATE).distinct(), ["near_cell", DATE])
-    )
-    # A cell's own good days may be at the very point that seeks one, so they bound nothing.
-    bound = F.min(F.when(F.col("cell") != F.col("near_cell"), F.col("most"))).over(Window.partitionBy("cell", DATE))
-    close = met.withColumn("_bound", bound).where("_bound IS NULL OR least <= _bound").select("cell", DATE, "near_cell")
-
-    distance = _distance_km(*map(F.col, (*point, *(f"near_{c}" for c in point))))
-    elsewhere = (F.col("latitude") != F.col("near_latitude")) | (F.col("longitude") != F.col("near_longitude"))
-    found = poor.join(close, ["cell", DATE]).join(good, ["near_cell", DATE]).where(elsewhere).withColumn("distance_km", distance)
-    nearest = F.min(F.struct("distance_km", f"near_{LOCATION}", "near_score")).alias("_near")
-    return found.where(F.col("distance_km") <= radius_km).groupBy(LOCATION, DATE, "score").agg(nearest).select(
-        LOCATION, DATE, "score", F.col(f"_near.near_{LOCATION}").alias("nearby_id"),
-        F.col("_near.near_score").alias("nearby_score"), "_near.distance_km",
+
+    def search(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(LOCATION)  # of equally near places the least id counts
+        score = rows["score"].to_numpy()
+        poor, good = rows.filter(pa.array(score < poor_below)), rows.filter(pa.array(score >= good_from))
+        nearest, distance = sphere.nearest_elsewhere(*(side[c].to_numpy() for side in (poor, good) for c in POINT), radius_km)
+        found, ids = np.flatnonzero(np.isfinite(distance)), poor[LOCATION].to_numpy()
+        # One row for each place, also if it is registered at two spots.
+        found = found[np.lexsort((nearest[found], distance[found], ids[found]))]
+        found = found[np.unique(ids[found], return_index=True)[1]]
+        near = good.take(pa.array(nearest[found]))
+        return pa.table({
+            **{c: poor[c].take(pa.array(found)) for c in (LOCATION, DATE, "score")},
+            "nearby_id": near[LOCATION], "nearby_score": near["score"], "distance_km": distance[found],
+        })
+
+    scores = weather.where(F.col(DATE).isNotNull()).groupBy(LOCATION, DATE).agg(F.min(outdoor_score()).alias("score"))
+    useful = scores.where((F.col("score") < poor_below) | (F.col("score") >= good_from))
+    return useful.join(_located(places), LOCATION).groupBy(DATE).applyInArrow(
+        search, f"{LOCATION} long, {DATE} date, score int, nearby_id long, nearby_score int, distance_km double"
     )
 
 

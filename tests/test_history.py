@@ -212,3 +212,8 @@ def test_neighbours_are_found_without_joining_days(spark):
     """The one join adds the coordinates: no day's row is repeated for each place around it."""
     text = plan_text(history.neighbour_check(clean_frame(spark, [day("2024-01-01")]), spark.createDataFrame([(1, 0.0, 0.0)], PLACES)))
     assert text.split("\n\n")[0].count("Join") == 1
+
+
+def test_better_weather_is_found_without_joining_days(spark):
+    text = plan_text(history.better_weather_nearby(clean_frame(spark, [day("2024-01-01")]), spark.createDataFrame([(1, 0.0, 0.0)], PLACES)))
+    assert text.split("\n\n")[0].count("Join") == 1
