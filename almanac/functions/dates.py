@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +51,11 @@ def epoch_ms(d: Column | str) -> Column:
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(instant)) / 86_400).cast("int"))
+
+
+def years_before(days: np.ndarray, years: int) -> np.ndarray:
+    """Dates moved back by whole years; 29 February becomes 28 February where the year has none."""
+    month = days.astype("datetime64[M]")
+    moved = month - 12 * years
+    last = (moved + 1).astype("datetime64[D]") - 1
+    return np.minimum(moved.astype("datetime64[D]") + (days - month.astype("datetime64[D]")), last)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.functions import sphere
+from almanac.functions.dates import years_before
 from almanac.functions.numeric import nan_to_null
 from almanac.operators.advice import DEFAULTS, Thresholds, outdoor_score
 from almanac.schema import DATE, LOCATION, TMAX, TMIN, TOTAL
@@ -55,29 +56,26 @@ def weather_spells(weather: DataFrame, min_days: int = 3, t: Thresholds = DEFAUL
 def seasonal_normals(weather: DataFrame, half_width: int = 7) -> DataFrame:
     """Each day's maximum beside the mean maximum around the same day of all earlier years.
 
-    Every stored day is added to the centres of the windows that hold it.  The centres of one
-    calendar day then form a short series of years, whose running sum is the normal: no day is joined
-    with its past.  29 February takes 28 February in years without one.
+    A place's days are sorted once; the days around a date of an earlier year are then a slice of them.
+    29 February takes 28 February in years without one.
     """
-    spread = F.sequence(F.date_sub(DATE, half_width), F.date_add(DATE, half_width))
-    centres = (
-        daily_maxima(weather).select(LOCATION, DATE, TMAX, F.explode(spread).alias("centre"))
-        .groupBy(LOCATION, "centre")
-        .agg(F.sum(TMAX).alias("total"), F.count("*").alias("n"),
-             F.max(F.when(F.col("centre") == F.col(DATE), F.col(TMAX))).alias(TMAX))
-    )
-    day = F.date_format("centre", "MM-dd")
-    stands_in = (day == "02-28") & (F.last_day("centre") == F.col("centre"))
-    series = centres.withColumn("_own", day).withColumn(
-        "_day", F.explode(F.when(stands_in, F.array(day, F.lit("02-29"))).otherwise(F.array(day)))
-    )
-    earlier = Window.partitionBy(LOCATION, "_day").orderBy("centre").rowsBetween(Window.unboundedPreceding, -1)
-    summed = series.withColumns({
-        "_total": F.sum("total").over(earlier), "days": F.coalesce(F.sum("n").over(earlier), F.lit(0)).cast("long")
-    })
-    return summed.where(F.col(TMAX).isNotNull() & (F.col("_day") == F.col("_own"))).select(
-        LOCATION, F.col("centre").alias(DATE), TMAX,
-        F.when(F.col("days") > 0, F.col("_total") / F.col("days")).alias("normal_max"), "days",
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(DATE)
+        days, high = rows[DATE].to_numpy().astype("datetime64[D]"), rows[TMAX].to_numpy()
+        count, total = np.zeros(len(days), dtype=np.int64), np.zeros(len(days))
+        for back in range(1, (days[-1] - days[0]).astype(int) // 365 + 2):
+            centre = years_before(days, back)
+            first, end = np.searchsorted(days, centre - half_width), np.searchsorted(days, centre + half_width, side="right")
+            # Sums of the slices alternate with those of what lies between them.
+            sums = np.add.reduceat(np.append(high, 0.0), np.stack((first, end), axis=1).ravel())[::2]
+            count += end - first
+            total += np.where(end > first, sums, 0.0)
+        mean = pa.array(total / np.maximum(count, 1), mask=count == 0)
+        return rows.select([LOCATION, DATE, TMAX]).append_column("normal_max", mean).append_column("days", pa.array(count))
+
+    return daily_maxima(weather).where(F.col(DATE).isNotNull()).groupBy(LOCATION).applyInArrow(
+        compare, f"{LOCATION} long, {DATE} date, {TMAX} double, normal_max double, days long"
     )
 
 

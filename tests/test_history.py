@@ -217,3 +217,8 @@ def test_neighbours_are_found_without_joining_days(spark):
 def test_better_weather_is_found_without_joining_days(spark):
     text = plan_text(history.better_weather_nearby(clean_frame(spark, [day("2024-01-01")]), spark.createDataFrame([(1, 0.0, 0.0)], PLACES)))
     assert text.split("\n\n")[0].count("Join") == 1
+
+
+def test_normals_do_not_repeat_days(spark):
+    text = plan_text(history.seasonal_normals(clean_frame(spark, [day("2024-01-01")])))
+    assert "Generate" not in text.split("\n\n")[0]
