@@ -131,16 +131,18 @@ def impute_measures_approx(
     """Like ``impute_measures`` but fills temperatures with one approximate median per key.
 
     ``percentile_approx`` merges bounded sketches, so a key holding a large share of the rows
-    costs no more memory than any other; its rank error is at most 1/accuracy of the count.
+    costs no more memory than any other; its rank error is at most 1/accuracy of the count.  Only rows
+    that lack a temperature are joined to the medians.
     """
     medians = coerced.groupBy(*keys).agg(
         F.percentile_approx(TMAX, 0.5, accuracy).alias("median_max"),
         F.percentile_approx(TMIN, 0.5, accuracy).alias("median_min"),
     )
-    joined = join_on_keys(coerced, medians, keys, "left")
-    filled = _fill(joined, F.col("median_max"), F.col("median_min"))
     others = [F.col(c) for c in coerced.columns if c not in MEASURES]
-    return joined.select(*others, *filled)
+    lacking = F.col(TMAX).isNull() | F.col(TMIN).isNull()
+    complete = coerced.where(~lacking).select(*others, *_fill(coerced, F.col(TMAX), F.col(TMIN)))
+    joined = join_on_keys(coerced.where(lacking), medians, keys, "left")
+    return complete.unionByName(joined.select(*others, *_fill(joined, F.col("median_max"), F.col("median_min"))))
 
 
 def round_measures(df: DataFrame, digits: int = 2) -> DataFrame:

@@ -87,3 +87,11 @@ def test_approximate_median_is_within_rank_bound(spark):
     n = 1001
     lo, hi = -(-n // 2) - -(-n // 100), -(-n // 2) + -(-n // 100)
     assert lo <= v <= hi
+
+
+def test_complete_rows_need_no_approximate_median(spark):
+    """Only rows that lack a temperature are joined, so a large location's other rows stay where they are."""
+    df = cleaning.coerce_measures(raw_frame(spark, [("2024-01-01", "80", "60", "0", "0"), ("2024-01-02", "n/a", "61", "0", "0")]))
+    plan = cleaning.impute_measures_approx(df)._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan[plan.index("Join"):]
+    assert plan.index("Union") < plan.index("Join") and "isnull" in joined
