@@ -64,7 +64,7 @@ def seasonal_normals(weather: DataFrame, half_width: int = 7) -> DataFrame:
         rows = rows.sort_by(DATE)
         days, high = rows[DATE].to_numpy().astype("datetime64[D]"), rows[TMAX].to_numpy()
         count, total = np.zeros(len(days), dtype=np.int64), np.zeros(len(days))
-        for back in range(1, (days[-1] - days[0]).astype(int) // 365 + 2):
+        for back in range((days[-1] - days[0]).astype(int) // 365 + 1, 0, -1):  # the oldest year first
             centre = years_before(days, back)
             first, end = np.searchsorted(days, centre - half_width), np.searchsorted(days, centre + half_width, side="right")
             # Sums of the slices alternate with those of what lies between them.
