@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators import payloads as payload_ops
 from almanac.operators import quality
+from almanac.operators.loads import new_rows
 from almanac.plans.cleaning import batch_to_load, clean_batch, raw
 from almanac.schema import CLEAN_COLUMNS, DATE, LOCATION
 from almanac.session import scratch_path
@@ -72,9 +73,11 @@ def replay_daily_loads(spark: SparkSession, tables: str, store_path: str) -> Dat
 
     Within a day the earliest fetch of each location and date wins, which is what applying the
     day's fetches one after another gives.  Fetches that are first with no unseen date can add
-    nothing on any day, so they are neither cleaned nor replayed.
+    nothing on any day, so they are neither cleaned nor replayed.  Nor are dates replayed that were
+    stored before the first load: no load replaces them.
     """
-    batch = batch_to_load(spark, tables, store.stored_keys(spark, store_path))
+    before = store.stored_keys(spark, store_path)
+    batch = new_rows(batch_to_load(spark, tables, before), before)
     results = replay_by_landing_day(spark, batch, store_path)
     appended = [r.appended.select(*CLEAN_COLUMNS, "batch_id") for r in results if r.inserted]
     if not appended:

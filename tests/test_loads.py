@@ -7,11 +7,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from almanac.plans import loading
 from almanac.session import scratch_path
 from almanac.sources import store
 from almanac.sources.tables import scan_table, stored_table
 from almanac.operators import quality
 from almanac.schema import CLEAN_COLUMNS
+from tests.rows import clean_frame, raw_frame
 
 
 def batch(spark, first: int, last: int, fetched: dt.datetime, bump: float = 0.0, batch_id: int = 1):
@@ -145,3 +147,23 @@ def test_load_audit_counts(spark):
     store.incremental_load(spark, batch(spark, 5, 9, dt.datetime(2024, 1, 1)), path)
     (r,) = loading.load_audit(spark, tables, path).collect()
     assert (r.found, r.inserted, r.skipped, r.existing, r.total) == (7, 4, 3, 5, 9)
+
+
+def test_replay_leaves_out_dates_stored_before(spark, tmp_path, monkeypatch):
+    """A fetch with one unseen date is replayed for that date only, and its median still covers all days."""
+    tables, path = str(tmp_path / "tables"), str(tmp_path / "store")
+    rows = [("2024-01-01", "50", "40", "0", "0"), ("2024-01-02", "70", "40", "0", "0"), ("2024-01-03", None, "40", "0", "0")]
+    raw_frame(spark, rows).write.parquet(f"{tables}/raw_readings.parquet")
+    stored = [("2024-01-01", 1.0, 1.0, 1.0, 1.0, 0.0, "Mild"), ("2024-01-02", 1.0, 1.0, 1.0, 1.0, 0.0, "Mild")]
+    clean_frame(spark, stored).write.parquet(f"{tables}/weather_data.parquet")
+    loading.copy_stored_table(spark, tables, path)
+    replayed, replay = [], loading.replay_by_landing_day
+
+    def watched(spark, batch, store_path):
+        replayed.extend(r.forecast_date.day for r in batch.collect())
+        return replay(spark, batch, store_path)
+
+    monkeypatch.setattr(loading, "replay_by_landing_day", watched)
+    appended = loading.replay_daily_loads(spark, tables, path).collect()
+    assert [(r.forecast_date.day, r.temperature_max) for r in appended] == [(3, 60.0)]
+    assert replayed == [3]
